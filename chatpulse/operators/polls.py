@@ -43,7 +43,16 @@ def live_snapshots(polls: DataFrame) -> DataFrame:
     Failed polls keep their requested channels with ``live`` and the session
     columns NULL.
     """
-    expanded = (distinct_polls(polls)
+    return snapshot_rows(distinct_polls(polls))
+
+
+def snapshot_rows(polls: DataFrame) -> DataFrame:
+    """``live_snapshots`` without dropping copies, for streams.
+
+    A stream cannot drop copies without unbounded state; the session tracker
+    ignores polls it has already applied instead.
+    """
+    expanded = (polls
                 .select("poll_id", "polled_at", "ok", "data", "requested",
                         F.explode(_covered()).alias("channel_id"))
                 .withColumn("_last", _last_entry(F.col("channel_id"))))
