@@ -46,6 +46,11 @@ def build_session(master: str = "local[*]", app_name: str = "chatpulse",
     return builder.getOrCreate()
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Compute in UTC: inputs and outputs hold UTC instants."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
@@ -54,8 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting; on a cluster an unset value is an error, because executors
     cannot share a machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or \
-        spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    root = (spark.conf.get(CHECKPOINT_DIR_KEY, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+            or spark.sparkContext.getCheckpointDir())
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatpulse import schemas
 from chatpulse.functions import iso_timestamp
 
 CHAT_NOTIFICATION = ("notification", "channel.chat.message")
 
+# A flattened frame tagged with its session, as the collector keeps it.
+TAGGED_EVENT = T.StructType(
+    [T.StructField("frame_id", T.LongType())]
+    + [T.StructField(n, T.StringType()) for n in schemas.CHAT_EVENT_FIELDS])
+
 _FRAME_PATHS = {
     "message_type": "metadata.message_type",
     "subscription_type": "metadata.subscription_type",

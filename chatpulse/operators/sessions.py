@@ -79,10 +79,7 @@ def sessions_closed(transitions: DataFrame) -> DataFrame:
 
 def session_table(polls: DataFrame, session_store: DataFrame) -> DataFrame:
     """The final session table: stored sessions plus opens, with ends set once."""
-    transitions = session_transitions(polls, session_store)
-    new = store.open_new_sessions(sessions_opened(transitions), session_store)
-    ends = store.close_sessions(sessions_closed(transitions), session_store, new)
-    return store.apply_session_changes(session_store, new, ends)
+    return table_from_transitions(session_store, session_transitions(polls, session_store))
 
 
 def session_intervals(polls: DataFrame) -> DataFrame:
@@ -155,3 +152,15 @@ def session_bootstrap(polls: DataFrame) -> DataFrame:
                            ["channel_id", *_ORDER, "stream_id", "channel_name", "started_at"])
     return (first.where(F.col("stream_id").isNotNull())
             .select("stream_id", "channel_id", "channel_name", "started_at"))
+
+
+def table_from_transitions(session_store: DataFrame, transitions: DataFrame) -> DataFrame:
+    """The session table after applying a log of transitions to the stored one.
+
+    Opens insert a session once (its earliest open, never over a stored
+    row) and closes set an empty end once (the earliest close).  The log may
+    come from the streaming tracker or from ``session_transitions``.
+    """
+    new = store.open_new_sessions(sessions_opened(transitions), session_store)
+    ends = store.close_sessions(sessions_closed(transitions), session_store, new)
+    return store.apply_session_changes(session_store, new, ends)

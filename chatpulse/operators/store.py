@@ -153,3 +153,44 @@ def apply_session_changes(session_store: DataFrame, new_sessions: DataFrame,
     return (table.join(e, "stream_id", "left")
             .select("stream_id", "channel_id", "channel_name", "started_at",
                     F.coalesce("ended_at", "_new_end").alias("ended_at")))
+
+
+def stored_message_rows(events: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Stored-message columns led by the record offset, as sinks write them.
+
+    The offset is kept so that compaction can tell which delivery came first.
+    """
+    ingested_at = F.current_timestamp() if ingested_at is None else ingested_at
+    return events.select("record_offset", "event_id", "channel_id", "channel_name",
+                         "stream_id", "user_id", "username",
+                         F.col("text").alias("text_message"), "event_time",
+                         ingested_at.alias("ingested_at"))
+
+
+def latest_totals(batches: DataFrame, order: str = "batch_id") -> DataFrame:
+    """Resolve a count table written as batches of running totals.
+
+    Per four-part key (NULLs equal, as ``groupBy`` groups them), the row of
+    the latest batch wins: a new total replaces the stored one.  Partial
+    aggregation keeps one row per key and map task before the shuffle.
+    """
+    latest = F.max_by(F.struct("end_window", "message_count", "updated_at"), F.col(order))
+    return (batches.groupBy(*schemas.COUNT_KEYS).agg(latest.alias("_t"))
+            .select(*schemas.COUNT_KEYS, "_t.end_window", "_t.message_count", "_t.updated_at"))
+
+
+def compact_messages(batches: DataFrame, known: DataFrame,
+                     ingested_at: Column | None = None) -> DataFrame:
+    """One stored row per event id from message rows written batch by batch.
+
+    The earliest batch wins, and within it the lowest record offset; the
+    session guard is applied to the winner.  ``batches`` has ``batch_id``,
+    ``record_offset`` and the stored-message columns (``text_message``).
+    """
+    cols = ["batch_id", "record_offset", "event_id", "channel_id", "channel_name",
+            "stream_id", "user_id", "username", "text_message", "event_time"]
+    first = first_by(batches.select(*cols), ["event_id"], ["batch_id", "record_offset"], cols)
+    guarded = guard_session_ids(first, known)
+    ingested_at = F.current_timestamp() if ingested_at is None else ingested_at
+    return guarded.select(*[c for c in schemas.CHAT_MESSAGES_COLUMNS if c != "ingested_at"],
+                          ingested_at.alias("ingested_at"))

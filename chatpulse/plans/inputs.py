@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatpulse import config
 from chatpulse.operators import ingest, polls, rollups, sessions, store
 from chatpulse.sources import read_table
 
@@ -23,6 +24,7 @@ class ChatInputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        config.use_utc(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)

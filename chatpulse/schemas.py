@@ -89,3 +89,29 @@ COUNT_COLUMNS = ["channel_id", "channel_name", "stream_id", "start_window",
                  "end_window", "message_count", "updated_at"]
 
 SESSION_COLUMNS = ["stream_id", "channel_id", "channel_name", "started_at", "ended_at"]
+
+
+_TS = T.TimestampType()
+
+# Stored chat messages as the sinks write them: the served columns plus the
+# record offset that decides which delivery of an event is the first.
+MESSAGE_STORE = T.StructType(
+    [T.StructField("record_offset", T.LongType())]
+    + [T.StructField(c, _TS if c in ("event_time", "ingested_at") else _S)
+       for c in CHAT_MESSAGES_COLUMNS])
+
+COUNT_TABLE = T.StructType([
+    T.StructField("channel_id", _S),
+    T.StructField("channel_name", _S),
+    T.StructField("stream_id", _S),
+    T.StructField("start_window", _TS),
+    T.StructField("end_window", _TS),
+    T.StructField("message_count", T.LongType()),
+    T.StructField("updated_at", _TS),
+])
+
+REJECTS = T.StructType([
+    T.StructField("record_offset", T.LongType()),
+    T.StructField("reason", _S),
+    T.StructField("raw", _S),
+])

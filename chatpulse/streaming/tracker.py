@@ -1,0 +1,88 @@
+"""Stateful session tracker for a stream of live-status polls.
+
+Per channel, the state holds the session the channel is live with (or
+offline) and the last poll applied.  Each micro-batch brings the channel's
+snapshot rows from successful polls; they are applied in ``polled_at``
+order and every change of session is emitted as a transition, exactly as
+the batch ``session_transitions`` does over the whole history.
+
+* A poll already applied (same or older ``polled_at`` and ``poll_id``) is
+  skipped, so repeated poll rows and replays change nothing.  A poll that
+  lands after a newer one was applied is skipped too: a stream cannot
+  rewind.  Reading the whole history in one trigger gives the exact result.
+* Before a channel's first poll the state is the stored open session,
+  carried on every row as ``initial_stream_id`` by a stream-static join.
+* There is no timeout: silence is not offline, only a successful poll
+  without the channel is.
+
+Groups are channels and hold that channel's polls of one micro-batch, so a
+group stays small however much chat the channel carries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+TRANSITION_SCHEMA = T.StructType([
+    T.StructField("channel_id", T.StringType()),
+    T.StructField("polled_at", T.TimestampType()),
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("previous_stream_id", T.StringType()),
+    T.StructField("stream_id", T.StringType()),
+    T.StructField("channel_name", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("stream_id", T.StringType()),
+    T.StructField("last_polled_ns", T.LongType()),
+    T.StructField("last_poll_id", T.LongType()),
+])
+
+_OUT = [f.name for f in TRANSITION_SCHEMA.fields]
+
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def apply_polls(key: tuple, batches: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one channel's new polls to its state and emit the changes."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.drop_duplicates("poll_id")
+    rows["_ns"] = rows["polled_at"].astype("int64")
+    rows = rows.sort_values(["_ns", "poll_id"], kind="mergesort")
+    if state.exists:
+        current, last_ns, last_id = state.get
+        newer = (rows["_ns"] > last_ns) | ((rows["_ns"] == last_ns) & (rows["poll_id"] > last_id))
+        rows = rows[newer]
+    else:
+        current = _none(rows["initial_stream_id"].iloc[0])
+    if rows.empty:
+        return
+    sessions = [_none(s) for s in rows["stream_id"]]
+    previous = [current, *sessions[:-1]]
+    changed = [p != s for p, s in zip(previous, sessions)]
+    state.update((sessions[-1], int(rows["_ns"].iloc[-1]), int(rows["poll_id"].iloc[-1])))
+    out = rows.assign(previous_stream_id=previous, stream_id=sessions)[changed]
+    if not out.empty:
+        yield out[_OUT]
+
+
+def track_sessions(snapshots: DataFrame) -> DataFrame:
+    """Transitions from a stream of successful-poll snapshot rows.
+
+    ``snapshots`` needs ``poll_id, polled_at, channel_id, stream_id,
+    channel_name, started_at`` and ``initial_stream_id``.
+    """
+    cols = ["poll_id", "polled_at", "channel_id", "stream_id", "channel_name",
+            "started_at", "initial_stream_id"]
+    return (snapshots.select(*cols).groupBy("channel_id")
+            .applyInPandasWithState(apply_polls, TRANSITION_SCHEMA, STATE_SCHEMA,
+                                    "append", GroupStateTimeout.NoTimeout))
