@@ -155,13 +155,15 @@ def apply_session_changes(session_store: DataFrame, new_sessions: DataFrame,
                     F.coalesce("ended_at", "_new_end").alias("ended_at")))
 
 
-def stored_message_rows(events: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def stored_message_rows(events: DataFrame, ingested_at: Column | None = None,
+                        keep: Sequence[str] = ()) -> DataFrame:
     """Stored-message columns led by the record offset, as sinks write them.
 
-    The offset is kept so that compaction can tell which delivery came first.
+    The offset is kept so that compaction can tell which delivery came first;
+    ``keep`` names further columns to carry along.
     """
     ingested_at = F.current_timestamp() if ingested_at is None else ingested_at
-    return events.select("record_offset", "event_id", "channel_id", "channel_name",
+    return events.select(*keep, "record_offset", "event_id", "channel_id", "channel_name",
                          "stream_id", "user_id", "username",
                          F.col("text").alias("text_message"), "event_time",
                          ingested_at.alias("ingested_at"))
