@@ -5,6 +5,7 @@ from chatpulse.functions.columns import (
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
     day_bucket,
+    evaluate_once,
     floor_div_micros,
     iso_timestamp,
     micros_between,
@@ -15,5 +16,5 @@ from chatpulse.functions.columns import (
 )
 
 __all__ = ["MICROS_PER_DAY", "MICROS_PER_MINUTE", "MICROS_PER_SECOND",
-           "day_bucket", "floor_div_micros", "iso_timestamp", "micros_between",
+           "day_bucket", "evaluate_once", "floor_div_micros", "iso_timestamp", "micros_between",
            "null_safe_join", "utf8_decode", "utf8_encode", "window_bounds"]

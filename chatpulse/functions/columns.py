@@ -35,6 +35,19 @@ def iso_timestamp(col: Column | str) -> Column:
     return F.try_to_timestamp(F.col(col) if isinstance(col, str) else col)
 
 
+def evaluate_once(expr: Column) -> Column:
+    """Wrap an expensive expression so that filters on its result stay above it.
+
+    Catalyst pushes a filter below the projection that computes a column by
+    copying the column's expression into the filter, so a filter on several
+    fields of a parsed JSON struct would parse every record once per field.
+    A one-element ``explode`` is a generator, which filters on its output
+    cannot pass; the expression is then evaluated once per row.  It never
+    drops or adds rows, NULL included.
+    """
+    return F.explode(F.array(expr))
+
+
 def micros_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference of two instants in microseconds (bigint)."""
     later = F.col(later) if isinstance(later, str) else later

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse import schemas
-from chatpulse.functions import iso_timestamp
+from chatpulse.functions import evaluate_once, iso_timestamp
 
 CHAT_NOTIFICATION = ("notification", "channel.chat.message")
 
@@ -35,10 +35,12 @@ _FRAME_PATHS = {
 
 
 def _with_frame_fields(frames: DataFrame) -> DataFrame:
-    parsed = frames.withColumn(
-        "_f", F.from_json("frame", schemas.FRAME,
-                          {"mode": "PERMISSIVE",
-                           "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}))
+    parsed = frames.select(
+        *frames.columns,
+        evaluate_once(F.from_json("frame", schemas.FRAME,
+                                  {"mode": "PERMISSIVE",
+                                   "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}))
+        .alias("_f"))
     is_object = F.col("_f").isNotNull() & F.col(f"_f.{schemas.CORRUPT_FIELD}").isNull()
     return parsed.select(
         *frames.columns,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse import schemas
-from chatpulse.functions import iso_timestamp, utf8_decode, utf8_encode
+from chatpulse.functions import evaluate_once, iso_timestamp, utf8_decode, utf8_encode
 
 EVENT_FIELDS = schemas.CHAT_EVENT_FIELDS
 
@@ -43,7 +43,7 @@ def parse_records(chat_log: DataFrame) -> DataFrame:
     """
     parsed = chat_log.select(
         "record_offset", "topic_partition", "published_at", "value",
-        _parsed_struct(utf8_decode("value")).alias("_e"))
+        evaluate_once(_parsed_struct(utf8_decode("value"))).alias("_e"))
     is_object = F.col("_e").isNotNull() & F.col(f"_e.{schemas.CORRUPT_FIELD}").isNull()
     fields = [F.when(is_object, F.col(f"_e.{n}")).alias(n) for n in EVENT_FIELDS]
     return (parsed
