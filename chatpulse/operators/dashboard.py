@@ -64,10 +64,15 @@ def session_minute_counts(messages: DataFrame, sessions: DataFrame) -> DataFrame
             .agg(F.count(F.lit(1)).alias("message_count")))
 
 
+def sessions_named(sessions: DataFrame, channel_name: str) -> DataFrame:
+    """Sessions whose name equals ``channel_name`` exactly (case and spaces count)."""
+    return sessions.where(F.col("channel_name") == F.lit(channel_name))
+
+
 def session_activity_curve(messages: DataFrame, sessions: DataFrame,
                            channel_name: str) -> DataFrame:
     """Per session of one channel, messages per minute since it began."""
-    chosen = sessions.where(F.col("channel_name") == F.lit(channel_name))
+    chosen = sessions_named(sessions, channel_name)
     return (session_minute_counts(messages, chosen)
             .select("channel_name", F.col("started_at").alias("start_time"),
                     "stream_minute", "message_count")

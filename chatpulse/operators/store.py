@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse import schemas
@@ -24,15 +24,14 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              columns: Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` tuple.
 
-    Written as a ``min`` over a struct led by the order columns, which
-    aggregates partially before the shuffle and needs no window.  The order
-    columns must make rows unique within a key.
+    A ``row_number() == 1`` window: Spark keeps the first row per key in
+    each map task before the shuffle (a partial group limit) and only the
+    columns later used travel through it.  The order columns must make rows
+    unique within a key.
     """
-    rest = [c for c in columns if c not in keys and c not in order]
-    packed = F.min(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_first")
-    return (df.groupBy(*keys).agg(packed)
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]])
-            .select(*columns))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (df.withColumn("_first_rank", F.row_number().over(w))
+            .where(F.col("_first_rank") == 1).select(*columns))
 
 
 def first_write_per_event(valid: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -54,19 +53,31 @@ def known_session_ids(session_store: DataFrame, polls: DataFrame) -> DataFrame:
             .where(F.col("known_id").isNotNull()).distinct())
 
 
+NULL_SPREAD = 1024
+
+
 def guard_session_ids(events: DataFrame, known: DataFrame,
-                      raw_column: str | None = None) -> DataFrame:
+                      raw_column: str | None = None, spread_by: str = "event_id") -> DataFrame:
     """Replace session ids that name no known session with NULL; keep rows.
 
-    The known ids are small next to the events, so the join is planned as a
-    broadcast when its measured size allows and as a sort-merge join (with
-    skew splitting) otherwise.
+    The known ids grow with the number of broadcasts, not with chat, so the
+    join is normally a broadcast after its measured size is checked; beyond
+    the threshold it is a sort-merge join whose skewed partitions adaptive
+    execution splits.  Records without a session (all offline chat) would
+    all hash to one partition there, so they carry a second join key spread
+    over ``NULL_SPREAD`` values by ``spread_by``; a NULL id never matches,
+    so the spread changes no result.
     """
-    ids = known.select("known_id")
-    out = events.join(ids, events["stream_id"] == ids["known_id"], "left")
+    ids = known.select("known_id", F.lit(0).alias("_spread_k"))
+    spread = F.when(F.col("stream_id").isNull(),
+                    F.pmod(F.xxhash64(spread_by), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
+    keyed = events.withColumn("_spread", spread)
+    out = keyed.join(ids, (keyed["stream_id"] == ids["known_id"])
+                     & (keyed["_spread"] == ids["_spread_k"]), "left")
     if raw_column:
         out = out.withColumn(raw_column, F.col("stream_id"))
-    return out.withColumn("stream_id", F.col("known_id")).drop("known_id")
+    return (out.withColumn("stream_id", F.col("known_id"))
+            .drop("known_id", "_spread", "_spread_k"))
 
 
 def message_rows(events: DataFrame, ingested_at: Column | None = None) -> DataFrame:
@@ -123,7 +134,7 @@ def merge_counts(target: DataFrame, batch: DataFrame,
 
 def open_new_sessions(opened: DataFrame, session_store: DataFrame) -> DataFrame:
     """Sessions seen opening that the table lacks, from their earliest open."""
-    first_open = first_by(opened, ["stream_id"], ["polled_at"],
+    first_open = first_by(opened, ["stream_id"], ["polled_at", "channel_id"],
                           ["stream_id", "polled_at", "channel_id", "channel_name", "started_at"])
     return (new_keys_only(first_open, session_store, "stream_id")
             .select("stream_id", "channel_id", "channel_name", "started_at"))
