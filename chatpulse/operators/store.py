@@ -99,6 +99,20 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return batch.join(stored.select(key).distinct(), key, "left_anti")
 
 
+def new_keys_against_store(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Insert-if-absent for a small batch against a large stored table.
+
+    ``batch LEFT ANTI stored`` would shuffle the whole store, because an anti
+    join can only broadcast its right side.  Instead the stored keys are
+    semi-joined to the batch's keys, which adaptive execution broadcasts
+    once their measured size allows, so the store is scanned (one column)
+    but not shuffled; the few stored keys found then remove batch rows.
+    """
+    batch_keys = batch.select(key)
+    existing = stored.select(key).join(batch_keys, key, "left_semi").distinct()
+    return batch.join(existing, key, "left_anti")
+
+
 def merge_counts(target: DataFrame, batch: DataFrame,
                  keys: Sequence[str] = tuple(schemas.COUNT_KEYS),
                  now: Column | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ class MessageSink:
             firsts = store.first_write_per_event(parsed.where(ingest.is_valid()))
             stored = layout.earlier_batches(
                 layout.read_batches(spark, self.messages_path, schemas.MESSAGE_STORE), batch_id)
-            fresh = store.new_keys_only(firsts, stored, "event_id")
+            fresh = store.new_keys_against_store(firsts, stored, "event_id")
             rows = store.stored_message_rows(
                 store.guard_session_ids(fresh, self.known_sessions()))
             layout.write_batch(rows, self.messages_path, batch_id)
