@@ -121,9 +121,13 @@ def poll_states(folder):
 
     A state is None (offline) or (stream_id, user_name, started_at text).
     """
+    return poll_states_of(rows(folder, "status_polls"))
+
+
+def poll_states_of(polls):
     seen = set()
     per_channel = defaultdict(list)
-    for p in rows(folder, "status_polls"):
+    for p in polls:
         if not p["ok"] or p["poll_id"] in seen:
             continue
         seen.add(p["poll_id"])
@@ -144,7 +148,11 @@ def poll_states(folder):
 
 def session_table(folder):
     """The session table after applying every poll transition in order."""
-    store = {r["stream_id"]: dict(r) for r in rows(folder, "session_store")}
+    return session_table_of(rows(folder, "status_polls"), rows(folder, "session_store"))
+
+
+def session_table_of(polls, stored):
+    store = {r["stream_id"]: dict(r) for r in stored}
     latest = {}
     for r in store.values():
         c = r["channel_id"]
@@ -153,7 +161,7 @@ def session_table(folder):
             latest[c] = r
     table = {k: dict(v) for k, v in store.items()}
     transitions = []
-    for c, seq in poll_states(folder).items():
+    for c, seq in poll_states_of(polls).items():
         init = latest.get(c)
         state = init["stream_id"] if init is not None and init["ended_at"] is None else None
         for polled_at, _pid, st in seq:
