@@ -460,3 +460,217 @@ REFERENCE_SQL = {
     "poll_gaps": POLL_GAPS_SQL,
     "channel_renames": CHANNEL_RENAMES_SQL,
 }
+
+
+# Stored messages: first write per event with the session guard.
+_MESSAGES = f"""{_KNOWN},
+messages AS (
+  SELECT event_id, channel_id, channel_name,
+         CASE WHEN stream_id IN (SELECT known_id FROM known) THEN stream_id END AS stream_id,
+         user_id, username, "text" AS text_message, event_time
+  FROM firsts
+)"""
+
+_STORED = f"{_EVENTS},{_MESSAGES},{_TRANSITIONS}"
+
+
+def _stream_minute(ts: str, start: str) -> str:
+    return f"floor((epoch_us({ts}) - epoch_us({start})) / 60000000)::BIGINT"
+
+
+LATEST_MESSAGES_PER_CHANNEL_SQL = f"""WITH {_EVENTS},{_MESSAGES}
+SELECT channel_id, rank::INTEGER AS rank, event_id, event_time, text_message FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY event_time DESC, event_id)
+              AS rank
+  FROM messages)
+WHERE rank <= 25
+"""
+
+MESSAGES_WITH_SESSIONS_SQL = f"""WITH {_STORED}
+SELECT m.event_id, m.stream_id, s.channel_name, s.started_at, m.event_time
+FROM messages m JOIN sessions s ON s.stream_id = m.stream_id
+"""
+
+SESSION_ACTIVITY_CURVE_SQL = f"""WITH {_STORED}
+SELECT s.channel_name, s.started_at AS start_time,
+       {_stream_minute("m.event_time", "s.started_at")} AS stream_minute,
+       count(*)::BIGINT AS message_count
+FROM messages m JOIN sessions s ON s.stream_id = m.stream_id
+WHERE s.channel_name = 'MegaCastCentral'
+GROUP BY s.stream_id, s.channel_name, s.started_at, stream_minute
+ORDER BY stream_minute, start_time
+"""
+
+PEAK_SESSION_MINUTE_SQL = f"""WITH {_STORED},
+curve AS (
+  SELECT s.stream_id, s.channel_name,
+         {_stream_minute("m.event_time", "s.started_at")} AS stream_minute,
+         count(*)::BIGINT AS message_count
+  FROM messages m JOIN sessions s ON s.stream_id = m.stream_id
+  GROUP BY ALL
+)
+SELECT stream_id, channel_name, stream_minute, message_count FROM curve
+QUALIFY row_number() OVER (PARTITION BY stream_id
+                           ORDER BY message_count DESC, stream_minute) = 1
+"""
+
+SESSION_MESSAGE_TOTALS_SQL = f"""WITH {_STORED}
+SELECT s.stream_id, s.channel_id, s.channel_name, s.started_at, s.ended_at,
+       count(m.event_id)::BIGINT AS message_count
+FROM sessions s LEFT JOIN messages m ON m.stream_id = s.stream_id
+GROUP BY ALL
+"""
+
+STALE_TAGGED_MESSAGES_SQL = f"""WITH {_STORED}
+SELECT m.event_id, m.stream_id, m.event_time, s.started_at, s.ended_at,
+       CASE WHEN m.event_time < s.started_at THEN 'before_start' ELSE 'after_end' END AS side
+FROM messages m JOIN sessions s ON s.stream_id = m.stream_id
+WHERE m.event_time < s.started_at OR (s.ended_at IS NOT NULL AND m.event_time >= s.ended_at)
+"""
+
+SESSIONS_LEFT_OPEN_SQL = f"""WITH {_TRANSITIONS},
+latest AS (
+  SELECT channel_id, live, stream_id FROM snapshots WHERE ok
+  QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY polled_at DESC, poll_id DESC) = 1
+),
+seen AS (
+  SELECT channel_id, stream_id, max(polled_at) AS last_seen
+  FROM snapshots WHERE ok AND live GROUP BY ALL
+)
+SELECT o.stream_id, o.channel_id, o.started_at, seen.last_seen
+FROM sessions o
+LEFT JOIN latest l ON l.channel_id = o.channel_id
+LEFT JOIN seen ON seen.channel_id = o.channel_id AND seen.stream_id = o.stream_id
+WHERE o.ended_at IS NULL AND NOT coalesce(l.live AND l.stream_id = o.stream_id, false)
+"""
+
+
+def _replay(size_micros: int, delay: str) -> str:
+    """Valid records with their hourly batch, the batch's cut and window."""
+    return f"""{_EVENTS},
+hours AS (
+  SELECT date_trunc('hour', published_at) AS hour, max(event_time) AS hour_max
+  FROM valid GROUP BY ALL
+),
+running AS (
+  SELECT hour, (row_number() OVER (ORDER BY hour) - 1)::BIGINT AS batch,
+         max(hour_max) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS seen
+  FROM hours
+),
+cuts AS (
+  SELECT hour, batch, lag(seen, 2) OVER (ORDER BY hour) - INTERVAL {delay} AS watermark
+  FROM running
+),
+replayed AS (
+  SELECT v.*, c.batch, c.watermark,
+         make_timestamp(floor(epoch_us(v.event_time) / {size_micros})::BIGINT * {size_micros})
+           AS start_window,
+         make_timestamp(floor(epoch_us(v.event_time) / {size_micros})::BIGINT * {size_micros}
+                        + {size_micros}) AS end_window
+  FROM valid v JOIN cuts c ON c.hour = date_trunc('hour', v.published_at)
+)"""
+
+
+LATE_ROWS_DROPPED_SQL = f"""WITH {_replay(_MINUTE, "2 MINUTE")}
+SELECT record_offset, event_time, batch, watermark FROM replayed
+WHERE end_window <= watermark
+"""
+
+CONSOLE_MINUTE_CHANGES_SQL = f"""WITH {_replay(_MINUTE, "2 MINUTE")},
+per_batch AS (
+  SELECT batch, channel_id, channel_name, stream_id, start_window, end_window,
+         count(*) AS delta
+  FROM replayed WHERE watermark IS NULL OR end_window > watermark
+  GROUP BY ALL
+)
+SELECT batch, channel_id, channel_name, stream_id, start_window, end_window,
+       sum(delta) OVER (PARTITION BY channel_id, channel_name, stream_id, start_window
+                        ORDER BY batch ROWS UNBOUNDED PRECEDING)::BIGINT AS message_count
+FROM per_batch
+"""
+
+_FRAME_PATHS = [
+    ("message_type", "metadata.message_type"),
+    ("subscription_type", "metadata.subscription_type"),
+    ("message_timestamp", "metadata.message_timestamp"),
+    ("message_id", "payload.event.message_id"),
+    ("broadcaster_user_id", "payload.event.broadcaster_user_id"),
+    ("broadcaster_user_name", "payload.event.broadcaster_user_name"),
+    ("chatter_user_id", "payload.event.chatter_user_id"),
+    ("chatter_user_name", "payload.event.chatter_user_name"),
+    ("message_text", "payload.event.message.text"),
+]
+
+_FRAMES = """
+frames AS (
+  SELECT frame_id, received_at AT TIME ZONE 'UTC' AS received_at, frame,
+    """ + ",\n    ".join(
+        f"CASE WHEN is_object THEN json_extract_string(frame, '$.{path}') END AS {name}"
+        for name, path in _FRAME_PATHS) + """
+  FROM (SELECT *, coalesce(CASE WHEN json_valid(frame) THEN json_type(frame) = 'OBJECT' END,
+                           false) AS is_object
+        FROM chat_frames)
+),
+chat_frames_only AS (
+  SELECT * FROM frames
+  WHERE message_type = 'notification' AND subscription_type = 'channel.chat.message'
+)"""
+
+PARSED_FRAMES_SQL = f"""WITH {_FRAMES}
+SELECT frame_id, {", ".join(name for name, _ in _FRAME_PATHS)} FROM frames
+"""
+
+ROUTED_FRAMES_SQL = f"""WITH {_FRAMES}
+SELECT frame_id, received_at, frame FROM chat_frames_only
+"""
+
+FLATTENED_CHAT_FRAMES_SQL = f"""WITH {_FRAMES}
+SELECT frame_id, message_id AS event_id, broadcaster_user_id AS channel_id,
+       broadcaster_user_name AS channel_name, NULL::VARCHAR AS stream_id,
+       chatter_user_id AS user_id, chatter_user_name AS username, message_text AS "text",
+       message_timestamp AS "timestamp", {_utc_time("message_timestamp")} AS event_time
+FROM chat_frames_only
+"""
+
+REFERENCE_SQL.update({
+    "latest_messages_per_channel": LATEST_MESSAGES_PER_CHANNEL_SQL,
+    "messages_with_sessions": MESSAGES_WITH_SESSIONS_SQL,
+    "session_activity_curve": SESSION_ACTIVITY_CURVE_SQL,
+    "peak_session_minute": PEAK_SESSION_MINUTE_SQL,
+    "session_message_totals": SESSION_MESSAGE_TOTALS_SQL,
+    "stale_tagged_messages": STALE_TAGGED_MESSAGES_SQL,
+    "sessions_left_open": SESSIONS_LEFT_OPEN_SQL,
+    "late_rows_dropped": LATE_ROWS_DROPPED_SQL,
+    "console_minute_changes": CONSOLE_MINUTE_CHANGES_SQL,
+    "parse_frames": PARSED_FRAMES_SQL,
+    "route_frames": ROUTED_FRAMES_SQL,
+    "flatten_chat_frames": FLATTENED_CHAT_FRAMES_SQL,
+})
+
+SESSION_TABLE_SQL = f"""WITH {_TRANSITIONS}
+SELECT * FROM sessions
+"""
+
+LANDED_CHAT_LOG_SQL = """
+SELECT record_offset, topic_partition, published_at AT TIME ZONE 'UTC' AS published_at, value,
+       CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS publish_date
+FROM chat_log
+"""
+
+COLLECTED_FRAMES_SQL = f"""WITH {_FRAMES},{_INTERVALS}
+SELECT f.frame_id, f.message_id AS event_id, f.broadcaster_user_id AS channel_id,
+       f.broadcaster_user_name AS channel_name, i.stream_id,
+       f.chatter_user_id AS user_id, f.chatter_user_name AS username,
+       f.message_text AS "text", f.message_timestamp AS "timestamp"
+FROM chat_frames_only f LEFT JOIN intervals i
+  ON i.channel_id = f.broadcaster_user_id
+ AND i.valid_from <= {_utc_time("f.message_timestamp")}
+ AND (i.valid_to IS NULL OR {_utc_time("f.message_timestamp")} < i.valid_to)
+"""
+
+REFERENCE_SQL.update({
+    "session_tracking_job": SESSION_TABLE_SQL,
+    "land_chat_log": LANDED_CHAT_LOG_SQL,
+    "frame_collector_job": COLLECTED_FRAMES_SQL,
+})

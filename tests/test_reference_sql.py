@@ -7,12 +7,13 @@ import datetime as dt
 import duckdb
 import pytest
 
-from chatpulse.plans import batch
+from chatpulse.plans import batch, streams
 from chatpulse.plans.reference_sql import REFERENCE_SQL
 
 TABLES = ["chat_log", "chat_frames", "status_polls", "channel_directory", "session_store"]
-ORDERED = {"minute_series": "time", "five_second_series": "time", "series_in_range": "time",
-           "channel_list": "channel_name"}
+ORDERED = {"minute_series": ["time"], "five_second_series": ["time"],
+           "series_in_range": ["time"], "channel_list": ["channel_name"],
+           "session_activity_curve": ["stream_minute", "start_time"]}
 
 
 def _norm(v):
@@ -46,7 +47,8 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_query_matches_reference_sql(spark, folder, duck, name):
-    df = getattr(batch, name)(spark, folder)
+    df = getattr(batch, name, None) or getattr(streams, name)
+    df = df(spark, folder)
     cur = duck.execute(REFERENCE_SQL[name])
     want_cols = [d[0] for d in cur.description]
     want = cur.fetchall()
@@ -54,6 +56,6 @@ def test_query_matches_reference_sql(spark, folder, duck, name):
     got = df.collect()
     assert _rows(got) == _rows(want)
     if name in ORDERED:
-        col = df.columns.index(ORDERED[name])
-        keys = [_key((r[col],)) for r in got]
+        cols = [df.columns.index(c) for c in ORDERED[name]]
+        keys = [_key(tuple(r[c] for c in cols)) for r in got]
         assert keys == sorted(keys)
