@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chatpulse import schemas
 from chatpulse.functions import micros_between
+from chatpulse.operators import ingest
 
 
 def session_message_totals(sessions: DataFrame, messages: DataFrame) -> DataFrame:
@@ -155,3 +156,34 @@ def repeated_event_ids(valid: DataFrame) -> DataFrame:
             .where(F.col("deliveries") > 1)
             .select("event_id", F.col("deliveries").cast("bigint"), "first_record_offset",
                     (~agreed).alias("differing")))
+
+
+def rejects_by_reason(parsed: DataFrame) -> DataFrame:
+    """Quarantined chat-log records per reason and UTC hour of publishing.
+
+    A rise in one reason points at one failure: broken payloads, a
+    collector dropping ids, or a clock sending unreadable times.  Counts
+    are aggregated per map task before the shuffle.
+    """
+    return (parsed.where(~ingest.is_valid())
+            .groupBy(F.date_trunc("hour", "published_at").alias("hour_start"),
+                     ingest.reject_reason().alias("reason"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("records")))
+
+
+def session_chatters(sessions: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per session, its distinct chatters and stored messages (0 when silent).
+
+    The distinct count is planned as two aggregations (per session and
+    chatter, then per session), each partial before its shuffle, so a
+    session holding a large share of the chat is reduced in every map task.
+    """
+    per_session = (messages.where(F.col("stream_id").isNotNull())
+                   .groupBy("stream_id")
+                   .agg(F.count_distinct("user_id").alias("_chatters"),
+                        F.count(F.lit(1)).alias("_messages")))
+    return (sessions.select("stream_id", "channel_id", "channel_name")
+            .join(per_session, "stream_id", "left")
+            .select("stream_id", "channel_id", "channel_name",
+                    F.coalesce("_chatters", F.lit(0)).cast("bigint").alias("chatters"),
+                    F.coalesce("_messages", F.lit(0)).cast("bigint").alias("messages")))

@@ -320,3 +320,16 @@ def session_start_times(spark: SparkSession, folder: str,
                         channel_name: str = DEFAULT_CHANNEL) -> DataFrame:
     return dashboard.session_start_times(ChatInputs(spark, folder).stream_sessions, channel_name)
 
+
+
+# --- service health and audience --------------------------------------------
+
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined chat-log records per reason and UTC hour of publishing."""
+    return analysis.rejects_by_reason(ChatInputs(spark, folder).records)
+
+
+def session_chatters(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct chatters and stored messages of every broadcast session."""
+    t = ChatInputs(spark, folder)
+    return analysis.session_chatters(t.stream_sessions, t.chat_messages)

@@ -674,3 +674,27 @@ REFERENCE_SQL.update({
     "land_chat_log": LANDED_CHAT_LOG_SQL,
     "frame_collector_job": COLLECTED_FRAMES_SQL,
 })
+
+REJECTS_BY_REASON_SQL = f"""WITH {_EVENTS}
+SELECT date_trunc('hour', published_at) AS hour_start,
+       CASE WHEN NOT is_object THEN 'unparsed'
+            WHEN event_id IS NULL THEN 'no_event_id'
+            WHEN channel_id IS NULL THEN 'no_channel_id'
+            ELSE 'no_event_time' END AS reason,
+       count(*)::BIGINT AS records
+FROM events
+WHERE event_id IS NULL OR channel_id IS NULL OR event_time IS NULL
+GROUP BY ALL
+"""
+
+SESSION_CHATTERS_SQL = f"""WITH {_STORED}
+SELECT s.stream_id, s.channel_id, s.channel_name,
+       count(DISTINCT m.user_id)::BIGINT AS chatters, count(m.event_id)::BIGINT AS messages
+FROM sessions s LEFT JOIN messages m ON m.stream_id = s.stream_id
+GROUP BY ALL
+"""
+
+REFERENCE_SQL.update({
+    "rejects_by_reason": REJECTS_BY_REASON_SQL,
+    "session_chatters": SESSION_CHATTERS_SQL,
+})

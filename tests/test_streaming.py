@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chatpulse import schemas
+from chatpulse import config, schemas
 from chatpulse.operators import sessions as S
 from chatpulse.operators import store
 from chatpulse.plans import batch, streams
@@ -99,7 +98,7 @@ STORED = [("s0", "c", "C", _t(-60), None), ("s9", "b", "B", _t(-120), _t(-100))]
 
 
 def test_tracker_over_several_triggers_equals_batch(spark):
-    scratch = tempfile.mkdtemp(prefix="tracker-")
+    scratch = config.new_run_dir(spark, "tracker-test")
     for k, rows in enumerate(POLL_FILES):
         spark.createDataFrame(rows, schemas.STATUS_POLLS).coalesce(1) \
             .write.parquet(f"{scratch}/polls/part-{k}")
@@ -129,7 +128,7 @@ class _Crash(RuntimeError):
 
 def test_message_job_restart_after_sink_write(spark, tiny_dir):
     """A crash after the sink wrote, before the commit, replays the batch."""
-    scratch = tempfile.mkdtemp(prefix="restart-")
+    scratch = config.new_run_dir(spark, "restart-test")
     log = read_table(spark, tiny_dir, "chat_log")
     lo, hi = log.agg(F.min("record_offset"), F.max("record_offset")).first()
     step = (hi - lo) // 4 + 1
