@@ -273,3 +273,17 @@ def compact_message_folders(spark: SparkSession, source_path: str, out_path: str
     batches = layout.read_batches(spark, source_path, schemas.MESSAGE_STORE)
     store.compact_messages(batches, known).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def compact_count_folders(spark: SparkSession, source_path: str, out_path: str) -> DataFrame:
+    """Fold a count table's batch folders into one table of latest totals.
+
+    The result is written to ``out_path`` (which must be new), partitioned by
+    the UTC date of ``start_window`` so that chart reads over a time range
+    prune whole days.  The batch folders are only read.
+    """
+    totals = read_window_counts(spark, source_path)
+    (totals.withColumn("window_date", utc_date("start_window"))
+     .repartition("window_date")
+     .write.mode("errorifexists").partitionBy("window_date").parquet(out_path))
+    return spark.read.parquet(out_path)
