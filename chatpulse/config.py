@@ -54,10 +54,11 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    The value comes from ``spark.checkpoint.dir``.  When it is unset and the
-    session runs in local mode, a new folder is made and recorded in the
-    setting; on a cluster an unset value is an error, because executors
-    cannot share a machine-local folder.
+    The value comes from ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).  When neither is set and the session runs in local
+    mode, a new folder is made and becomes the context's checkpoint folder;
+    on a cluster an unset value is an error, because executors cannot share
+    a machine-local folder.
     """
     root = (spark.conf.get(CHECKPOINT_DIR_KEY, None)
             or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
@@ -69,9 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="chatpulse-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
