@@ -333,3 +333,8 @@ def session_chatters(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct chatters and stored messages of every broadcast session."""
     t = ChatInputs(spark, folder)
     return analysis.session_chatters(t.stream_sessions, t.chat_messages)
+
+
+def unresolved_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Configured logins each channel lookup failed to resolve."""
+    return directory.unresolved_logins(ChatInputs(spark, folder).channel_directory)

@@ -698,3 +698,14 @@ REFERENCE_SQL.update({
     "rejects_by_reason": REJECTS_BY_REASON_SQL,
     "session_chatters": SESSION_CHATTERS_SQL,
 })
+
+UNRESOLVED_LOGINS_SQL = """
+SELECT lookup_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, (pos - 1)::INTEGER AS position,
+       login
+FROM (SELECT lookup_id, fetched_at, data, unnest(string_split(logins, ',')) AS login,
+             generate_subscripts(string_split(logins, ','), 1) AS pos
+      FROM channel_directory)
+WHERE NOT coalesce(list_contains(list_transform(data, lambda e: e.login), lower(login)), false)
+"""
+
+REFERENCE_SQL["unresolved_logins"] = UNRESOLVED_LOGINS_SQL

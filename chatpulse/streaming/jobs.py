@@ -287,3 +287,36 @@ def compact_count_folders(spark: SparkSession, source_path: str, out_path: str)
      .repartition("window_date")
      .write.mode("errorifexists").partitionBy("window_date").parquet(out_path))
     return spark.read.parquet(out_path)
+
+
+# --- the whole service ----------------------------------------------------------
+
+def start_chat_service(log_stream: DataFrame, poll_stream: DataFrame,
+                       session_store: DataFrame, root: str,
+                       known_sessions: Callable[[], DataFrame],
+                       trigger: Trigger | None = None,
+                       console: bool = False) -> list[StreamingQuery]:
+    """Start every table job of the service over one chat-log stream.
+
+    Each query reads the source on its own and keeps its own checkpoint
+    under ``<root>/_checkpoints``; tables land in ``<root>/messages``,
+    ``<root>/minute_counts``, ``<root>/five_second_counts`` and
+    ``<root>/sessions``, the layout ``plans.serving.ServingTables`` reads.
+    Wait with ``spark.streams.awaitAnyTermination()`` and stop them together.
+    """
+    root = root.rstrip("/")
+    cp = f"{root}/_checkpoints"
+    queries = [
+        start_chat_messages(log_stream, f"{root}/messages", f"{cp}/messages",
+                            known_sessions, trigger),
+        start_window_counts(log_stream, f"{root}/minute_counts", f"{cp}/minute_counts",
+                            rollups.MINUTE, rollups.MINUTE_WATERMARK, trigger),
+        start_window_counts(log_stream, f"{root}/five_second_counts",
+                            f"{cp}/five_second_counts", rollups.FIVE_SECONDS,
+                            rollups.FIVE_SECOND_WATERMARK, trigger),
+        start_session_tracker(poll_stream, session_store, f"{root}/sessions",
+                              f"{cp}/sessions", trigger),
+    ]
+    if console:
+        queries.append(start_console_counts(log_stream))
+    return queries

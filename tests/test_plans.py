@@ -28,7 +28,7 @@ QUERIES = [
     "reopened_sessions", "sessions_left_open", "poll_gaps", "channel_renames",
     "messages_with_sessions", "session_activity_curve", "peak_session_minute",
     "session_message_totals", "stale_tagged_messages", "channel_list", "session_start_times",
-    "rejects_by_reason", "session_chatters",
+    "rejects_by_reason", "session_chatters", "unresolved_logins",
 ]
 
 # The replays number the publishing hours with one ordered window: a table

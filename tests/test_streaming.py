@@ -171,26 +171,22 @@ def test_compaction_prefers_earliest_batch(spark):
 
 
 def test_serving_tables_answer_like_batch(spark, odd_dir):
-    from chatpulse.operators import rollups
     from chatpulse.plans.serving import ServingTables
 
     root = config.new_run_dir(spark, "serving-test")
     store_df = read_table(spark, odd_dir, "session_store")
     known = ChatInputs(spark, odd_dir).known_sessions
-    log = streams.chat_log_stream(spark, odd_dir)
     polls = stream_table(spark, layout.table_glob(odd_dir, "status_polls"), "status_polls")
-    for q in [
-        jobs.start_chat_messages(log, f"{root}/messages", f"{root}/cp/m", lambda: known),
-        jobs.start_window_counts(streams.chat_log_stream(spark, odd_dir), f"{root}/minute_counts",
-                                 f"{root}/cp/c", rollups.MINUTE, rollups.MINUTE_WATERMARK),
-        jobs.start_session_tracker(polls, store_df, f"{root}/sessions", f"{root}/cp/s"),
-    ]:
+    for q in jobs.start_chat_service(streams.chat_log_stream(spark, odd_dir), polls, store_df,
+                                     root, lambda: known):
         q.awaitTermination()
     served = ServingTables(spark, root, store_df)
     assert _rows(served.session_activity_curve("MegaCastCentral")) == \
         _rows(batch.session_activity_curve(spark, odd_dir))
     assert _rows(served.minute_series()) == _rows(batch.minute_series(spark, odd_dir))
+    assert _rows(served.five_second_series()) == _rows(batch.five_second_series(spark, odd_dir))
     assert _rows(served.channel_list()) == _rows(batch.channel_list(spark, odd_dir))
+    assert _rows(served.total_messages()) == _rows(batch.total_messages(spark, odd_dir))
     compacted = jobs.compact_count_folders(spark, f"{root}/minute_counts", f"{root}/compacted")
     assert _rows(compacted.drop("window_date", "updated_at")) == \
         _rows(batch.messages_per_minute(spark, odd_dir))
