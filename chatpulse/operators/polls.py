@@ -16,8 +16,14 @@ from chatpulse.functions import iso_timestamp
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Repeated rows of a poll are copies: keep one per ``poll_id``."""
-    return polls.dropDuplicates(["poll_id"])
+    """Repeated rows of a poll are copies: keep one per ``poll_id``.
+
+    Because copies are equal in every column, a plain ``distinct`` keeps one
+    per poll; it groups on the row itself, which plans as a hash aggregate
+    (``dropDuplicates`` on the id would carry the array columns through a
+    sort-based aggregate).
+    """
+    return polls.distinct()
 
 
 def _entries() -> Column:

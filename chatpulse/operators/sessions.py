@@ -154,13 +154,44 @@ def session_bootstrap(polls: DataFrame) -> DataFrame:
             .select("stream_id", "channel_id", "channel_name", "started_at"))
 
 
+_OPEN_TYPE = "struct<at:timestamp,channel:string,channel_name:string,started_at:timestamp>"
+
+
 def table_from_transitions(session_store: DataFrame, transitions: DataFrame) -> DataFrame:
     """The session table after applying a log of transitions to the stored one.
 
     Opens insert a session once (its earliest open, never over a stored
-    row) and closes set an empty end once (the earliest close).  The log may
-    come from the streaming tracker or from ``session_transitions``.
+    row) and closes set an empty end once (the earliest close); the same
+    rules as ``store.open_new_sessions`` and ``store.close_sessions``.  Each
+    transition is split into an open of its new session and a close of its
+    previous one, both are folded per session id in one aggregation, and one
+    full outer join with the stored table applies them, so the transitions
+    are computed once.  The log may come from the streaming tracker or from
+    ``session_transitions``.
     """
-    new = store.open_new_sessions(sessions_opened(transitions), session_store)
-    ends = store.close_sessions(sessions_closed(transitions), session_store, new)
-    return store.apply_session_changes(session_store, new, ends)
+    opened = F.struct(F.col("polled_at").alias("at"), F.col("channel_id").alias("channel"),
+                      "channel_name", "started_at")
+    events = F.array(
+        F.struct(F.col("stream_id").alias("sid"), opened.alias("open"),
+                 F.lit(None).cast("timestamp").alias("close")),
+        F.struct(F.col("previous_stream_id").alias("sid"),
+                 F.lit(None).cast(_OPEN_TYPE).alias("open"),
+                 F.col("polled_at").alias("close")))
+    per_session = (transitions.select(F.inline(events))
+                   .where(F.col("sid").isNotNull())
+                   .groupBy("sid")
+                   .agg(F.min("open").alias("first_open"), F.min("close").alias("first_close")))
+    stored = session_store.select(*[F.col(c).alias(f"s_{c}") for c in
+                                    ["stream_id", "channel_id", "channel_name", "started_at",
+                                     "ended_at"]])
+    joined = stored.join(per_session, stored["s_stream_id"] == per_session["sid"], "full_outer")
+    is_stored = F.col("s_stream_id").isNotNull()
+    return (joined.where(is_stored | F.col("first_open").isNotNull())
+            .select(F.coalesce("s_stream_id", "sid").alias("stream_id"),
+                    F.when(is_stored, F.col("s_channel_id"))
+                    .otherwise(F.col("first_open.channel")).alias("channel_id"),
+                    F.when(is_stored, F.col("s_channel_name"))
+                    .otherwise(F.col("first_open.channel_name")).alias("channel_name"),
+                    F.when(is_stored, F.col("s_started_at"))
+                    .otherwise(F.col("first_open.started_at")).alias("started_at"),
+                    F.coalesce("s_ended_at", "first_close").alias("ended_at")))
