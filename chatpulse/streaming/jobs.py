@@ -82,7 +82,10 @@ class MessageSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = ingest.parse_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Parsed once for both outputs; raw bytes are kept only for rejects.
+        parsed = (ingest.parse_records(batch)
+                  .withColumn("value", F.when(~ingest.is_valid(), F.col("value")))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             layout.write_batch(ingest.rejected_events(parsed), self.rejects_path, batch_id)
             firsts = store.first_write_per_event(parsed.where(ingest.is_valid()))
