@@ -104,7 +104,12 @@ def chat_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.total_messages(ChatInputs(spark, folder).chat_messages)
+    """Stored messages: one per distinct valid event id.
+
+    Counted from the ids alone, so only one column is shuffled, after
+    de-duplication in each map task.
+    """
+    return dashboard.total_messages(ChatInputs(spark, folder).valid.select("event_id").distinct())
 
 
 def latest_messages(spark: SparkSession, folder: str) -> DataFrame:
