@@ -115,3 +115,5 @@ REJECTS = T.StructType([
     T.StructField("reason", _S),
     T.StructField("raw", _S),
 ])
+
+KNOWN_IDS = T.StructType([T.StructField("known_id", _S)])

@@ -180,6 +180,36 @@ def start_session_tracker(poll_stream: DataFrame, session_store: DataFrame, root
     return _start(tracked, checkpoint, trigger)
 
 
+KNOWN_IDS = "known_session_ids"
+
+
+def start_known_sessions(poll_stream: DataFrame, root: str, checkpoint: str,
+                         trigger: Trigger | None = None) -> StreamingQuery:
+    """Index the session ids named by successful polls, batch by batch.
+
+    Each micro-batch appends its distinct ids, so the index grows with the
+    number of broadcasts rather than with the poll history, and the message
+    sink reads it instead of rescanning every poll.
+    """
+    path = f"{root.rstrip('/')}/{KNOWN_IDS}"
+
+    def sink(polls_batch: DataFrame, batch_id: int) -> None:
+        ids = (polls_batch.where(F.col("ok")).select(F.explode("data").alias("e"))
+               .select(F.col("e.id").alias("known_id"))
+               .where(F.col("known_id").isNotNull()).distinct())
+        layout.write_batch(ids, path, batch_id)
+
+    return _start(poll_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def read_known_sessions(spark: SparkSession, root: str, session_store: DataFrame) -> DataFrame:
+    """Known session ids: the stored sessions and the indexed poll ids."""
+    indexed = layout.read_batches(spark, f"{root.rstrip('/')}/{KNOWN_IDS}",
+                                  schemas.KNOWN_IDS).select("known_id")
+    return (session_store.select(F.col("stream_id").alias("known_id"))
+            .unionByName(indexed).where(F.col("known_id").isNotNull()).distinct())
+
+
 def read_transitions(spark: SparkSession, root: str) -> DataFrame:
     return layout.read_batches(spark, f"{root.rstrip('/')}/{TRANSITIONS}", TRANSITION_SCHEMA)
 
@@ -296,20 +326,32 @@ def compact_count_folders(spark: SparkSession, source_path: str, out_path: str)
 
 def start_chat_service(log_stream: DataFrame, poll_stream: DataFrame,
                        session_store: DataFrame, root: str,
-                       known_sessions: Callable[[], DataFrame],
+                       known_sessions: Callable[[], DataFrame] | None = None,
                        trigger: Trigger | None = None,
                        console: bool = False) -> list[StreamingQuery]:
     """Start every table job of the service over one chat-log stream.
 
-    Each query reads the source on its own and keeps its own checkpoint
+    Each query reads its source on its own and keeps its own checkpoint
     under ``<root>/_checkpoints``; tables land in ``<root>/messages``,
     ``<root>/minute_counts``, ``<root>/five_second_counts`` and
     ``<root>/sessions``, the layout ``plans.serving.ServingTables`` reads.
-    Wait with ``spark.streams.awaitAnyTermination()`` and stop them together.
+    Unless ``known_sessions`` is given, the message sink checks session ids
+    against the stored sessions and the poll-id index kept in
+    ``<root>/sessions``.  Wait with ``spark.streams.awaitAnyTermination()``
+    and stop them together.
     """
     root = root.rstrip("/")
     cp = f"{root}/_checkpoints"
+    spark = log_stream.sparkSession
     queries = [
+        start_session_tracker(poll_stream, session_store, f"{root}/sessions",
+                              f"{cp}/sessions", trigger),
+        start_known_sessions(poll_stream, f"{root}/sessions", f"{cp}/known_sessions", trigger),
+    ]
+    if known_sessions is None:
+        def known_sessions():
+            return read_known_sessions(spark, f"{root}/sessions", session_store)
+    queries += [
         start_chat_messages(log_stream, f"{root}/messages", f"{cp}/messages",
                             known_sessions, trigger),
         start_window_counts(log_stream, f"{root}/minute_counts", f"{cp}/minute_counts",
@@ -317,8 +359,6 @@ def start_chat_service(log_stream: DataFrame, poll_stream: DataFrame,
         start_window_counts(log_stream, f"{root}/five_second_counts",
                             f"{cp}/five_second_counts", rollups.FIVE_SECONDS,
                             rollups.FIVE_SECOND_WATERMARK, trigger),
-        start_session_tracker(poll_stream, session_store, f"{root}/sessions",
-                              f"{cp}/sessions", trigger),
     ]
     if console:
         queries.append(start_console_counts(log_stream))

@@ -177,9 +177,12 @@ def test_serving_tables_answer_like_batch(spark, odd_dir):
     store_df = read_table(spark, odd_dir, "session_store")
     known = ChatInputs(spark, odd_dir).known_sessions
     polls = stream_table(spark, layout.table_glob(odd_dir, "status_polls"), "status_polls")
-    for q in jobs.start_chat_service(streams.chat_log_stream(spark, odd_dir), polls, store_df,
-                                     root, lambda: known):
+    service = jobs.start_chat_service(streams.chat_log_stream(spark, odd_dir), polls, store_df,
+                                      root, lambda: known)
+    for q in service:
         q.awaitTermination()
+    index = jobs.read_known_sessions(spark, f"{root}/sessions", store_df)
+    assert _rows(index) == _rows(known)
     served = ServingTables(spark, root, store_df)
     assert _rows(served.session_activity_curve("MegaCastCentral")) == \
         _rows(batch.session_activity_curve(spark, odd_dir))
