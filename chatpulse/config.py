@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -81,3 +81,15 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder.
+
+    Returns the written table, read back.  Used where a plan would otherwise
+    compute the same expensive input several times; the write also cuts the
+    lineage, so a lost executor recomputes from the table, not the source.
+    """
+    path = f"{new_run_dir(spark, purpose)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -118,13 +118,18 @@ def channel_renames(snapshots: DataFrame) -> DataFrame:
             .drop("_prev_poll"))
 
 
-def count_reconciliation(valid: DataFrame, first_writes: DataFrame) -> DataFrame:
-    """Per channel: records counted by the rollups against stored messages."""
-    rolled = valid.groupBy("channel_id").agg(F.count(F.lit(1)).alias("rollup_total"))
-    stored = first_writes.groupBy("channel_id").agg(F.count(F.lit(1)).alias("stored"))
-    return (rolled.join(stored, "channel_id", "left")
-            .select("channel_id", F.col("rollup_total").cast("bigint"),
-                    F.coalesce("stored", F.lit(0)).cast("bigint").alias("stored"))
+def count_reconciliation(valid: DataFrame) -> DataFrame:
+    """Per channel: records counted by the rollups against stored messages.
+
+    One pass: a window over each event id marks its first delivery (only
+    ids, offsets and channels travel through the shuffle), then one
+    aggregate per channel counts all records and first deliveries.
+    """
+    w = Window.partitionBy("event_id").orderBy("record_offset")
+    marked = valid.select("channel_id", (F.row_number().over(w) == 1).alias("_first"))
+    return (marked.groupBy("channel_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rollup_total"),
+                 F.count(F.when(F.col("_first"), 1)).cast("bigint").alias("stored"))
             .withColumn("difference", F.col("rollup_total") - F.col("stored")))
 
 

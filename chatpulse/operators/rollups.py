@@ -42,20 +42,27 @@ def messages_per_five_seconds(valid: DataFrame) -> DataFrame:
     return window_counts(valid, FIVE_SECONDS)
 
 
-def counts_split_by_cutoff(valid: DataFrame, size: str, cutoff) -> tuple[DataFrame, DataFrame]:
+def counts_by_cutoff(valid: DataFrame, size: str, cutoff) -> DataFrame:
+    """Per window group: all records, those published before ``cutoff``, and
+    whether any was published at or after it; one aggregation."""
+    late = F.col("published_at") >= F.lit(cutoff).cast("timestamp")
+    return (valid.groupBy(F.window("event_time", size).alias("window"), *GROUP_KEYS)
+            .agg(F.count(F.lit(1)).alias("message_count"),
+                 F.count(F.when(~late, 1)).alias("early_count"),
+                 F.max(late).alias("touched"))
+            .select(*GROUP_KEYS, F.col("window.start").alias("start_window"),
+                    F.col("window.end").alias("end_window"),
+                    "message_count", "early_count", "touched"))
+
+
+def split_by_cutoff(grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A stored count table and a later batch of running totals.
 
-    The target counts the records published before ``cutoff``; the batch
-    holds the totals over all records of every group that gained a record at
-    or after it.  One aggregation yields both.
+    The target counts the records published before the cutoff; the batch
+    holds the totals over all records of every group that gained a record
+    at or after it.  ``grouped`` comes from ``counts_by_cutoff``.
     """
-    late = F.col("published_at") >= F.lit(cutoff).cast("timestamp")
-    grouped = (valid.groupBy(F.window("event_time", size).alias("window"), *GROUP_KEYS)
-               .agg(F.count(F.lit(1)).alias("message_count"),
-                    F.count(F.when(~late, 1)).alias("early_count"),
-                    F.max(late).alias("touched")))
-    base = [*GROUP_KEYS, F.col("window.start").alias("start_window"),
-            F.col("window.end").alias("end_window")]
+    base = [*GROUP_KEYS, "start_window", "end_window"]
     target = (grouped.where(F.col("early_count") > 0)
               .select(*base, F.col("early_count").alias("message_count"),
                       F.lit(None).cast("timestamp").alias("updated_at")))
@@ -63,6 +70,11 @@ def counts_split_by_cutoff(valid: DataFrame, size: str, cutoff) -> tuple[DataFra
     return target, batch
 
 
+def counts_split_by_cutoff(valid: DataFrame, size: str, cutoff) -> tuple[DataFrame, DataFrame]:
+    """``split_by_cutoff`` over ``counts_by_cutoff``."""
+    return split_by_cutoff(counts_by_cutoff(valid, size, cutoff))
+
+
 def hourly_message_counts(minute_counts: DataFrame) -> DataFrame:
     """Minute counts rolled up per channel and UTC hour."""
     return (minute_counts

@@ -113,6 +113,20 @@ def new_keys_against_store(batch: DataFrame, stored: DataFrame, key: str) -> Dat
     return batch.join(existing, key, "left_anti")
 
 
+def new_ids_after(valid: DataFrame, cutoff: Column) -> DataFrame:
+    """Event ids first delivered at or after ``cutoff``, with that offset.
+
+    Stored ids are those with a delivery published before the cutoff; the
+    batch is the deliveries at or after it, reduced to the lowest offset.
+    """
+    late = F.col("published_at") >= cutoff
+    per_id = (valid.groupBy("event_id")
+              .agg(F.min(F.when(late, F.col("record_offset"))).alias("record_offset"),
+                   F.max((~late).cast("int")).alias("_stored")))
+    return (per_id.where(F.col("record_offset").isNotNull() & (F.col("_stored") == 0))
+            .select("event_id", "record_offset"))
+
+
 def merge_counts(target: DataFrame, batch: DataFrame,
                  keys: Sequence[str] = tuple(schemas.COUNT_KEYS),
                  now: Column | None = None) -> DataFrame:

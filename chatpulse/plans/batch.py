@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse import config
 from chatpulse.operators import (
     analysis,
     dashboard,
@@ -83,13 +84,13 @@ def first_write_per_event(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_messages_only(spark: SparkSession, folder: str,
                       cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Batch records at or after ``cutoff`` whose event id is not yet stored."""
-    valid = ChatInputs(spark, folder).valid
-    late = F.col("published_at") >= _cutoff(cutoff)
-    stored = valid.where(~late).select("event_id")
-    batch = store.first_by(valid.where(late), ["event_id"], ["record_offset"],
-                           ["event_id", "record_offset"])
-    return store.new_keys_only(batch, stored, "event_id")
+    """Batch records at or after ``cutoff`` whose event id is not yet stored.
+
+    One pass over the log: per event id, the lowest offset published at or
+    after the cutoff and whether any delivery came before it.  The buffers
+    are numbers, so the aggregate is hashed and partial before its shuffle.
+    """
+    return store.new_ids_after(ChatInputs(spark, folder).valid, _cutoff(cutoff))
 
 
 def guard_session_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +126,7 @@ def untagged_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    t = ChatInputs(spark, folder)
-    return analysis.count_reconciliation(t.valid, t.first_writes)
+    return analysis.count_reconciliation(ChatInputs(spark, folder).valid)
 
 
 def repeated_event_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +150,13 @@ def messages_per_five_seconds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _upsert(spark, folder, size, cutoff):
-    target, batch = rollups.counts_split_by_cutoff(ChatInputs(spark, folder).valid, size,
-                                                   _cutoff(cutoff))
+    """Merge the later totals into the stored table.
+
+    Both sides come from one aggregation of the log, written once so that
+    the log is parsed once although the merge reads it three times.
+    """
+    grouped = rollups.counts_by_cutoff(ChatInputs(spark, folder).valid, size, _cutoff(cutoff))
+    target, batch = rollups.split_by_cutoff(config.materialize(spark, grouped, "count-groups"))
     return store.merge_counts(target, batch)
 
 
