@@ -197,3 +197,28 @@ def test_late_rows_five_seconds(spark, late_log):
     dropped = replay.late_rows_dropped(late_log, rollups.FIVE_SECONDS,
                                        rollups.FIVE_SECOND_WATERMARK).collect()
     assert sorted(r["event_time"] for r in dropped) == [at(0, 40), at(2, 59), at(3, 0)]
+
+
+@pytest.mark.parametrize("size,delay", [(rollups.MINUTE, rollups.MINUTE_WATERMARK),
+                                        (rollups.FIVE_SECONDS, rollups.FIVE_SECOND_WATERMARK)])
+def test_streaming_counts_drop_what_the_replay_drops(spark, late_log, size, delay):
+    """The count job fed one file per batch keeps exactly the replay's rows."""
+    from chatpulse import config
+    from chatpulse.sources import stream_table
+    from chatpulse.streaming import jobs
+
+    run = config.new_run_dir(spark, "late-data-test")
+    log = late_log.select("record_offset", "topic_partition", "published_at", "value")
+    for b in range(len(LATE_BATCHES)):
+        (log.where(F.hour("published_at") == b).coalesce(1)
+         .write.parquet(f"{run}/log/batch-{b}"))
+    source = stream_table(spark, f"{run}/log/batch-*/*.parquet", "chat_log",
+                          max_files_per_trigger=1)
+    jobs.start_window_counts(source, f"{run}/counts", f"{run}/cp", size, delay) \
+        .awaitTermination()
+    got = sorted((r["start_window"], r["message_count"])
+                 for r in jobs.read_window_counts(spark, f"{run}/counts").collect())
+    kept = replay.with_batches(late_log, size, delay).where(~F.col("dropped"))
+    want = sorted((r["start_window"], r["message_count"])
+                  for r in rollups.window_counts(kept, size).collect())
+    assert got == want
