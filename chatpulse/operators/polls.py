@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from chatpulse.functions import iso_timestamp
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
+POLL_COLUMNS = ["poll_id", "polled_at", "ok", "requested", "data"]
+
+
+def distinct_polls(polls: DataFrame, columns=POLL_COLUMNS) -> DataFrame:
     """Repeated rows of a poll are copies: keep one per ``poll_id``.
 
-    Because copies are equal in every column, a plain ``distinct`` keeps one
-    per poll; it groups on the row itself, which plans as a hash aggregate
-    (``dropDuplicates`` on the id would carry the array columns through a
-    sort-based aggregate).
+    Because copies are equal in every column, a ``distinct`` over the
+    columns a query needs (``poll_id`` among them) keeps one per poll; it
+    groups on the row itself, which plans as a hash aggregate, and columns
+    the query does not use are never read.
     """
-    return polls.distinct()
+    return polls.select(*columns).distinct()
 
 
 def _entries() -> Column:
@@ -82,7 +85,7 @@ def normalise_snapshots(polls: DataFrame) -> DataFrame:
     """Per successful poll, one entry per live channel; the last entry wins."""
     live_ids = F.array_distinct(F.filter(F.transform(_entries(), lambda e: e["user_id"]),
                                          lambda c: c.isNotNull()))
-    return (distinct_polls(polls.where(F.col("ok")))
+    return (distinct_polls(polls.where(F.col("ok")), ["poll_id", "polled_at", "data"])
             .select("poll_id", "polled_at", "data", F.explode(live_ids).alias("channel_id"))
             .withColumn("_last", _last_entry(F.col("channel_id")))
             .select("poll_id", "polled_at", "channel_id",
@@ -95,5 +98,5 @@ def successful_polls(polls: DataFrame) -> DataFrame:
     """Successful polls with their number of distinct live channels."""
     live_ids = F.array_distinct(F.filter(F.transform(_entries(), lambda e: e["user_id"]),
                                          lambda c: c.isNotNull()))
-    return (distinct_polls(polls.where(F.col("ok")))
+    return (distinct_polls(polls.where(F.col("ok")), ["poll_id", "polled_at", "data"])
             .select("poll_id", "polled_at", F.size(live_ids).cast("bigint").alias("live_count")))

@@ -60,7 +60,7 @@ def test_plan_shape(spark, small_dir, name):
 
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(batch.total_messages(spark, small_dir))
-    assert "ReadSchema: struct<record_offset:bigint,value:binary>" in plan
+    assert "ReadSchema: struct<value:binary>" in plan
 
 
 def test_filters_reach_the_poll_scan(spark, small_dir):
