@@ -101,6 +101,21 @@ def session_intervals(polls: DataFrame) -> DataFrame:
             .where(F.col("stream_id").isNotNull()))
 
 
+def intervals_from_transitions(transitions: DataFrame) -> DataFrame:
+    """Validity intervals from a transition log that started with no state.
+
+    Each transition to a session opens an interval that lasts until the
+    channel's next transition; the last one stays open.  Equal to
+    ``session_intervals`` over the same polls, at the cost of the (small)
+    log instead of the whole poll history.
+    """
+    w = Window.partitionBy("channel_id").orderBy("polled_at")
+    return (transitions.select("channel_id", "stream_id",
+                               F.col("polled_at").alias("valid_from"),
+                               F.lead("polled_at").over(w).alias("valid_to"))
+            .where(F.col("stream_id").isNotNull()))
+
+
 def tag_with_intervals(events: DataFrame, intervals: DataFrame,
                        bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Add ``derived_stream_id``: the interval covering each event's time.

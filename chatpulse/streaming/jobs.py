@@ -16,6 +16,8 @@ progress is recovered from the checkpoint.
 * ``start_frame_collector`` - notification frames to tagged chat events,
   published as chat-log records.
 * ``start_landing`` - the raw chat log, exactly once, by publish date.
+* ``start_chat_service`` and ``start_collector_service`` - the jobs that
+  run together, with the folder layouts they share.
 """
 
 from __future__ import annotations
@@ -258,6 +260,38 @@ def start_frame_collector(frame_stream: DataFrame, root: str, checkpoint: str,
     return _start(frame_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
+def read_logged_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals from a tracker's transition log under ``root``.
+
+    The tracker must have started with no stored sessions, as tagging
+    uses polls alone.
+    """
+    return sessions.intervals_from_transitions(read_transitions(spark, root))
+
+
+def start_collector_service(frame_stream: DataFrame, poll_stream: DataFrame, root: str,
+                            trigger: Trigger | None = None,
+                            publish: Callable[[DataFrame, int], None] | None = None
+                            ) -> list[StreamingQuery]:
+    """Start the frame collector with an interval log of its own.
+
+    A session tracker with no stored state logs the poll transitions under
+    ``<root>/intervals``; each collector batch tags frames with intervals
+    derived from that log, whose size follows the number of session
+    changes, instead of re-deriving them from the whole poll history.
+    Frames are tagged with the polls logged when their batch runs.
+    """
+    root = root.rstrip("/")
+    spark = frame_stream.sparkSession
+    no_sessions = spark.createDataFrame([], schemas.SESSION_STORE)
+    tracker = start_session_tracker(poll_stream, no_sessions, f"{root}/intervals",
+                                    f"{root}/_checkpoints/intervals", trigger)
+    collector = start_frame_collector(
+        frame_stream, f"{root}/collector", f"{root}/_checkpoints/collector",
+        lambda: read_logged_intervals(spark, f"{root}/intervals"), trigger, publish)
+    return [tracker, collector]
+
+
 def kafka_publisher(servers: str, topic: str) -> Callable[[DataFrame, int], None]:
     """Publish records to a Kafka topic without a key (at least once)."""
     def publish(records: DataFrame, batch_id: int) -> None:

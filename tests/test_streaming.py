@@ -193,3 +193,35 @@ def test_serving_tables_answer_like_batch(spark, odd_dir):
     compacted = jobs.compact_count_folders(spark, f"{root}/minute_counts", f"{root}/compacted")
     assert _rows(compacted.drop("window_date", "updated_at")) == \
         _rows(batch.messages_per_minute(spark, odd_dir))
+
+
+def test_intervals_from_a_stateless_transition_log(spark, folder):
+    polls = read_table(spark, folder, "status_polls")
+    transitions = S.session_transitions(polls)
+    assert _rows(S.intervals_from_transitions(transitions)) == \
+        _rows(S.session_intervals(polls))
+
+
+def test_collector_tags_from_its_interval_log(spark, odd_dir):
+    root = config.new_run_dir(spark, "collector-test")
+    polls = stream_table(spark, layout.table_glob(odd_dir, "status_polls"), "status_polls")
+    no_sessions = spark.createDataFrame([], schemas.SESSION_STORE)
+    jobs.start_session_tracker(polls, no_sessions, f"{root}/intervals",
+                               f"{root}/cp/intervals").awaitTermination()
+    frames_stream = stream_table(spark, layout.table_glob(odd_dir, "chat_frames"), "chat_frames")
+    jobs.start_frame_collector(
+        frames_stream, f"{root}/collector", f"{root}/cp/collector",
+        lambda: jobs.read_logged_intervals(spark, f"{root}/intervals")).awaitTermination()
+    got = jobs.read_tagged_events(spark, f"{root}/collector").drop(layout.BATCH_COLUMN)
+    assert _rows(got) == _rows(streams.frame_collector_job(spark, odd_dir))
+
+
+def test_collector_service_runs_both_jobs(spark, odd_dir):
+    root = config.new_run_dir(spark, "collector-service-test")
+    polls = stream_table(spark, layout.table_glob(odd_dir, "status_polls"), "status_polls")
+    frames_stream = stream_table(spark, layout.table_glob(odd_dir, "chat_frames"), "chat_frames")
+    for q in jobs.start_collector_service(frames_stream, polls, root):
+        q.awaitTermination()
+        assert q.exception() is None
+    got = jobs.read_tagged_events(spark, f"{root}/collector")
+    assert got.count() == batch.route_frames(spark, odd_dir).count()
