@@ -33,7 +33,11 @@ from chatpulse import schemas
 from chatpulse.functions import utf8_encode
 from chatpulse.operators import frames, ingest, polls, rollups, sessions, store
 from chatpulse.streaming import layout
-from chatpulse.streaming.tracker import TRANSITION_SCHEMA, track_sessions
+from chatpulse.streaming.tracker import (
+    TRANSITION_SCHEMA,
+    resolve_transition_log,
+    track_sessions,
+)
 
 Trigger = dict
 AVAILABLE_NOW: Trigger = {"availableNow": True}
@@ -213,7 +217,9 @@ def read_known_sessions(spark: SparkSession, root: str, session_store: DataFrame
 
 
 def read_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return layout.read_batches(spark, f"{root.rstrip('/')}/{TRANSITIONS}", TRANSITION_SCHEMA)
+    """The tracker's transitions, with late-poll corrections applied."""
+    log = layout.read_batches(spark, f"{root.rstrip('/')}/{TRANSITIONS}", TRANSITION_SCHEMA)
+    return resolve_transition_log(log, layout.BATCH_COLUMN)
 
 
 def read_session_table(spark: SparkSession, root: str, session_store: DataFrame) -> DataFrame:

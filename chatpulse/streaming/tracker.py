@@ -1,22 +1,29 @@
 """Stateful session tracker for a stream of live-status polls.
 
-Per channel, the state holds the session the channel is live with (or
-offline) and the last poll applied.  Each micro-batch brings the channel's
-snapshot rows from successful polls; they are applied in ``polled_at``
-order and every change of session is emitted as a transition, exactly as
-the batch ``session_transitions`` does over the whole history.
-
-* A poll already applied (same or older ``polled_at`` and ``poll_id``) is
-  skipped, so repeated poll rows and replays change nothing.  A poll that
-  lands after a newer one was applied is skipped too: a stream cannot
-  rewind.  Reading the whole history in one trigger gives the exact result.
+Per channel, the state holds the recent history of applied polls (time,
+poll id and the session each showed, NULL for offline) and the session the
+channel had before its first poll.  Each micro-batch brings the channel's
+snapshot rows from successful polls; they are merged into the history in
+``polled_at`` order, and the transition of every poll whose predecessor
+changed is derived again, exactly as ``session_transitions`` does over the
+whole history.
+
+* Polls may land out of time order.  A late poll within ``lateness`` of the
+  newest one is slotted into place; the poll after it is re-derived too.
+  A re-derived poll that is no longer a change is emitted as a marker with
+  ``previous_stream_id`` equal to ``stream_id``; readers keep the latest
+  record per poll and drop markers (``resolve_transition_log``), which
+  gives the batch transitions.  Polls older than that are dropped.
+* Repeated poll rows and replays change nothing: a poll already in the
+  history is skipped.
 * Before a channel's first poll the state is the stored open session,
   carried on every row as ``initial_stream_id`` by a stream-static join.
 * There is no timeout: silence is not offline, only a successful poll
   without the channel is.
 
-Groups are channels and hold that channel's polls of one micro-batch, so a
-group stays small however much chat the channel carries.
+Groups are channels and hold that channel's polls of one micro-batch plus a
+history bounded by ``lateness``, so a group stays small however much chat
+the channel carries.
 """
 
 from __future__ import annotations
@@ -24,7 +31,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -39,11 +47,17 @@ TRANSITION_SCHEMA = T.StructType([
 ])
 
 STATE_SCHEMA = T.StructType([
-    T.StructField("stream_id", T.StringType()),
-    T.StructField("last_polled_ns", T.LongType()),
-    T.StructField("last_poll_id", T.LongType()),
+    T.StructField("initial_stream_id", T.StringType()),
+    T.StructField("pruned", T.BooleanType()),
+    T.StructField("polled_ns", T.ArrayType(T.LongType())),
+    T.StructField("poll_ids", T.ArrayType(T.LongType())),
+    T.StructField("stream_ids", T.ArrayType(T.StringType())),
+    T.StructField("channel_names", T.ArrayType(T.StringType())),
+    T.StructField("started_ns", T.ArrayType(T.LongType())),
 ])
 
+DEFAULT_LATENESS_NS = 2 * 3600 * 10**9
+
 _OUT = [f.name for f in TRANSITION_SCHEMA.fields]
 
 
@@ -51,31 +65,61 @@ def _none(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
-def apply_polls(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one channel's new polls to its state and emit the changes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates("poll_id")
-    rows["_ns"] = rows["polled_at"].astype("int64")
-    rows = rows.sort_values(["_ns", "poll_id"], kind="mergesort")
+def _ns(ts):
+    return None if ts is None or pd.isna(ts) else int(pd.Timestamp(ts).value)
+
+
+def _apply(key, batches, state, lateness_ns):
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("poll_id")
     if state.exists:
-        current, last_ns, last_id = state.get
-        newer = (rows["_ns"] > last_ns) | ((rows["_ns"] == last_ns) & (rows["poll_id"] > last_id))
-        rows = rows[newer]
+        initial, pruned, *columns = state.get
+        history = [tuple(h) for h in zip(*columns)] if columns[0] else []
     else:
-        current = _none(rows["initial_stream_id"].iloc[0])
-    if rows.empty:
+        initial, pruned, history = _none(rows["initial_stream_id"].iloc[0]), False, []
+    # History entries: (polled ns, poll id, session or None, name, start ns).
+    seen = {h[1] for h in history}
+    fresh = [(int(pd.Timestamp(r.polled_at).value), int(r.poll_id), _none(r.stream_id),
+              _none(r.channel_name), _ns(r.started_at))
+             for r in rows.itertuples() if int(r.poll_id) not in seen]
+    if pruned and history:
+        fresh = [f for f in fresh if f[:2] > history[0][:2]]
+    if not fresh:
         return
-    sessions = [_none(s) for s in rows["stream_id"]]
-    previous = [current, *sessions[:-1]]
-    changed = [p != s for p, s in zip(previous, sessions)]
-    state.update((sessions[-1], int(rows["_ns"].iloc[-1]), int(rows["poll_id"].iloc[-1])))
-    out = rows.assign(previous_stream_id=previous, stream_id=sessions)[changed]
-    if not out.empty:
-        yield out[_OUT]
-
-
-def track_sessions(snapshots: DataFrame) -> DataFrame:
+    before = dict(zip((h[1] for h in history), [initial, *(h[2] for h in history[:-1])]))
+    fresh_ids = {f[1] for f in fresh}
+    merged = sorted(history + fresh, key=lambda h: (h[0], h[1]))
+    previous = [initial, *(h[2] for h in merged[:-1])]
+    out = []
+    for entry, prev in zip(merged, previous):
+        pid, sid = entry[1], entry[2]
+        if pid in fresh_ids:
+            if prev != sid:
+                out.append((entry, prev))
+        elif before[pid] != prev:
+            out.append((entry, prev))
+    keep_from = 0
+    bound = merged[-1][0] - lateness_ns
+    while keep_from < len(merged) - 1 and merged[keep_from + 1][0] < bound:
+        keep_from += 1
+    if keep_from:
+        initial, pruned = previous[keep_from], True
+    kept = merged[keep_from:]
+    state.update((initial, pruned, *[list(c) for c in zip(*kept)]))
+    if out:
+        yield pd.DataFrame.from_records(
+            [{"channel_id": key[0], "polled_at": pd.Timestamp(e[0]), "poll_id": e[1],
+              "previous_stream_id": prev, "stream_id": e[2], "channel_name": e[3],
+              "started_at": None if e[4] is None else pd.Timestamp(e[4])}
+             for e, prev in out], columns=_OUT)
+
+
+def apply_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                lateness_ns: int = DEFAULT_LATENESS_NS) -> Iterator[pd.DataFrame]:
+    """Merge one channel's new polls into its history and emit the changes."""
+    yield from _apply(key, batches, state, lateness_ns)
+
+
+def track_sessions(snapshots: DataFrame, lateness_ns: int = DEFAULT_LATENESS_NS) -> DataFrame:
     """Transitions from a stream of successful-poll snapshot rows.
 
     ``snapshots`` needs ``poll_id, polled_at, channel_id, stream_id,
@@ -83,6 +127,22 @@ def track_sessions(snapshots: DataFrame) -> DataFrame:
     """
     cols = ["poll_id", "polled_at", "channel_id", "stream_id", "channel_name",
             "started_at", "initial_stream_id"]
+
+    def fn(key, batches, state):
+        return apply_polls(key, batches, state, lateness_ns)
+
     return (snapshots.select(*cols).groupBy("channel_id")
-            .applyInPandasWithState(apply_polls, TRANSITION_SCHEMA, STATE_SCHEMA,
+            .applyInPandasWithState(fn, TRANSITION_SCHEMA, STATE_SCHEMA,
                                     "append", GroupStateTimeout.NoTimeout))
+
+
+def resolve_transition_log(log: DataFrame, order: str = "batch_id") -> DataFrame:
+    """The transitions a logged history stands for.
+
+    Per channel and poll the latest record wins; markers (previous equal to
+    new) are dropped.  A log written in one pass is returned unchanged.
+    """
+    w = Window.partitionBy("channel_id", "poll_id").orderBy(F.col(order).desc())
+    latest = (log.withColumn("_latest", F.row_number().over(w))
+              .where(F.col("_latest") == 1).drop("_latest", order))
+    return latest.where(~F.col("previous_stream_id").eqNullSafe(F.col("stream_id")))

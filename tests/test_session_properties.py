@@ -129,3 +129,55 @@ def test_batch_transitions_match_model(spark, history):
     got = sorted(tuple(r) for r in S.session_transitions(poll_df, store_df)
                  .select("channel_id", "polled_at", "previous_stream_id", "stream_id").collect())
     assert got == _model_transitions(polls, stored)
+
+
+@settings(max_examples=300, deadline=None)
+@given(histories(), st.randoms(use_true_random=False))
+def test_state_function_with_polls_out_of_order_matches_model(history, rnd):
+    """Polls land in random order and batches; the resolved log is exact."""
+    polls, stored, _cuts = history
+    initial = _stored_state(stored)
+    order = list(polls)
+    rnd.shuffle(order)
+    n_batches = rnd.randint(1, max(1, len(order)))
+    batches = [order[i::n_batches] for i in range(n_batches)]
+    states = defaultdict(_State)
+    latest = {}
+    for b, chunk in enumerate(batches):
+        by_channel = defaultdict(list)
+        for row in _snapshot_rows(chunk, initial):
+            by_channel[row["channel_id"]].append(row)
+        for c, rows in by_channel.items():
+            for out in apply_polls((c,), iter([pd.DataFrame(rows)]), states[c]):
+                for r in out.itertuples():
+                    latest[(r.channel_id, r.poll_id)] = (
+                        r.channel_id, r.polled_at.to_pydatetime(),
+                        _none(r.previous_stream_id), _none(r.stream_id))
+    got = sorted(t for t in latest.values() if t[2] != t[3])
+    assert got == _model_transitions(polls, stored)
+
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+@settings(max_examples=200, deadline=None)
+@given(histories())
+def test_pruned_history_in_order_matches_model(history):
+    """A one-minute lateness prunes the history often; in-order polls stay exact."""
+    polls, stored, cuts = history
+    initial = _stored_state(stored)
+    states = defaultdict(_State)
+    got = []
+    bounds = [0, *cuts, len(polls)]
+    for lo, hi in zip(bounds, bounds[1:]):
+        by_channel = defaultdict(list)
+        for row in _snapshot_rows(polls[lo:hi], initial):
+            by_channel[row["channel_id"]].append(row)
+        for c, rows in by_channel.items():
+            for out in apply_polls((c,), iter([pd.DataFrame(rows)]), states[c],
+                                   lateness_ns=60 * 10**9):
+                got += [(r.channel_id, r.polled_at.to_pydatetime(),
+                         _none(r.previous_stream_id), _none(r.stream_id))
+                        for r in out.itertuples()]
+    assert sorted(got) == _model_transitions(polls, stored)
