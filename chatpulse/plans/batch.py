@@ -194,13 +194,25 @@ def series_in_range(spark: SparkSession, folder: str, series: str = "minute",
     return rollups.clip_series(rollups.chart_series(counts), lo, hi)
 
 
+def _replay_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns a watermark replay reads, written once.
+
+    A replay needs every hour's largest event time before it can judge any
+    record, so it reads its input twice; reading these narrow columns twice
+    is far cheaper than parsing the log twice.
+    """
+    valid = ChatInputs(spark, folder).valid.select(
+        "record_offset", "published_at", "event_time", *rollups.GROUP_KEYS)
+    return config.materialize(spark, valid, "replay-input")
+
+
 def late_rows_dropped(spark: SparkSession, folder: str, size: str = rollups.MINUTE,
                       delay: str = rollups.MINUTE_WATERMARK) -> DataFrame:
-    return replay.late_rows_dropped(ChatInputs(spark, folder).valid, size, delay)
+    return replay.late_rows_dropped(_replay_input(spark, folder), size, delay)
 
 
 def console_minute_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.update_mode_changes(ChatInputs(spark, folder).valid)
+    return replay.update_mode_changes(_replay_input(spark, folder))
 
 
 # --- polls and sessions ------------------------------------------------------
