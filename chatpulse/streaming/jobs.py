@@ -42,6 +42,9 @@ from chatpulse.streaming.tracker import (
 Trigger = dict
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+# Row cap of one written file, keeping compacted files near a block in size.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 MESSAGES = "chat_messages"
 REJECTS = "rejected_chat_events"
 TRANSITIONS = "session_transitions"
@@ -356,9 +359,11 @@ def compact_count_folders(spark: SparkSession, source_path: str, out_path: str)
     prune whole days.  The batch folders are only read.
     """
     totals = read_window_counts(spark, source_path)
+    # Every task writes its own share of each date (no shuffle by date, which
+    # would put a whole day in one task); files are capped in rows.
     (totals.withColumn("window_date", utc_date("start_window"))
-     .repartition("window_date")
-     .write.mode("errorifexists").partitionBy("window_date").parquet(out_path))
+     .write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("window_date").parquet(out_path))
     return spark.read.parquet(out_path)
 
 
