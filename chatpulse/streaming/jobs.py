@@ -3,9 +3,9 @@
 Each ``start_*`` function builds one Structured Streaming query and starts
 it; the caller chooses the source stream (file or Kafka), the output folder,
 the checkpoint folder and the trigger.  Sinks run on the executors through
-``foreachBatch`` and write each micro-batch to its own folder (see
-``layout``), so a batch replayed after a failure rewrites the same rows and
-progress is recovered from the checkpoint.
+``foreachBatch`` and write each micro-batch once, to a new folder and a
+commit log (see ``layout``), so a batch replayed after a failure adds
+nothing and progress is recovered from the checkpoint.
 
 * ``start_chat_messages`` - stored messages: first write per event id,
   unknown sessions nulled, rejects quarantined.

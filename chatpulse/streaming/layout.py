@@ -1,54 +1,107 @@
 """Folder layout of the serving tables written by the streaming jobs.
 
-Plain Parquet has no ``MERGE``, and a job must not overwrite files it is
-reading.  Each sink therefore writes every micro-batch to its own folder,
-``<table>/batch_id=<n>``, replacing that folder when a batch is replayed
-after a restart.  The table is the union of the batch folders, resolved on
-read by its key rule (first write, last total, session log).  A replayed
-batch only ever rewrites its own folder, so replays cannot double rows.
-Compaction folds the batch folders into a new single table.
+Plain Parquet has no ``MERGE``, and a job must not rewrite files it is
+reading.  Each sink therefore writes every micro-batch attempt to a new
+folder, ``<table>/batch_id=<n>/attempt=<id>``, and then appends one row
+``(batch_id, attempt)`` to the table's commit log, ``<table>.commits``.
+Readers keep one committed attempt per batch, so an attempt cut short by a
+failure is never read, and a batch replayed after a restart finds its
+commit and writes nothing.  Nothing is ever deleted.
+
+The table is the union of its committed batches, resolved on read by its
+key rule (first write, last total, session log).  Compaction folds the
+batches into a new single table.  Per-batch folders written by other tools
+(``<table>/batch_id=<n>`` with no commit log) are read as they are.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+
+COMMITS = T.StructType([
+    T.StructField(BATCH_COLUMN, T.LongType()),
+    T.StructField(ATTEMPT_COLUMN, T.StringType()),
+])
+
+
+def commit_log_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}.commits"
+
+
+def _missing(err: AnalysisException) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not _missing(err):
+            raise
+        return None
+
 
+def committed_attempts(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """One committed attempt per batch, or None for a table without a log."""
+    log = _read_or_none(spark, commit_log_path(table_path), COMMITS)
+    if log is None:
+        return None
+    return log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
 
-def batch_path(table_path: str, batch_id: int) -> str:
-    return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
+
+def is_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
+    log = _read_or_none(spark, commit_log_path(table_path), COMMITS)
+    return log is not None and not log.where(F.col(BATCH_COLUMN) == int(batch_id)).isEmpty()
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt.
+    """Write one micro-batch once: a new attempt folder, then its commit.
 
-    Spark's commit protocol makes the folder appear whole or not at all, and
-    a replay of the same batch id writes the same folder again.
+    A batch that is already committed (a replay after a restart) writes
+    nothing.  Spark's commit protocol makes the attempt folder complete
+    before the commit row is appended.
     """
-    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+    spark = df.sparkSession
+    if is_committed(spark, table_path, batch_id):
+        return
+    attempt = uuid.uuid4().hex
+    table_path = table_path.rstrip("/")
+    df.write.parquet(f"{table_path}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}")
+    (spark.createDataFrame([(int(batch_id), attempt)], COMMITS)
+     .write.mode("append").parquet(commit_log_path(table_path)))
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """Every batch folder of a table, with its ``batch_id`` column.
+    """Every committed batch of a table, with its ``batch_id`` column.
 
     ``schema`` lists the data columns; a table with no batch yet reads as an
-    empty DataFrame of that schema.
+    empty DataFrame of that schema.  The commit log is one row per batch, so
+    the join that keeps committed attempts is normally a broadcast.
     """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(table_path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    commits = committed_attempts(spark, table_path)
+    if commits is None:
+        plain = _read_or_none(spark, table_path, full)
+        return plain if plain is not None else spark.createDataFrame([], full)
+    with_attempt = T.StructType(full.fields + [T.StructField(ATTEMPT_COLUMN, T.StringType())])
+    data = _read_or_none(spark, table_path, with_attempt)
+    if data is None:
         return spark.createDataFrame([], full)
+    return data.join(commits, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(
+        *[f.name for f in full.fields])
 
 
 def earlier_batches(batches: DataFrame, batch_id: int) -> DataFrame:
-    """Folders written before ``batch_id``; pruned by partition."""
+    """Batches written before ``batch_id``; pruned by partition."""
     return batches.where(F.col(BATCH_COLUMN) < F.lit(int(batch_id)))
 
 

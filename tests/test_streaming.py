@@ -225,3 +225,21 @@ def test_collector_service_runs_both_jobs(spark, odd_dir):
         assert q.exception() is None
     got = jobs.read_tagged_events(spark, f"{root}/collector")
     assert got.count() == batch.route_frames(spark, odd_dir).count()
+
+
+def test_batches_are_written_once_and_orphans_ignored(spark):
+    root = config.new_run_dir(spark, "layout-test")
+    schema = "v long"
+    layout.write_batch(spark.createDataFrame([(1,), (2,)], schema), f"{root}/t", 0)
+    layout.write_batch(spark.createDataFrame([(9,)], schema), f"{root}/t", 0)
+    # An attempt cut short before its commit, as a crash would leave it.
+    spark.createDataFrame([(7,)], schema).write.parquet(f"{root}/t/batch_id=1/attempt=orphan")
+    layout.write_batch(spark.createDataFrame([(3,)], schema), f"{root}/t", 2)
+    from pyspark.sql import types as T
+    data = T.StructType([T.StructField("v", T.LongType())])
+    got = sorted(tuple(r) for r in layout.read_batches(spark, f"{root}/t", data).collect())
+    assert got == [(1, 0), (2, 0), (3, 2)]
+    plain = f"{root}/plain"
+    spark.createDataFrame([(5, 4)], "v long, batch_id long").write.partitionBy("batch_id") \
+        .parquet(plain)
+    assert [tuple(r) for r in layout.read_batches(spark, plain, data).collect()] == [(5, 4)]
