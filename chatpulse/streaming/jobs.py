@@ -341,14 +341,19 @@ def compact_message_folders(spark: SparkSession, source_path: str, out_path: str
                             known: DataFrame) -> DataFrame:
     """Fold per-batch message folders into one de-duplicated table.
 
-    Reads ``source_path/batch_id=<n>`` folders, keeps each event id's row
+    Reads the batch folders under ``source_path``, keeps each event id's row
     from the earliest batch (lowest offset within it), applies the session
-    guard, and writes the result to ``out_path``, which must be new.  The
-    source folders are only read.  Returns the written table.
+    guard, and writes the result to ``out_path``, which must be new,
+    partitioned by the UTC date of ``event_time`` so that reads over a time
+    range prune whole days.  The source folders are only read.  Returns the
+    written table with the stored-message columns.
     """
     batches = layout.read_batches(spark, source_path, schemas.MESSAGE_STORE)
-    store.compact_messages(batches, known).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    compacted = store.compact_messages(batches, known)
+    (compacted.withColumn("event_date", utc_date("event_time"))
+     .write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("event_date").parquet(out_path))
+    return spark.read.parquet(out_path).select(*schemas.CHAT_MESSAGES_COLUMNS)
 
 
 def compact_count_folders(spark: SparkSession, source_path: str, out_path: str) -> DataFrame:
