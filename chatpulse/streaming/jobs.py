@@ -34,6 +34,7 @@ from chatpulse.functions import utf8_encode
 from chatpulse.operators import frames, ingest, polls, rollups, sessions, store
 from chatpulse.streaming import layout
 from chatpulse.streaming.tracker import (
+    DEFAULT_LATENESS_NS,
     TRANSITION_SCHEMA,
     resolve_transition_log,
     track_sessions,
@@ -168,13 +169,15 @@ def start_console_counts(log_stream: DataFrame, size: str = rollups.MINUTE,
 # --- sessions -------------------------------------------------------------------
 
 def start_session_tracker(poll_stream: DataFrame, session_store: DataFrame, root: str,
-                          checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+                          checkpoint: str, trigger: Trigger | None = None,
+                          lateness_ns: int = DEFAULT_LATENESS_NS) -> StreamingQuery:
     """Stream live-status polls into the log of session opens and closes.
 
     Failed polls are dropped before the state; each channel's stored open
     session seeds its state.  The session table is the stored table with
     the logged opens inserted once and closes set once
-    (``read_session_table``).
+    (``read_session_table``).  ``lateness_ns`` is how far behind the newest
+    poll of a channel a late poll may land and still be applied.
     """
     initial = sessions.stored_state(session_store).withColumnRenamed(
         "stream_id", "initial_stream_id")
@@ -185,7 +188,8 @@ def start_session_tracker(poll_stream: DataFrame, session_store: DataFrame, root
     def sink(transitions: DataFrame, batch_id: int) -> None:
         layout.write_batch(transitions, path, batch_id)
 
-    tracked = track_sessions(snapshots).writeStream.outputMode("append").foreachBatch(sink)
+    tracked = (track_sessions(snapshots, lateness_ns).writeStream
+               .outputMode("append").foreachBatch(sink))
     return _start(tracked, checkpoint, trigger)
 
 
