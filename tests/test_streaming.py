@@ -243,3 +243,16 @@ def test_batches_are_written_once_and_orphans_ignored(spark):
     spark.createDataFrame([(5, 4)], "v long, batch_id long").write.partitionBy("batch_id") \
         .parquet(plain)
     assert [tuple(r) for r in layout.read_batches(spark, plain, data).collect()] == [(5, 4)]
+
+
+def test_message_job_with_the_known_session_index(spark, odd_dir):
+    root = config.new_run_dir(spark, "index-test")
+    store_df = read_table(spark, odd_dir, "session_store")
+    polls = stream_table(spark, layout.table_glob(odd_dir, "status_polls"), "status_polls")
+    jobs.start_known_sessions(polls, f"{root}/sessions", f"{root}/cp/index").awaitTermination()
+    jobs.start_chat_messages(
+        streams.chat_log_stream(spark, odd_dir), f"{root}/messages", f"{root}/cp/messages",
+        lambda: jobs.read_known_sessions(spark, f"{root}/sessions", store_df)).awaitTermination()
+    got = jobs.read_chat_messages(spark, f"{root}/messages").select(*schemas.CHAT_MESSAGES_COLUMNS)
+    assert _rows(got, ["ingested_at"]) == _rows(batch.chat_messages(spark, odd_dir),
+                                                ["ingested_at"])
