@@ -1,8 +1,11 @@
 """Batch queries over a folder of landed tables.
 
 Each function takes ``(spark, folder)`` plus optional parameters and returns
-a lazy DataFrame; nothing is collected.  The serving tables they read are
-rebuilt from the raw inputs by ``ChatInputs``.
+a DataFrame; nothing is collected.  Most are lazy; the upserts and the
+watermark replays first write one intermediate table under the shared
+checkpoint folder (``config.materialize``) so that the log is parsed once.
+The serving tables they read are rebuilt from the raw inputs by
+``ChatInputs``.
 """
 
 from __future__ import annotations
