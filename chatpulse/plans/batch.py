@@ -312,28 +312,29 @@ def channel_renames(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages_with_sessions(spark: SparkSession, folder: str) -> DataFrame:
     t = ChatInputs(spark, folder)
-    return dashboard.messages_with_sessions(t.chat_messages, t.stream_sessions)
+    return dashboard.messages_with_sessions(t.session_messages, t.stream_sessions)
 
 
 def session_activity_curve(spark: SparkSession, folder: str,
                            channel_name: str = DEFAULT_CHANNEL) -> DataFrame:
     t = ChatInputs(spark, folder)
-    return dashboard.session_activity_curve(t.chat_messages, t.stream_sessions, channel_name)
+    return dashboard.session_activity_curve(t.session_messages, t.stream_sessions,
+                                            channel_name)
 
 
 def peak_session_minute(spark: SparkSession, folder: str) -> DataFrame:
     t = ChatInputs(spark, folder)
-    return dashboard.peak_session_minute(t.chat_messages, t.stream_sessions)
+    return dashboard.peak_session_minute(t.session_messages, t.stream_sessions)
 
 
 def session_message_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = ChatInputs(spark, folder)
-    return analysis.session_message_totals(t.stream_sessions, t.chat_messages)
+    return analysis.session_message_totals(t.stream_sessions, t.session_messages)
 
 
 def stale_tagged_messages(spark: SparkSession, folder: str) -> DataFrame:
     t = ChatInputs(spark, folder)
-    joined = dashboard.messages_with_sessions(t.chat_messages, t.stream_sessions)
+    joined = dashboard.messages_with_sessions(t.session_messages, t.stream_sessions)
     return analysis.stale_tagged_messages(joined, t.stream_sessions)
 
 
@@ -357,7 +358,7 @@ def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 def session_chatters(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct chatters and stored messages of every broadcast session."""
     t = ChatInputs(spark, folder)
-    return analysis.session_chatters(t.stream_sessions, t.chat_messages)
+    return analysis.session_chatters(t.stream_sessions, t.session_messages)
 
 
 def unresolved_logins(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,18 @@ class ChatInputs:
     def chat_messages(self) -> DataFrame:
         return store.stored_messages(self.valid, self.known_sessions)
 
+    @cached_property
+    def session_messages(self) -> DataFrame:
+        """Stored messages for joins to the session table on ``stream_id``.
+
+        The first writes without the session-id guard.  Every id in the
+        session table is known (it comes from the stored table or from an
+        entry of a successful poll), so a join to sessions keeps exactly the
+        rows the guard would keep, and the guard (a join over every message)
+        is left out.
+        """
+        return store.message_rows(self.first_writes)
+
     @cached_property
     def stream_sessions(self) -> DataFrame:
         return sessions.session_table(self.status_polls, self.session_store)
