@@ -29,11 +29,13 @@ def session_message_totals(sessions: DataFrame, messages: DataFrame) -> DataFram
 
 
 def session_durations(sessions: DataFrame) -> DataFrame:
+    """Each session's length in microseconds; NULL while it is open."""
     return sessions.select("stream_id", "channel_id", "started_at", "ended_at",
                            micros_between("ended_at", "started_at").alias("duration_us"))
 
 
 def open_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions without an end time, columns unchanged."""
     return sessions.where(F.col("ended_at").isNull()).select(*schemas.SESSION_COLUMNS)
 
 
@@ -134,6 +136,7 @@ def count_reconciliation(valid: DataFrame) -> DataFrame:
 
 
 def untagged_message_counts(messages: DataFrame) -> DataFrame:
+    """Per channel, stored messages and those without a session."""
     return (messages.groupBy("channel_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("messages"),
                  F.count(F.when(F.col("stream_id").isNull(), 1)).cast("bigint")

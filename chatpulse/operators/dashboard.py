@@ -40,6 +40,7 @@ def latest_messages_per_channel(messages: DataFrame, limit: int = LATEST_LIMIT)
 
 
 def total_messages(messages: DataFrame) -> DataFrame:
+    """One row: the number of stored messages (0 when there are none)."""
     return messages.agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 

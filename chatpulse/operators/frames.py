@@ -83,4 +83,5 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
 
 
 def flatten_chat_frames(frames: DataFrame) -> DataFrame:
+    """Chat notifications as the eight chat-log fields and the event time."""
     return flatten_frames(frames).select("frame_id", *schemas.CHAT_EVENT_FIELDS, "event_time")

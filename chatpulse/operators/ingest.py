@@ -69,6 +69,7 @@ def valid_events(chat_log: DataFrame) -> DataFrame:
 
 
 def reject_reason() -> Column:
+    """Why a parsed record cannot be stored; the first reason that applies."""
     return (F.when(~F.col("is_object"), F.lit("unparsed"))
             .when(F.col("event_id").isNull(), F.lit("no_event_id"))
             .when(F.col("channel_id").isNull(), F.lit("no_channel_id"))
@@ -83,6 +84,7 @@ def rejected_events(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_chat_events(chat_log: DataFrame) -> DataFrame:
+    """Records of a chat log that cannot be stored, with their reason."""
     return rejected_events(parse_records(chat_log))
 
 

@@ -35,10 +35,12 @@ def window_counts(events: DataFrame, size: str) -> DataFrame:
 
 
 def messages_per_minute(valid: DataFrame) -> DataFrame:
+    """Records per one-minute window and group."""
     return window_counts(valid, MINUTE)
 
 
 def messages_per_five_seconds(valid: DataFrame) -> DataFrame:
+    """Records per five-second window and group."""
     return window_counts(valid, FIVE_SECONDS)
 
 

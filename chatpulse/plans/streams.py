@@ -21,6 +21,7 @@ from chatpulse.streaming import jobs, layout
 
 def chat_log_stream(spark: SparkSession, folder: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The folder's chat log as a file stream."""
     return stream_table(spark, layout.table_glob(folder, "chat_log"), "chat_log",
                         max_files_per_trigger)
 

@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a named table of ``folder`` is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

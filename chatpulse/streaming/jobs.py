@@ -126,6 +126,7 @@ def read_chat_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined records the message sink wrote."""
     return layout.read_batches(spark, f"{root.rstrip('/')}/{REJECTS}", schemas.REJECTS)
 
 
@@ -230,6 +231,7 @@ def read_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_session_table(spark: SparkSession, root: str, session_store: DataFrame) -> DataFrame:
+    """The session table: the stored one with the tracker's log applied."""
     return sessions.table_from_transitions(session_store, read_transitions(spark, root))
 
 
@@ -314,6 +316,7 @@ def kafka_publisher(servers: str, topic: str) -> Callable[[DataFrame, int], None
 
 
 def read_tagged_events(spark: SparkSession, root: str) -> DataFrame:
+    """The tagged chat events the frame collector wrote."""
     schema = frames.TAGGED_EVENT
     return layout.read_batches(spark, f"{root.rstrip('/')}/{TAGGED_EVENTS}", schema)
 

@@ -33,6 +33,7 @@ COMMITS = T.StructType([
 
 
 def commit_log_path(table_path: str) -> str:
+    """Where a table's commit log lives, beside the table folder."""
     return f"{table_path.rstrip('/')}.commits"
 
 
@@ -59,6 +60,7 @@ def committed_attempts(spark: SparkSession, table_path: str) -> DataFrame | None
 
 
 def is_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
+    """Whether a batch of the table has a commit (a replay then writes nothing)."""
     log = _read_or_none(spark, commit_log_path(table_path), COMMITS)
     return log is not None and not log.where(F.col(BATCH_COLUMN) == int(batch_id)).isEmpty()
 
