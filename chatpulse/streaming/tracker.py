@@ -28,9 +28,11 @@ the channel carries.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,10 @@ STATE_SCHEMA = T.StructType([
 
 DEFAULT_LATENESS_NS = 2 * 3600 * 10**9
 
+# The state function runs in Python workers.  Shipping this module's code
+# with the job means workers need pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT = [f.name for f in TRANSITION_SCHEMA.fields]
 
 
