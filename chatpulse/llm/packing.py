@@ -107,6 +107,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str, text_column: s
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
+            if not batch.num_rows:
+                continue
             out = []
             for row, text in enumerate(plain_text(batch.column(1)).to_pylist()):
                 ids = np.array([*encode(text), end_id], dtype="<u4")
