@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import LongType, StringType, StructType
 
 from chatpulse.config import materialize
 from chatpulse.llm.packed import PACKED_SCHEMA, bucket_count, pack, signed, text_bytes, unpack
@@ -144,7 +145,7 @@ def _open_windows(texts: DataFrame, stretches: DataFrame, length: int) -> DataFr
         windows, "window long, key long, first long")
 
 
-@arrow_udf("struct<n_words: long, n_removed: long, kept_text: string>")
+@arrow_udf(StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept_text", StringType()))
 def _keep(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     counts, removed, kept = [], [], []
     for text, ranges in zip(plain_text(texts), repeats):
