@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 from chatpulse.config import materialize
 from chatpulse.llm.components import connected_components
 from chatpulse.llm.packed import PACKED_SCHEMA, bucket_count, pack, signed, unpack
-from chatpulse.llm.words import mix, sequence_hashes, split_words
+from chatpulse.llm.words import in_small_batches, mix, sequence_hashes, split_words
 
 SKETCH_BITS = 18
 SKETCH_SLICES = 64
+FILTER_BITS = 1 << 21
 PAIRS_PER_ENTRY = 2  # pair-by-pair comparison starts once it is about as small as its input
 
 
@@ -84,7 +85,7 @@ def _shared_prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Every text's set size and signature, and the prefix n-grams that several texts hold.
 
     Rows ``(kind, a, b, c, d)``: kind 0 has id, set size and a 128-bit
-    signature; kind 1 an n-gram and an id.
+    signature; kind 1 an n-gram, an id and the n-gram's place in that prefix.
     """
     levels, total = rarity_levels(texts.select("text"), size)
     buckets = bucket_count(total * (100 - percent) // 100)
@@ -107,35 +108,36 @@ def _shared_prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     level = levels[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                     key = (level.astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
                     keep = n - -(-percent * n // 100) + 1
-                    keys.append(np.partition(key, keep - 1)[:keep])
+                    keys.append(np.sort(np.partition(key, keep - 1)[:keep]))
                     counts[row] = keep
             spread = buckets + (mix(ids[:1]) % np.uint64(buckets)).astype(np.int64)
             yield from pack(np.repeat(spread, len(ids)), [ids, sizes, marks[0], marks[1]])
             if not keys:
                 continue
             key, owner = np.concatenate(keys) & ~np.uint64(1), np.repeat(ids, counts)
+            place = np.arange(len(key), dtype=np.uint64) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.uint64)
             order = np.argsort(key, kind="stable")
-            key, owner = key[order], owner[order]
+            key, owner, place = key[order], owner[order], place[order]
             first = np.append(True, key[1:] != key[:-1])
             group = np.cumsum(first) - 1
             repeated = np.bincount(group)[group] > 1
             if repeated.any():
-                yield from pack(np.repeat(2 * buckets + spread, repeated.sum()), [key[repeated], owner[repeated]])
+                yield from pack(np.repeat(2 * buckets + spread, repeated.sum()), [key[repeated], owner[repeated], place[repeated]])
             bucket = (mix(key[first]) % np.uint64(buckets)).astype(np.int64)
-            yield from pack(bucket, [key[first] | repeated[first].astype(np.uint64), owner[first]])
+            yield from pack(bucket, [key[first] | repeated[first].astype(np.uint64), owner[first], place[first]])
 
     def match(rows: pa.Table) -> pa.Table:
         bucket = rows["bucket"][0].as_py()
         if buckets <= bucket < 2 * buckets:
             kind, columns = 0, unpack(rows["records"], 4)
         elif bucket >= 2 * buckets:
-            kind, columns = 1, unpack(rows["records"], 2)
+            kind, columns = 1, unpack(rows["records"], 3)
         else:
-            kind, columns = 1, unpack(rows["records"], 2)
+            kind, columns = 1, unpack(rows["records"], 3)
             sent, key = columns[0] & np.uint64(1), columns[0] & ~np.uint64(1)
             _, group, count = np.unique(key, return_inverse=True, return_counts=True)
             keep = (sent == 0) & ((count[group] > 1) | (np.bincount(group, sent)[group] > 0))
-            columns = np.stack([key[keep], columns[1][keep]])
+            columns = np.stack([key[keep], columns[1][keep], columns[2][keep]])
         none = pa.nulls(columns.shape[1], pa.int64())
         rest = [signed(c) for c in columns] + [none] * (4 - len(columns))
         return pa.table([pa.array(np.full(columns.shape[1], kind, dtype=np.int32)), *rest],
@@ -172,14 +174,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.where("id IS NOT NULL")
     found = materialize(spark, _shared_prefixes(known, size, percent), "shingles")
     sizes = found.where("kind = 0").selectExpr("a AS id", "b AS n", "c", "d")
     same = sizes.where("n > 0").groupBy("n", "c", "d").agg(F.min("id").alias("first"))
     copies = materialize(spark, sizes.join(same, ["n", "c", "d"]).select("id", "first", "n"), "copies")
     entries = materialize(
-        spark, found.where("kind = 1").selectExpr("a AS gram", "b AS id").distinct()
+        spark, found.where("kind = 1").selectExpr("a AS gram", "b AS id", "c AS place").dropDuplicates(["gram", "id"])
         .join(copies.where("id = first").select("id", "n").distinct(), "id"), "entries")
     links = _links(known, entries, size, percent)
     groups = connected_components(copies.where("id <> first").selectExpr("id AS a", "first AS b").union(links))
@@ -193,23 +195,39 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     return component.union(unknown)
 
 
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` with one of the ids; most others are left out before texts are shuffled.
+
+    A bitmap of hashed ids does that.  It has FILTER_BITS bits whatever the
+    number of ids, so it can be broadcast.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bitmap = (ids.withColumn("_bit", bit).selectExpr(
+        "shiftright(_bit, 6) AS _word", "shiftleft(1L, CAST(_bit % 64 AS INT)) AS _mask")
+        .groupBy("_word").agg(F.bit_or("_mask").alias("_mask")))
+    return (texts.withColumn("_bit", bit).withColumn("_word", F.shiftright("_bit", 6))
+            .join(F.broadcast(bitmap), "_word")
+            .where("getbit(_mask, CAST(_bit % 64 AS INT)) = 1").select("id", "text").join(ids, "id", "left_semi"))
+
+
 def _links(texts: DataFrame, entries: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all documents which similar pairs connect.
 
-    ``entries``: shared prefix n-grams ``(id, n, gram)`` of distinct sets.
+    ``entries``: shared prefix n-grams ``(id, n, gram, place)`` of distinct sets.
     """
     spark = texts.sparkSession
     prefixes = materialize(spark, entries.groupBy("id", "n").agg(F.collect_set("gram").alias("prefix")), "prefixes")
-    sets = materialize(spark, ngram_sets(texts.join(prefixes.select("id"), "id", "left_semi"), size)
-                       .dropDuplicates(["id"]), "sets")
-    alike = f"{percent} * greatest(n, m) <= 100 * least(n, m)"
+    # If this is the first n-gram in common, the rest of the shorter side bounds the overlap.
+    alike = f"least(n - place, m - other_place) * {100 + percent} >= {percent} * (n + m)"
 
     def similar(pairs: DataFrame) -> DataFrame:
         one, two = (prefixes.toDF(*names) for names in (("a", "n", "p"), ("b", "m", "q")))
         # The rest of either set after its prefix bounds what the first block misses.
-        bounded = (pairs.join(one, "a").join(two, "b").where(
+        bounded = materialize(spark, pairs.join(one, "a").join(two, "b").where(
             f"(size(array_intersect(p, q)) + ceil({percent} * greatest(n, m) / 100) - 1) * {100 + percent}"
-            f" >= {percent} * (n + m)").select("a", "b"))
+            f" >= {percent} * (n + m)").select("a", "b"), "pairs")
+        ids = bounded.selectExpr("a AS id").union(bounded.select("b")).distinct()
+        sets = materialize(spark, ngram_sets(_only(texts, ids), size).dropDuplicates(["id"]), "sets")
         left, right = sets.toDF("a", "s"), sets.toDF("b", "t")
         overlap = (bounded.join(left, "a").join(right, "b")
                    .selectExpr("a", "b", "size(s) + size(t) AS total", "size(array_intersect(s, t)) AS both"))
@@ -226,14 +244,14 @@ def _links(texts: DataFrame, entries: DataFrame, size: int, percent: int) -> Dat
         if not left:
             break
         if left <= PAIRS_PER_ENTRY * rows or before is not None and left > before / 2:
-            one = members.selectExpr("gram", "id AS a", "n", "component AS x")
-            two = members.selectExpr("gram", "id AS b", "n AS m", "component AS y")
+            one = members.selectExpr("gram", "id AS a", "n", "place", "component AS x")
+            two = members.selectExpr("gram", "id AS b", "n AS m", "place AS other_place", "component AS y")
             pairs = one.join(two, "gram").where(f"a < b AND x <> y AND {alike}").select("a", "b").distinct()
             links.append(materialize(spark, similar(pairs), "links"))
             break
         order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        pivots = (members.groupBy("gram").agg(F.min(F.struct(order.alias("o"), "id", "n", "component")).alias("p"))
-                  .selectExpr("gram", "p.id AS b", "p.n AS m", "p.component AS y"))
+        pivots = (members.groupBy("gram").agg(F.min(F.struct(order.alias("o"), "id", "n", "place", "component")).alias("p"))
+                  .selectExpr("gram", "p.id AS b", "p.n AS m", "p.place AS other_place", "p.component AS y"))
         pairs = (members.join(pivots, "gram").where(f"component <> y AND {alike}")
                  .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
         links.append(materialize(spark, similar(pairs), "links"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.config import materialize
 from chatpulse.llm.ranks import rank_within
-from chatpulse.llm.words import plain_text
+from chatpulse.llm.words import in_small_batches, plain_text
 
 # How byte-level BPE files of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,7 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str, text_column: s
             yield pa.RecordBatch.from_arrays([batch.column(0).take(row), rest[0].cast(pa.int32()), *rest[1:]],
                                              names=["id", "piece", "start", "length", "ids_crc32"])
 
-    return (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return (in_small_batches(docs).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
             .mapInArrow(pieces, "id long, piece int, start long, length long, ids_crc32 long"))
 
 

@@ -22,6 +22,7 @@ from chatpulse.llm.repeated_passages import remove_repeated_passages
 from chatpulse.llm.sharding import shard_documents
 from chatpulse.llm.source_mixing import mix_sources
 from chatpulse.llm.toxicity import ToxicityModel, toxicity, train_toxicity_model
+from chatpulse.llm.words import in_small_batches
 
 TOXIC_FROM = 0.3
 LABELLED_ROWS = 20_000  # the most that the toxicity model is fitted to
@@ -29,7 +30,7 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def _fold(folds: int) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from chatpulse.config import materialize
 from chatpulse.llm.packed import PACKED_SCHEMA, bucket_count, pack, signed, text_bytes, unpack
-from chatpulse.llm.words import Words, mix, plain_text, sequence_hashes, span_hashes, split_words
+from chatpulse.llm.words import Words, in_small_batches, mix, plain_text, sequence_hashes, span_hashes, split_words
 
 ANCHOR_WORDS = 8
 BYTES_PER_ANCHOR = 80  # about what natural text has; only sizes the buckets
@@ -180,7 +180,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     spark = docs.sparkSession
     # Equal rows have equal passages, so a hash of the row's content can name it.
     key = F.xxhash64(id_column, text_column)
-    texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
+    texts = in_small_batches(docs).select(key.alias("key"), F.col(text_column).alias("text"))
     found = materialize(spark, _match_stretches(texts, length), "stretches")
     windows = materialize(spark, _open_windows(texts, found.where(F.col("state") == OPEN), length), "windows")
     recurring = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")

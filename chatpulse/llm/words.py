@@ -3,7 +3,7 @@
 A word is a run of bytes other than space and the control characters tab to
 carriage return, so no word crosses a text's end and multi-byte characters
 stay whole.  Texts are read from their Arrow buffers and handled in pieces of
-about a megabyte; memory follows the longest single text, not the batch.
+a quarter of a megabyte; memory follows the longest single text, not the batch.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
+ROWS_AT_ONCE = 512
+TEXT_BATCH_ROWS = 2000
 _STEP = 0x9E3779B97F4A7C13  # odd base of the polynomial word hash
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240607)).integers(
@@ -77,6 +80,12 @@ class _Powers:
 _powers = _Powers()
 
 
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python TEXT_BATCH_ROWS at a time, since texts can be long."""
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_BATCH_ROWS)
+    return table
+
+
 def plain_text(column: pa.Array) -> pa.Array:
     """The column as one large_string array without nulls (null: empty)."""
     if isinstance(column, pa.ChunkedArray):
@@ -89,18 +98,17 @@ def split_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
 
     With ``lower``, A-Z hash as a-z.
     """
-    column = plain_text(column)
-    if not len(column):
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(column):
-        last = int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, side="right")) - 1
-        last = min(max(last, row + 1), len(column))
-        yield _piece(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], row, lower)
-        row = last
+    for base in range(0, len(column), ROWS_AT_ONCE):
+        texts = plain_text(column.slice(base, ROWS_AT_ONCE))
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
+        row = 0
+        while row < len(texts):
+            last = int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, side="right")) - 1
+            last = min(max(last, row + 1), len(texts))
+            yield _piece(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], base + row, lower)
+            row = last
 
 
 def _piece(data: np.ndarray, ends: np.ndarray, first: int, lower: bool) -> Words:
