@@ -8,6 +8,7 @@ from chatpulse.functions.columns import (
     evaluate_once,
     floor_div_micros,
     iso_timestamp,
+    json_object,
     micros_between,
     null_safe_join,
     utf8_decode,
@@ -16,5 +17,6 @@ from chatpulse.functions.columns import (
 )
 
 __all__ = ["MICROS_PER_DAY", "MICROS_PER_MINUTE", "MICROS_PER_SECOND",
-           "day_bucket", "evaluate_once", "floor_div_micros", "iso_timestamp", "micros_between",
-           "null_safe_join", "utf8_decode", "utf8_encode", "window_bounds"]
+           "day_bucket", "evaluate_once", "floor_div_micros", "iso_timestamp",
+           "json_object", "micros_between", "null_safe_join", "utf8_decode",
+           "utf8_encode", "window_bounds"]

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -26,13 +27,36 @@ def utf8_encode(col: Column | str) -> Column:
     return F.encode(F.col(col) if isinstance(col, str) else col, "UTF-8")
 
 
+_ISO_TIME = (r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?"
+             r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$")
+
+
 def iso_timestamp(col: Column | str) -> Column:
     """ISO-8601 text to a UTC instant, NULL when it cannot be read.
 
-    An offset such as ``+08:00`` is converted to UTC, ``Z`` means UTC and
-    digits past microseconds are truncated.
+    The date must be complete; seconds and the offset may be missing.  An offset
+    such as ``+08:00`` is converted to UTC, ``Z`` means UTC and digits past
+    microseconds are truncated.  Times without a date, padded text and zone
+    names are not ISO-8601.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    # Spark's parser wants seconds.
+    whole = F.regexp_replace(text, r"^(.{10}T\d{2}:\d{2})(Z|[+-].*)?$", "$1:00$2")
+    return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(whole))
+
+
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of a JSON object, NULL for anything else, malformed text included.
+
+    Spark's reader stops after the first value and so accepts what follows it.
+    Wrapped in an object whose last key must be reached, the text has to be one
+    complete value.
     """
-    return F.try_to_timestamp(F.col(col) if isinstance(col, str) else col)
+    wrapped = F.concat(F.lit('{"value":['), text, F.lit('],"whole":true}'))
+    form = T.StructType([T.StructField("value", T.ArrayType(schema)), T.StructField("whole", T.BooleanType())])
+    read = F.from_json(wrapped, form, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.transform(F.array(read), lambda r: F.when(
+        r["whole"] & (F.size(r["value"]) == 1), r["value"][0]))[0]
 
 
 def evaluate_once(expr: Column) -> Column:

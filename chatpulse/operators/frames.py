@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse import schemas
-from chatpulse.functions import evaluate_once, iso_timestamp
+from chatpulse.functions import evaluate_once, iso_timestamp, json_object
 
 CHAT_NOTIFICATION = ("notification", "channel.chat.message")
 
@@ -37,14 +37,10 @@ _FRAME_PATHS = {
 def _with_frame_fields(frames: DataFrame) -> DataFrame:
     parsed = frames.select(
         *frames.columns,
-        evaluate_once(F.from_json("frame", schemas.FRAME,
-                                  {"mode": "PERMISSIVE",
-                                   "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}))
-        .alias("_f"))
-    is_object = F.col("_f").isNotNull() & F.col(f"_f.{schemas.CORRUPT_FIELD}").isNull()
+        evaluate_once(json_object(F.col("frame"), schemas.FRAME)).alias("_f"))
     return parsed.select(
         *frames.columns,
-        *[F.when(is_object, F.col(f"_f.{p}")).alias(n) for n, p in _FRAME_PATHS.items()])
+        *[F.col(f"_f.{p}").alias(n) for n, p in _FRAME_PATHS.items()])
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse import schemas
-from chatpulse.functions import evaluate_once, iso_timestamp, utf8_decode, utf8_encode
+from chatpulse.functions import evaluate_once, iso_timestamp, json_object, utf8_decode, utf8_encode
 
 EVENT_FIELDS = schemas.CHAT_EVENT_FIELDS
 
@@ -27,12 +27,6 @@ def decode_chat_log(chat_log: DataFrame) -> DataFrame:
                            utf8_decode("value").alias("json"))
 
 
-def _parsed_struct(text: Column) -> Column:
-    return F.from_json(text, schemas.CHAT_EVENT_WITH_CORRUPT,
-                       {"mode": "PERMISSIVE",
-                        "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-
-
 def parse_records(chat_log: DataFrame) -> DataFrame:
     """Parse every record with the eight-string chat event schema.
 
@@ -43,9 +37,9 @@ def parse_records(chat_log: DataFrame) -> DataFrame:
     """
     parsed = chat_log.select(
         "record_offset", "topic_partition", "published_at", "value",
-        evaluate_once(_parsed_struct(utf8_decode("value"))).alias("_e"))
-    is_object = F.col("_e").isNotNull() & F.col(f"_e.{schemas.CORRUPT_FIELD}").isNull()
-    fields = [F.when(is_object, F.col(f"_e.{n}")).alias(n) for n in EVENT_FIELDS]
+        evaluate_once(json_object(utf8_decode("value"), schemas.CHAT_EVENT)).alias("_e"))
+    is_object = F.col("_e").isNotNull()
+    fields = [F.col(f"_e.{n}").alias(n) for n in EVENT_FIELDS]
     return (parsed
             .select("record_offset", "topic_partition", "published_at", "value",
                     is_object.alias("is_object"), *fields)

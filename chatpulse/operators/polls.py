@@ -58,8 +58,8 @@ def live_snapshots(polls: DataFrame) -> DataFrame:
 def snapshot_rows(polls: DataFrame) -> DataFrame:
     """``live_snapshots`` without dropping copies, for streams.
 
-    A stream cannot drop copies without unbounded state; the session tracker
-    ignores polls it has already applied instead.
+    A stream cannot drop copies without unbounded state; readers of the
+    session tracker's log drop them instead.
     """
     expanded = (polls
                 .select("poll_id", "polled_at", "ok", "data", "requested",

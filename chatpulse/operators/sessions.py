@@ -47,7 +47,16 @@ def session_transitions(polls: DataFrame, session_store: DataFrame | None = None
     Columns: channel_id, polled_at, poll_id, previous_stream_id, stream_id,
     channel_name, started_at (the last two from the poll's entry).
     """
-    states = P.live_states(polls).withColumn("_seq", F.lit(1))
+    return transitions_of_states(P.live_states(polls), session_store)
+
+
+def transitions_of_states(states: DataFrame, session_store: DataFrame | None = None) -> DataFrame:
+    """``session_transitions`` from the channel states that polls showed.
+
+    ``states`` has the columns of ``polls.live_states``, one row per poll and
+    channel, in any order.
+    """
+    states = states.withColumn("_seq", F.lit(1))
     if session_store is not None:
         init = stored_state(session_store).select(
             "channel_id", F.lit(None).cast("bigint").alias("poll_id"),

@@ -74,7 +74,7 @@ def session_tracking_job(spark: SparkSession, folder: str) -> DataFrame:
     t = ChatInputs(spark, folder)
     run_dir = config.new_run_dir(spark, "sessions")
     polls = stream_table(spark, layout.table_glob(folder, "status_polls"), "status_polls")
-    _await(jobs.start_session_tracker(polls, t.session_store, f"{run_dir}/tables",
+    _await(jobs.start_session_tracker(polls, f"{run_dir}/tables",
                                       f"{run_dir}/checkpoint"))
     return jobs.read_session_table(spark, f"{run_dir}/tables", t.session_store)
 

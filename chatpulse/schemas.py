@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # The eight fields of a chat event, in the order they are published.
 CHAT_EVENT_FIELDS = ["event_id", "channel_id", "channel_name", "stream_id",
                      "user_id", "username", "text", "timestamp"]
@@ -18,9 +16,6 @@ CHAT_EVENT = T.StructType([T.StructField(n, T.StringType()) for n in CHAT_EVENT_
 
 # The chat event plus a field that receives the raw text of any record that
 # is not a JSON object, so one parse tells objects from broken records.
-CHAT_EVENT_WITH_CORRUPT = T.StructType(
-    CHAT_EVENT.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
 CHAT_LOG = T.StructType([
     T.StructField("record_offset", T.LongType()),
     T.StructField("topic_partition", T.IntegerType()),
@@ -53,7 +48,6 @@ FRAME = T.StructType([
             T.StructField("message", T.StructType([T.StructField("text", _S)])),
         ])),
     ])),
-    T.StructField(CORRUPT_FIELD, _S),
 ])
 
 LIVE_ENTRY = T.StructType([
@@ -117,3 +111,13 @@ REJECTS = T.StructType([
 ])
 
 KNOWN_IDS = T.StructType([T.StructField("known_id", _S)])
+
+# What a successful poll showed for one channel; no session id means offline.
+SESSION_STATES = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("polled_at", T.TimestampType()),
+    T.StructField("channel_id", _S),
+    T.StructField("stream_id", _S),
+    T.StructField("channel_name", _S),
+    T.StructField("started_at", T.TimestampType()),
+])

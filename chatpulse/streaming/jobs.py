@@ -33,12 +33,6 @@ from chatpulse import schemas
 from chatpulse.functions import utf8_encode
 from chatpulse.operators import frames, ingest, polls, rollups, sessions, store
 from chatpulse.streaming import layout
-from chatpulse.streaming.tracker import (
-    DEFAULT_LATENESS_NS,
-    TRANSITION_SCHEMA,
-    resolve_transition_log,
-    track_sessions,
-)
 
 Trigger = dict
 AVAILABLE_NOW: Trigger = {"availableNow": True}
@@ -48,7 +42,7 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 MESSAGES = "chat_messages"
 REJECTS = "rejected_chat_events"
-TRANSITIONS = "session_transitions"
+SESSION_STATES = "session_states"
 TAGGED_EVENTS = "chat_events"
 PUBLISHED = "chat_log"
 
@@ -99,8 +93,7 @@ class MessageSink:
         try:
             layout.write_batch(ingest.rejected_events(parsed), self.rejects_path, batch_id)
             firsts = store.first_write_per_event(parsed.where(ingest.is_valid()))
-            stored = layout.earlier_batches(
-                layout.read_batches(spark, self.messages_path, schemas.MESSAGE_STORE), batch_id)
+            stored = layout.read_batches(spark, self.messages_path, schemas.MESSAGE_STORE)
             fresh = store.new_keys_against_store(firsts, stored, "event_id")
             rows = store.stored_message_rows(
                 store.guard_session_ids(fresh, self.known_sessions()))
@@ -169,29 +162,21 @@ def start_console_counts(log_stream: DataFrame, size: str = rollups.MINUTE,
 
 # --- sessions -------------------------------------------------------------------
 
-def start_session_tracker(poll_stream: DataFrame, session_store: DataFrame, root: str,
-                          checkpoint: str, trigger: Trigger | None = None,
-                          lateness_ns: int = DEFAULT_LATENESS_NS) -> StreamingQuery:
-    """Stream live-status polls into the log of session opens and closes.
+def start_session_tracker(poll_stream: DataFrame, root: str, checkpoint: str,
+                          trigger: Trigger | None = None) -> StreamingQuery:
+    """Stream live-status polls into a log of what each channel showed.
 
-    Failed polls are dropped before the state; each channel's stored open
-    session seeds its state.  The session table is the stored table with
-    the logged opens inserted once and closes set once
-    (``read_session_table``).  ``lateness_ns`` is how far behind the newest
-    poll of a channel a late poll may land and still be applied.
+    Failed polls say nothing and are dropped.  Opens and closes are derived from
+    the log in ``polled_at`` order when it is read (``read_transitions``), so a
+    poll counts however late it lands.  The log has a row per poll and channel;
+    its size follows the polling rate, not the chat.
     """
-    initial = sessions.stored_state(session_store).withColumnRenamed(
-        "stream_id", "initial_stream_id")
-    snapshots = (polls.snapshot_rows(poll_stream.where(F.col("ok")))
-                 .join(initial, "channel_id", "left"))
-    path = f"{root.rstrip('/')}/{TRANSITIONS}"
+    path = f"{root.rstrip('/')}/{SESSION_STATES}"
 
-    def sink(transitions: DataFrame, batch_id: int) -> None:
-        layout.write_batch(transitions, path, batch_id)
+    def sink(polls_batch: DataFrame, batch_id: int) -> None:
+        layout.write_batch(polls.live_states(polls_batch), path, batch_id)
 
-    tracked = (track_sessions(snapshots, lateness_ns).writeStream
-               .outputMode("append").foreachBatch(sink))
-    return _start(tracked, checkpoint, trigger)
+    return _start(poll_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 KNOWN_IDS = "known_session_ids"
@@ -224,15 +209,19 @@ def read_known_sessions(spark: SparkSession, root: str, session_store: DataFrame
             .unionByName(indexed).where(F.col("known_id").isNotNull()).distinct())
 
 
-def read_transitions(spark: SparkSession, root: str) -> DataFrame:
-    """The tracker's transitions, with late-poll corrections applied."""
-    log = layout.read_batches(spark, f"{root.rstrip('/')}/{TRANSITIONS}", TRANSITION_SCHEMA)
-    return resolve_transition_log(log, layout.BATCH_COLUMN)
+def read_transitions(spark: SparkSession, root: str,
+                     session_store: DataFrame | None = None) -> DataFrame:
+    """Session changes between consecutive logged polls, from the stored open sessions on."""
+    log = layout.read_batches(spark, f"{root.rstrip('/')}/{SESSION_STATES}", schemas.SESSION_STATES)
+    # A poll may have been delivered again in another batch.
+    states = log.drop(layout.BATCH_COLUMN).distinct()
+    return sessions.transitions_of_states(states, session_store)
 
 
 def read_session_table(spark: SparkSession, root: str, session_store: DataFrame) -> DataFrame:
     """The session table: the stored one with the tracker's log applied."""
-    return sessions.table_from_transitions(session_store, read_transitions(spark, root))
+    return sessions.table_from_transitions(
+        session_store, read_transitions(spark, root, session_store))
 
 
 # --- frames to chat-log records -----------------------------------------------
@@ -276,11 +265,7 @@ def start_frame_collector(frame_stream: DataFrame, root: str, checkpoint: str,
 
 
 def read_logged_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals from a tracker's transition log under ``root``.
-
-    The tracker must have started with no stored sessions, as tagging
-    uses polls alone.
-    """
+    """Validity intervals from a tracker's log under ``root``; tagging uses polls alone."""
     return sessions.intervals_from_transitions(read_transitions(spark, root))
 
 
@@ -290,16 +275,13 @@ def start_collector_service(frame_stream: DataFrame, poll_stream: DataFrame, roo
                             ) -> list[StreamingQuery]:
     """Start the frame collector with an interval log of its own.
 
-    A session tracker with no stored state logs the poll transitions under
-    ``<root>/intervals``; each collector batch tags frames with intervals
-    derived from that log, whose size follows the number of session
-    changes, instead of re-deriving them from the whole poll history.
-    Frames are tagged with the polls logged when their batch runs.
+    A session tracker logs what channels showed under ``<root>/intervals``; each
+    collector batch tags frames with intervals derived from that log.  Frames
+    are tagged with the polls logged when their batch runs.
     """
     root = root.rstrip("/")
     spark = frame_stream.sparkSession
-    no_sessions = spark.createDataFrame([], schemas.SESSION_STORE)
-    tracker = start_session_tracker(poll_stream, no_sessions, f"{root}/intervals",
+    tracker = start_session_tracker(poll_stream, f"{root}/intervals",
                                     f"{root}/_checkpoints/intervals", trigger)
     collector = start_frame_collector(
         frame_stream, f"{root}/collector", f"{root}/_checkpoints/collector",
@@ -401,7 +383,7 @@ def start_chat_service(log_stream: DataFrame, poll_stream: DataFrame,
     cp = f"{root}/_checkpoints"
     spark = log_stream.sparkSession
     queries = [
-        start_session_tracker(poll_stream, session_store, f"{root}/sessions",
+        start_session_tracker(poll_stream, f"{root}/sessions",
                               f"{cp}/sessions", trigger),
         start_known_sessions(poll_stream, f"{root}/sessions", f"{cp}/known_sessions", trigger),
     ]

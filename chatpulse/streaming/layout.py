@@ -2,11 +2,16 @@
 
 Plain Parquet has no ``MERGE``, and a job must not rewrite files it is
 reading.  Each sink therefore writes every micro-batch attempt to a new
-folder, ``<table>/batch_id=<n>/attempt=<id>``, and then appends one row
-``(batch_id, attempt)`` to the table's commit log, ``<table>.commits``.
-Readers keep one committed attempt per batch, so an attempt cut short by a
-failure is never read, and a batch replayed after a restart finds its
-commit and writes nothing.  Nothing is ever deleted.
+folder, ``<table>/batch_id=<n>/attempt=<id>``, and then appends one row to the
+table's commit log, ``<table>.commits``.  Readers keep one committed attempt
+per batch, so an attempt cut short by a failure is never read, and a batch
+replayed after a restart finds its commit and writes nothing.  Nothing is ever
+deleted.
+
+``batch_id`` numbers a table's commits in order.  A commit also names the
+streaming query and that query's own batch number.  A query started with a new
+checkpoint is another query, so its batches are written though they count from
+0 again, and the table's key rule settles what they repeat.
 
 The table is the union of its committed batches, resolved on read by its
 key rule (first write, last total, session log).  Compaction folds the
@@ -29,8 +34,13 @@ ATTEMPT_COLUMN = "attempt"
 COMMITS = T.StructType([
     T.StructField(BATCH_COLUMN, T.LongType()),
     T.StructField(ATTEMPT_COLUMN, T.StringType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("query_batch", T.LongType()),
 ])
 
+# Spark names the running query here while it calls a foreachBatch function.
+QUERY_PROPERTY = "sql.streaming.queryId"
+
 
 def commit_log_path(table_path: str) -> str:
     """Where a table's commit log lives, beside the table folder."""
@@ -59,26 +69,28 @@ def committed_attempts(spark: SparkSession, table_path: str) -> DataFrame | None
     return log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
 
 
-def is_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
-    """Whether a batch of the table has a commit (a replay then writes nothing)."""
-    log = _read_or_none(spark, commit_log_path(table_path), COMMITS)
-    return log is not None and not log.where(F.col(BATCH_COLUMN) == int(batch_id)).isEmpty()
-
-
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one micro-batch once: a new attempt folder, then its commit.
 
-    A batch that is already committed (a replay after a restart) writes
-    nothing.  Spark's commit protocol makes the attempt folder complete
-    before the commit row is appended.
+    ``batch_id`` is the running query's own number.  A batch that this query has
+    committed (a replay after a restart) writes nothing.  Spark's commit
+    protocol makes the attempt folder complete before the commit row is
+    appended.
     """
     spark = df.sparkSession
-    if is_committed(spark, table_path, batch_id):
-        return
+    query = spark.sparkContext.getLocalProperty(QUERY_PROPERTY) or ""
+    number = 0
+    log = _read_or_none(spark, commit_log_path(table_path), COMMITS)
+    if log is not None:
+        mine = (F.col("query") == query) & (F.col("query_batch") == int(batch_id))
+        last, done = log.agg(F.max(BATCH_COLUMN), F.coalesce(F.bool_or(mine), F.lit(False))).first()
+        if done:
+            return
+        number = 0 if last is None else last + 1
     attempt = uuid.uuid4().hex
     table_path = table_path.rstrip("/")
-    df.write.parquet(f"{table_path}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}")
-    (spark.createDataFrame([(int(batch_id), attempt)], COMMITS)
+    df.write.parquet(f"{table_path}/{BATCH_COLUMN}={number}/{ATTEMPT_COLUMN}={attempt}")
+    (spark.createDataFrame([(number, attempt, query, int(batch_id))], COMMITS)
      .write.mode("append").parquet(commit_log_path(table_path)))
 
 
@@ -102,11 +114,6 @@ def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) ->
         *[f.name for f in full.fields])
 
 
-def earlier_batches(batches: DataFrame, batch_id: int) -> DataFrame:
-    """Batches written before ``batch_id``; pruned by partition."""
-    return batches.where(F.col(BATCH_COLUMN) < F.lit(int(batch_id)))
-
-
 def table_glob(folder: str, name: str) -> str:
     """A path pattern that matches a table stored as one file or a folder.
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatpulse import schemas
+from chatpulse.functions import iso_timestamp, json_object
 from chatpulse.operators import dashboard, frames, ingest, replay, rollups
 from chatpulse.operators import sessions as S
 from chatpulse.operators import store
@@ -72,16 +73,6 @@ def test_history_tags(spark, history):
                    "m5": None, "m6": "101", "m7": None, "m8": "102"}
 
 
-def test_replaced_session_closes_the_old_one(spark):
-    polls = spark.createDataFrame(
-        [(1, at(1), True, ["42"], [{"id": "100", "user_id": "42", "user_name": "Chan",
-                                    "started_at": "2026-09-06T00:00:00Z"}])],
-        schemas.STATUS_POLLS)
-    stored = spark.createDataFrame([("99", "42", "Chan", at(-60), None)], schemas.SESSION_STORE)
-    got = {r["stream_id"]: r["ended_at"] for r in S.session_table(polls, stored).collect()}
-    assert got == {"99": at(1), "100": None}
-
-
 # --- parsing --------------------------------------------------------------------
 
 def test_parse_edge_cases(spark):
@@ -115,6 +106,22 @@ def test_parse_edge_cases(spark):
     assert sum(r["message_count"] for r in counts) == 2
 
 
+@pytest.mark.parametrize("value", ["{} xyz", "{}{}", "{}}", "{'event_id': 'a'}", '{"event_id": NaN}', "[{}]", "1", '"a"',
+                                   "{},{}", "{"])
+def test_malformed_json_is_no_event(spark, value):
+    rows = spark.createDataFrame([(value,)], "json string")
+    assert rows.select(json_object(F.col("json"), schemas.CHAT_EVENT).isNull()).first()[0]
+
+
+@pytest.mark.parametrize("text,want", [
+    ("2026-09-05T00:00Z", "2026-09-05 00:00:00"), ("2026-09-05T08:00+08:00", "2026-09-05 00:00:00"),
+    ("2026-09-05T01:02:03.1234567Z", "2026-09-05 01:02:03.123456"), ("12:30:00", None), ("T12:30", None), ("2026", None),
+    ("2026-09", None), (" 2026-09-05T00:00:00Z", None), ("2026-09-05T00:00:00 Europe/Paris", None), ("2026-13-05T00:00:00Z", None)])
+def test_only_iso_times_are_read(spark, text, want):
+    row = spark.createDataFrame([(text,)], "t string").select(iso_timestamp("t").cast("string")).first()
+    assert row[0] == want
+
+
 def test_window_edge(spark):
     log = chat_log(spark, [event("a", 0, 59.999999), event("b", 1, 0)])
     got = sorted(r["start_window"] for r in

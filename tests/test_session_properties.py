@@ -1,18 +1,14 @@
-"""Random poll histories: the batch transitions, the streaming state function
-over random micro-batch splits, and the plain model must agree."""
+"""Random poll histories: the transitions and the plain model must agree."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from chatpulse import schemas
 from chatpulse.operators import sessions as S
-from chatpulse.streaming.tracker import apply_polls
 from tests import model
 
 T0 = dt.datetime(2026, 9, 4, 12, 0)
@@ -45,26 +41,7 @@ def histories(draw):
         stored.append({"stream_id": sid, "channel_id": draw(st.sampled_from(CHANNELS)),
                        "channel_name": "N", "started_at": T0 - dt.timedelta(hours=2),
                        "ended_at": T0 - dt.timedelta(hours=1) if closed else None})
-    cuts = draw(st.lists(st.integers(1, max(1, len(polls))), max_size=3))
-    return polls, stored, sorted(set(cuts))
-
-
-class _State:
-    """Stands in for Spark's group state between calls."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
+    return polls, stored
 
 
 def _model_transitions(polls, stored):
@@ -72,112 +49,12 @@ def _model_transitions(polls, stored):
     return sorted((c, t, p, s) for c, t, p, s in transitions)
 
 
-def _stored_state(stored):
-    best = {}
-    for r in stored:
-        c = r["channel_id"]
-        if c not in best or (r["started_at"], -ord(r["stream_id"][-1])) > \
-                (best[c]["started_at"], -ord(best[c]["stream_id"][-1])):
-            best[c] = r
-    return {c: (r["stream_id"] if r["ended_at"] is None else None) for c, r in best.items()}
-
-
-def _snapshot_rows(polls, initial):
-    out = []
-    for p in polls:
-        if not p["ok"]:
-            continue
-        data = p["data"] or []
-        covered = set(p["requested"]) | {e["user_id"] for e in data}
-        for c in covered:
-            last = [e for e in data if e["user_id"] == c]
-            e = last[-1] if last else None
-            out.append({"poll_id": p["poll_id"], "polled_at": pd.Timestamp(p["polled_at"]),
-                        "channel_id": c, "stream_id": e["id"] if e else None,
-                        "channel_name": e["user_name"] if e else None,
-                        "started_at": pd.Timestamp("2026-09-04 11:00:00") if e else None,
-                        "initial_stream_id": initial.get(c)})
-    return out
-
-
-@settings(max_examples=200, deadline=None)
-@given(histories())
-def test_state_function_over_micro_batches_matches_model(history):
-    polls, stored, cuts = history
-    initial = _stored_state(stored)
-    states = defaultdict(_State)
-    got = []
-    bounds = [0, *cuts, len(polls)]
-    for lo, hi in zip(bounds, bounds[1:]):
-        by_channel = defaultdict(list)
-        for row in _snapshot_rows(polls[lo:hi], initial):
-            by_channel[row["channel_id"]].append(row)
-        for c, rows in by_channel.items():
-            for out in apply_polls((c,), iter([pd.DataFrame(rows)]), states[c]):
-                for r in out.itertuples():
-                    got.append((r.channel_id, r.polled_at.to_pydatetime(),
-                                r.previous_stream_id, r.stream_id))
-    assert sorted(got) == _model_transitions(polls, stored)
-
-
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(histories())
 def test_batch_transitions_match_model(spark, history):
-    polls, stored, _cuts = history
+    polls, stored = history
     poll_df = spark.createDataFrame(polls, schemas.STATUS_POLLS)
     store_df = spark.createDataFrame(stored, schemas.SESSION_STORE)
     got = sorted(tuple(r) for r in S.session_transitions(poll_df, store_df)
                  .select("channel_id", "polled_at", "previous_stream_id", "stream_id").collect())
     assert got == _model_transitions(polls, stored)
-
-
-@settings(max_examples=300, deadline=None)
-@given(histories(), st.randoms(use_true_random=False))
-def test_state_function_with_polls_out_of_order_matches_model(history, rnd):
-    """Polls land in random order and batches; the resolved log is exact."""
-    polls, stored, _cuts = history
-    initial = _stored_state(stored)
-    order = list(polls)
-    rnd.shuffle(order)
-    n_batches = rnd.randint(1, max(1, len(order)))
-    batches = [order[i::n_batches] for i in range(n_batches)]
-    states = defaultdict(_State)
-    latest = {}
-    for b, chunk in enumerate(batches):
-        by_channel = defaultdict(list)
-        for row in _snapshot_rows(chunk, initial):
-            by_channel[row["channel_id"]].append(row)
-        for c, rows in by_channel.items():
-            for out in apply_polls((c,), iter([pd.DataFrame(rows)]), states[c]):
-                for r in out.itertuples():
-                    latest[(r.channel_id, r.poll_id)] = (
-                        r.channel_id, r.polled_at.to_pydatetime(),
-                        _none(r.previous_stream_id), _none(r.stream_id))
-    got = sorted(t for t in latest.values() if t[2] != t[3])
-    assert got == _model_transitions(polls, stored)
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-@settings(max_examples=200, deadline=None)
-@given(histories())
-def test_pruned_history_in_order_matches_model(history):
-    """A one-minute lateness prunes the history often; in-order polls stay exact."""
-    polls, stored, cuts = history
-    initial = _stored_state(stored)
-    states = defaultdict(_State)
-    got = []
-    bounds = [0, *cuts, len(polls)]
-    for lo, hi in zip(bounds, bounds[1:]):
-        by_channel = defaultdict(list)
-        for row in _snapshot_rows(polls[lo:hi], initial):
-            by_channel[row["channel_id"]].append(row)
-        for c, rows in by_channel.items():
-            for out in apply_polls((c,), iter([pd.DataFrame(rows)]), states[c],
-                                   lateness_ns=60 * 10**9):
-                got += [(r.channel_id, r.polled_at.to_pydatetime(),
-                         _none(r.previous_stream_id), _none(r.stream_id))
-                        for r in out.itertuples()]
-    assert sorted(got) == _model_transitions(polls, stored)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chatpulse import config, schemas
+from chatpulse.operators import ingest
 from chatpulse.operators import sessions as S
 from chatpulse.operators import store
 from chatpulse.plans import batch, streams
@@ -106,7 +107,7 @@ def test_tracker_over_several_triggers_equals_batch(spark):
     stored = spark.createDataFrame(STORED, schemas.SESSION_STORE)
     polls = stream_table(spark, f"{scratch}/polls/part-*/*.parquet", "status_polls",
                          max_files_per_trigger=1)
-    q = jobs.start_session_tracker(polls, stored, f"{scratch}/out", f"{scratch}/cp")
+    q = jobs.start_session_tracker(polls, f"{scratch}/out", f"{scratch}/cp")
     q.awaitTermination()
     got = jobs.read_session_table(spark, f"{scratch}/out", stored)
     all_polls = spark.read.schema(schemas.STATUS_POLLS).parquet(f"{scratch}/polls/part-*")
@@ -119,8 +120,45 @@ def test_tracker_over_several_triggers_equals_batch(spark):
     assert by_id["s4"]["ended_at"] == _t(6)
     assert by_id["s0"]["ended_at"] == _t(6)
     assert by_id["s9"]["ended_at"] == _t(-100)
-    assert layout.read_batches(spark, f"{scratch}/out/{jobs.TRANSITIONS}",
-                               jobs.TRANSITION_SCHEMA).select("batch_id").distinct().count() > 1
+    assert layout.read_batches(spark, f"{scratch}/out/{jobs.SESSION_STATES}",
+                               schemas.SESSION_STATES).select("batch_id").distinct().count() > 1
+
+
+def test_polls_that_land_days_late_count(spark):
+    """Made-up polls a day apart, landing newest first, one per trigger."""
+    scratch = config.new_run_dir(spark, "late-polls-test")
+    showed = [("s1", 0), (None, 1), ("s2", 2), ("s2", 3), (None, 4)]
+    for k, (session, day) in enumerate(reversed(showed)):
+        row = (day, _t(day * 1440), True, ["a"], [_entry(session, "a", "A")] if session else [])
+        spark.createDataFrame([row], schemas.STATUS_POLLS).coalesce(1).write.parquet(f"{scratch}/polls/part-{k}")
+    polls = stream_table(spark, f"{scratch}/polls/part-*/*.parquet", "status_polls", max_files_per_trigger=1)
+    jobs.start_session_tracker(polls, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    got = jobs.read_session_table(spark, f"{scratch}/out", spark.createDataFrame([], schemas.SESSION_STORE))
+    assert {r["stream_id"]: r["ended_at"] for r in got.collect()} == {"s1": _t(1440), "s2": _t(4 * 1440)}
+
+
+def test_new_checkpoint_on_existing_tables_loses_nothing(spark, tiny_dir):
+    scratch = config.new_run_dir(spark, "new-checkpoint-test")
+    log = read_table(spark, tiny_dir, "chat_log").orderBy("record_offset")
+    known = read_table(spark, tiny_dir, "session_store").select(F.col("stream_id").alias("known_id"))
+    middle = log.approxQuantile("record_offset", [0.5], 0.01)[0]
+    log.where(F.col("record_offset") <= middle).coalesce(1).write.parquet(f"{scratch}/log/part-0")
+
+    def run(checkpoint):
+        stream = stream_table(spark, f"{scratch}/log/part-*/*.parquet", "chat_log", max_files_per_trigger=1)
+        jobs.start_chat_messages(stream, f"{scratch}/out", f"{scratch}/{checkpoint}/a", lambda: known).awaitTermination()
+        jobs.start_window_counts(stream, f"{scratch}/counts", f"{scratch}/{checkpoint}/b",
+                                 "1 minute", "7 days").awaitTermination()
+
+    run("first")
+    log.where(F.col("record_offset") > middle).coalesce(1).write.parquet(f"{scratch}/log/part-1")
+    run("second")
+    valid = ingest.valid_events(log)
+    stored = jobs.read_chat_messages(spark, f"{scratch}/out")
+    assert stored.count() == valid.select("event_id").distinct().count()
+    assert stored.count() == stored.select("event_id").distinct().count()
+    counted = jobs.read_window_counts(spark, f"{scratch}/counts").agg(F.sum("message_count")).first()[0]
+    assert counted == valid.count()
 
 
 class _Crash(RuntimeError):
@@ -205,8 +243,7 @@ def test_intervals_from_a_stateless_transition_log(spark, folder):
 def test_collector_tags_from_its_interval_log(spark, odd_dir):
     root = config.new_run_dir(spark, "collector-test")
     polls = stream_table(spark, layout.table_glob(odd_dir, "status_polls"), "status_polls")
-    no_sessions = spark.createDataFrame([], schemas.SESSION_STORE)
-    jobs.start_session_tracker(polls, no_sessions, f"{root}/intervals",
+    jobs.start_session_tracker(polls, f"{root}/intervals",
                                f"{root}/cp/intervals").awaitTermination()
     frames_stream = stream_table(spark, layout.table_glob(odd_dir, "chat_frames"), "chat_frames")
     jobs.start_frame_collector(
@@ -238,7 +275,7 @@ def test_batches_are_written_once_and_orphans_ignored(spark):
     from pyspark.sql import types as T
     data = T.StructType([T.StructField("v", T.LongType())])
     got = sorted(tuple(r) for r in layout.read_batches(spark, f"{root}/t", data).collect())
-    assert got == [(1, 0), (2, 0), (3, 2)]
+    assert got == [(1, 0), (2, 0), (3, 1)]
     plain = f"{root}/plain"
     spark.createDataFrame([(5, 4)], "v long, batch_id long").write.partitionBy("batch_id") \
         .parquet(plain)
