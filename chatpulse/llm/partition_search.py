@@ -104,7 +104,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column
     vectors = vectors.where("exists(vector, x -> x <> 0)")
     query_ids = queries_too.where("_query").select(F.col(id_column).cast("long").alias("id")).distinct()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()
-    known = _unit(np.array([x.vector for x in sample], dtype=np.float64).reshape(len(sample), -1))
+    known = _unit(np.array([x.vector for x in sample], dtype=np.float64).reshape(len(sample), length))
     while parts > 1 and len(known) < parts * 4 * NEIGHBOURS:
         parts //= 2
     if parts > 1:
