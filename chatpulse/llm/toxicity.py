@@ -23,6 +23,7 @@ from chatpulse.llm.words import Words, mix, split_words
 
 TERM_LETTERS = (5, 16)  # a word's stem, and the word itself up to a length that tells words apart
 TABLE_BITS = 20
+LEAST_GAIN = 1.5  # how far, in standard deviations, a term's toxic texts must be from their expected number
 _LETTER_VALUES = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LETTER_VALUES[65:91] = _LETTER_VALUES[97:123]
 _LETTERS = np.zeros(256, dtype=bool)
@@ -112,7 +113,7 @@ def train_toxicity_model(labelled: DataFrame, text_column: str = "text", label_c
         F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).where("all >= 3 AND term <> 0")
     expected = F.col("all") * toxic / max(total, 1)
     gain = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)
-    best = counts.withColumn("gain", gain).orderBy(F.desc("gain"), "term").limit(most_terms).collect()
+    best = counts.withColumn("gain", gain).where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), "term").limit(most_terms).collect()
     terms = np.sort(np.array([x.term for x in best], dtype=np.int64).view(np.uint64))
     none = ToxicityModel(terms, bias, np.zeros(len(terms)), np.zeros((len(terms), factors)))
     if not len(terms) or not 0 < toxic < total:
