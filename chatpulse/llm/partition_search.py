@@ -19,13 +19,15 @@ from chatpulse.config import materialize
 from chatpulse.llm.vectors import blocks, top_ranks, unblock, usable, without_spare_copies
 
 NEIGHBOURS = 10
+MOST_HELD = 500_000  # rows that a task keeps before it hands results on
+_FOUND = np.dtype([("query_id", np.int64), ("vec_id", np.int64), ("score", np.float64)])
 
 
 def neighbour_graph(vectors: np.ndarray, k: int = NEIGHBOURS) -> np.ndarray:
     """Row numbers of the ``k`` nearest other rows by cosine; rows have length 1."""
     near = []
-    for first in range(0, len(vectors), 512):
-        cosine = vectors[first:first + 512] @ vectors.T
+    for first in range(0, len(vectors), 128):
+        cosine = vectors[first:first + 128] @ vectors.T
         cosine[np.arange(len(cosine)), first + np.arange(len(cosine))] = -2
         near.append(np.argpartition(-cosine, k, axis=1)[:, :k])
     return np.concatenate(near)
@@ -86,7 +88,7 @@ def train_router(vectors: np.ndarray, targets: np.ndarray, epochs: int = 40) ->
 
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
                        vector_column: str = "embedding", parts: int = 32, target_recall: float = 0.97,
-                       sample_rows: int = 8192) -> DataFrame:
+                       sample_rows: int = 4096) -> DataFrame:
     """For the rows where ``is_query`` holds, the ``k`` nearest other rows found.
 
     Returns ``(query_id, rank, vec_id, score)``, nearest first and ties to the
@@ -132,12 +134,19 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column
     asked = materialize(spark, blocks(vectors.join(query_ids, "id", "left_semi"), length, route(probes)), "queries")
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.zeros(0, dtype=_FOUND)
         for batch in batches:
             for i in range(batch.num_rows):
                 query, q = unblock(batch.column(0)[i], batch.column(1)[i])
                 ids, v = unblock(batch.column(2)[i], batch.column(3)[i])
                 keep = without_spare_copies(ids, v, k)
-                yield _nearest(query, q, ids[keep], v[keep], k)
+                best = np.concatenate([best, _nearest(query, q, ids[keep], v[keep], k)])
+                if len(best) > MOST_HELD:
+                    best = _best(best, k)
+                    if len(best) > MOST_HELD // 2:  # that many different queries
+                        yield _batch(best)
+                        best = best[:0]
+        yield _batch(_best(best, k))
 
     pairs = asked.select("part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")).join(stored, "part")
     found = pairs.select("query_ids", "queries", "ids", "vectors").mapInArrow(
@@ -150,7 +159,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / largest / np.linalg.norm(vectors / largest, axis=1, keepdims=True)
 
 
-def _nearest(query: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int) -> pa.RecordBatch:
+def _best(found: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best rows, ties to smaller ids."""
+    found = found[np.lexsort((found["vec_id"], -found["score"], found["query_id"]))]
+    place = np.arange(len(found)) - np.searchsorted(found["query_id"], found["query_id"])
+    return found[place < k]
+
+
+def _batch(found: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found[n])) for n in found.dtype.names],
+                                      names=list(found.dtype.names))
+
+
+def _nearest(query: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int) -> np.ndarray:
     """Each query's ``k`` best rows of a block, with one sum per pair so that equal vectors score equal."""
     q, v, out = _unit(q), _unit(v), []
     for first in range(0, len(query), 256):
@@ -161,6 +182,8 @@ def _nearest(query: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, k
         exact = (q[first:first + 256, None, :] * v[order]).sum(axis=2)
         real = np.take_along_axis(cosine, order, 1) > -2
         owner = np.broadcast_to(query[first:first + 256, None], order.shape)
-        out.append((owner[real], ids[order][real], np.clip(exact, -1, 1)[real]))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
-                                      names=["query_id", "vec_id", "score"])
+        found = np.zeros(int(real.sum()), dtype=_FOUND)
+        found["query_id"], found["vec_id"] = owner[real], ids[order][real]
+        found["score"] = np.clip(exact, -1, 1)[real]
+        out.append(_best(found, k))
+    return np.concatenate(out)
