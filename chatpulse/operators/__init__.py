@@ -9,5 +9,6 @@
 * ``sessions``  - transitions, intervals, session table, as-of tagging.
 * ``replay``    - watermark behaviour over hourly micro-batches.
 * ``dashboard`` - the dashboard's read queries.
+* ``audience``  - chatters, spikes and top words.
 * ``analysis``  - data-quality and session reports.
 """

@@ -70,6 +70,15 @@ def sessions_named(sessions: DataFrame, channel_name: str) -> DataFrame:
     return sessions.where(F.col("channel_name") == F.lit(channel_name))
 
 
+def sessions_started(sessions: DataFrame, started_from=None, started_to=None) -> DataFrame:
+    """Sessions with ``started_from <= started_at <= started_to``; an absent bound does not filter."""
+    if started_from is not None:
+        sessions = sessions.where(F.col("started_at") >= F.lit(started_from).cast("timestamp"))
+    if started_to is not None:
+        sessions = sessions.where(F.col("started_at") <= F.lit(started_to).cast("timestamp"))
+    return sessions
+
+
 def session_activity_curve(messages: DataFrame, sessions: DataFrame,
                            channel_name: str) -> DataFrame:
     """Per session of one channel, messages per minute since it began."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chatpulse import config
 from chatpulse.operators import (
     analysis,
+    audience,
     dashboard,
     directory,
     frames,
@@ -30,6 +31,8 @@ from chatpulse.plans.inputs import ChatInputs
 
 DEFAULT_CHANNEL = "MegaCastCentral"
 DEFAULT_CUTOFF = "2026-09-05T00:00:00Z"
+DEFAULT_CHANNEL_ID = "7000007"
+DEFAULT_STARTS = ("2026-09-04T00:00:00Z", "2026-09-05T00:00:00Z")
 
 
 def _cutoff(value: str):
@@ -371,6 +374,15 @@ def session_activity_curve(spark: SparkSession, folder: str,
                                             channel_name)
 
 
+def session_activity_in_range(spark: SparkSession, folder: str, channel_name: str = DEFAULT_CHANNEL,
+                              started_from: str | None = DEFAULT_STARTS[0],
+                              started_to: str | None = DEFAULT_STARTS[1]) -> DataFrame:
+    """The activity curve of those sessions that started between two times, both included."""
+    t = ChatInputs(spark, folder)
+    picked = dashboard.sessions_started(t.stream_sessions, started_from, started_to)
+    return dashboard.session_activity_curve(t.session_messages, picked, channel_name)
+
+
 def peak_session_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's busiest minute since its start."""
     t = ChatInputs(spark, folder)
@@ -418,3 +430,24 @@ def session_chatters(spark: SparkSession, folder: str) -> DataFrame:
 def unresolved_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Configured logins each channel lookup failed to resolve."""
     return directory.unresolved_logins(ChatInputs(spark, folder).channel_directory)
+
+
+def returning_chatters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, how many chatters had chatted in an earlier session of the channel."""
+    t = ChatInputs(spark, folder)
+    return audience.returning_chatters(t.session_messages, t.stream_sessions)
+
+
+def audience_overlap(spark: SparkSession, folder: str, channel_id: str = DEFAULT_CHANNEL_ID) -> DataFrame:
+    """Which other channels the chatters of one channel also write in."""
+    return audience.audience_overlap(ChatInputs(spark, folder).first_writes, channel_id)
+
+
+def chat_spikes(spark: SparkSession, folder: str, min_count: int = 3, factor: float = 5) -> DataFrame:
+    """Moments at which a channel's chat suddenly speeds up."""
+    return audience.chat_spikes(ChatInputs(spark, folder).first_writes, min_count, factor)
+
+
+def top_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words or emotes that most chatters used in each channel and hour."""
+    return audience.top_words_per_hour(ChatInputs(spark, folder).first_writes)

@@ -709,3 +709,68 @@ WHERE NOT coalesce(list_contains(list_transform(data, lambda e: e.login), lower(
 """
 
 REFERENCE_SQL["unresolved_logins"] = UNRESOLVED_LOGINS_SQL
+
+SESSION_ACTIVITY_IN_RANGE_SQL = SESSION_ACTIVITY_CURVE_SQL.replace(
+    "GROUP BY s.stream_id",
+    "AND s.started_at BETWEEN TIMESTAMP '2026-09-04' AND TIMESTAMP '2026-09-05'\nGROUP BY s.stream_id")
+
+RETURNING_CHATTERS_SQL = f"""WITH {_STORED},
+chatters AS (
+  SELECT DISTINCT s.stream_id, s.channel_id, s.started_at, m.user_id
+  FROM messages m JOIN sessions s ON s.stream_id = m.stream_id WHERE m.user_id IS NOT NULL
+)
+SELECT c.stream_id, c.channel_id, c.started_at, count(*)::BIGINT AS chatters,
+       count(*) FILTER (EXISTS (
+         SELECT 1 FROM chatters e
+         WHERE e.channel_id = c.channel_id AND e.user_id = c.user_id
+           AND (coalesce(e.started_at, '-infinity'::TIMESTAMP), e.stream_id)
+             < (coalesce(c.started_at, '-infinity'::TIMESTAMP), c.stream_id)))::BIGINT AS returning_chatters
+FROM chatters c GROUP BY ALL
+"""
+
+AUDIENCE_OVERLAP_SQL = f"""WITH {_EVENTS}
+SELECT channel_id, count(DISTINCT user_id)::BIGINT AS chatters,
+       count(DISTINCT user_id) FILTER (user_id IN (
+         SELECT user_id FROM firsts WHERE channel_id = '7000007' AND user_id IS NOT NULL))::BIGINT AS shared_chatters
+FROM firsts WHERE channel_id <> '7000007'
+GROUP BY ALL HAVING shared_chatters > 0
+"""
+
+CHAT_SPIKES_SQL = f"""WITH {_EVENTS},
+windows AS (
+  SELECT channel_id, floor(epoch_us(event_time) / {_FIVE_SECONDS})::BIGINT AS place, count(*) AS n
+  FROM firsts GROUP BY ALL
+),
+compared AS (
+  SELECT w.channel_id, w.place, w.n, coalesce(sum(b.n), 0) AS baseline
+  FROM windows w LEFT JOIN windows b
+    ON b.channel_id = w.channel_id AND b.place BETWEEN w.place - 60 AND w.place - 1
+  GROUP BY ALL
+)
+SELECT channel_id, make_timestamp(place * {_FIVE_SECONDS}) AS start_window,
+       n::BIGINT AS message_count, baseline::BIGINT AS baseline_count
+FROM compared WHERE n >= 3 AND 60 * n >= 5 * baseline
+"""
+
+TOP_WORDS_PER_HOUR_SQL = f"""WITH {_EVENTS},
+words AS (
+  SELECT channel_id, date_trunc('hour', event_time) AS hour, user_id,
+         unnest(regexp_extract_all("text", '[^ \\t\\n\\r]+')) AS word
+  FROM firsts WHERE user_id IS NOT NULL
+),
+used AS (
+  SELECT channel_id, hour, word, count(DISTINCT user_id)::BIGINT AS chatters FROM words GROUP BY ALL
+)
+SELECT channel_id, hour,
+       row_number() OVER (PARTITION BY channel_id, hour ORDER BY chatters DESC, word)::INTEGER AS rank,
+       word, chatters
+FROM used QUALIFY rank <= 10
+"""
+
+REFERENCE_SQL.update({
+    "session_activity_in_range": SESSION_ACTIVITY_IN_RANGE_SQL,
+    "returning_chatters": RETURNING_CHATTERS_SQL,
+    "audience_overlap": AUDIENCE_OVERLAP_SQL,
+    "chat_spikes": CHAT_SPIKES_SQL,
+    "top_words_per_hour": TOP_WORDS_PER_HOUR_SQL,
+})

@@ -13,7 +13,8 @@ from chatpulse.plans.reference_sql import REFERENCE_SQL
 TABLES = ["chat_log", "chat_frames", "status_polls", "channel_directory", "session_store"]
 ORDERED = {"minute_series": ["time"], "five_second_series": ["time"],
            "series_in_range": ["time"], "channel_list": ["channel_name"],
-           "session_activity_curve": ["stream_minute", "start_time"]}
+           "session_activity_curve": ["stream_minute", "start_time"],
+           "session_activity_in_range": ["stream_minute", "start_time"]}
 
 
 def _norm(v):
