@@ -7,10 +7,11 @@ itself, taken in column blocks.
    share one of their first ``|A| - ceil(t |A|) + 1`` n-grams in that order, so
    the first block holds these prefixes only.  Shuffled packed by hash range,
    it shrinks at once to the n-grams that several documents hold.
-2. The overlap in the first block plus all that may follow bounds the whole
-   overlap; pairs below the size-derived minimum go.
-3. The other columns are multiplied for the pairs left, which gives the exact
-   overlap.
+2. Two bounds on the overlap drop most pairs below the size-derived minimum:
+   what may follow the first n-gram in common, and the parities of
+   column groups, as each group of unequal parity holds an n-gram that only one
+   side has.
+3. All columns are multiplied for the pairs left, which gives the exact overlap.
 
 Groups of thousands of copies would give millions of pairs.  Equal sets become
 one representative, and each n-gram's documents are first compared with one
@@ -35,6 +36,7 @@ from chatpulse.llm.words import in_small_batches, mix, sequence_hashes, split_wo
 SKETCH_BITS = 18
 SKETCH_SLICES = 64
 FILTER_BITS = 1 << 21
+PARITY_WORDS = 8  # 64 n-gram groups each; doubled until a set has at most one n-gram a group
 PAIRS_PER_ENTRY = 2  # pair-by-pair comparison starts once it is about as small as its input
 
 
@@ -48,6 +50,15 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """One bit for each group of n-grams, set if the text holds an odd number of them."""
+    words = PARITY_WORDS
+    while 64 * words < len(grams):
+        words *= 2
+    odd = np.bincount((grams % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) % 2
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def rarity_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """How common n-grams are, by the top bits of their hash, and how many there are.
 
@@ -84,8 +95,10 @@ def rarity_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
 def _shared_prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Every text's set size and signature, and the prefix n-grams that several texts hold.
 
-    Rows ``(kind, a, b, c, d)``: kind 0 has id, set size and a 128-bit
-    signature; kind 1 an n-gram, an id and the n-gram's place in that prefix.
+    Rows ``(kind, a, b, c, d, parity)``: kind 0 has id, set size, a 128-bit
+    signature and one bit for each group of n-grams, set if the text holds an
+    odd number of them; kind 1 an n-gram, an id and the n-gram's place in that
+    prefix.
     """
     levels, total = rarity_levels(texts.select("text"), size)
     buckets = bucket_count(total * (100 - percent) // 100)
@@ -95,6 +108,7 @@ def _shared_prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             sizes = np.zeros(len(ids), dtype=np.uint64)
             marks = np.zeros((2, len(ids)), dtype=np.uint64)
+            parities = [np.zeros(PARITY_WORDS, dtype=np.uint64)] * len(ids)
             keys, counts = [], np.zeros(len(ids), dtype=np.int64)
             for words in split_words(batch.column(1), lower=True):
                 for row, hashes in words.texts():
@@ -105,13 +119,19 @@ def _shared_prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     sizes[row] = n
                     marks[0, row] = grams.sum()
                     marks[1, row] = mix(grams).sum()
+                    parities[row] = _parity(grams)
                     level = levels[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                     key = (level.astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
                     keep = n - -(-percent * n // 100) + 1
                     keys.append(np.sort(np.partition(key, keep - 1)[:keep]))
                     counts[row] = keep
-            spread = buckets + (mix(ids[:1]) % np.uint64(buckets)).astype(np.int64)
-            yield from pack(np.repeat(spread, len(ids)), [ids, sizes, marks[0], marks[1]])
+            spread = (mix(ids[:1]) % np.uint64(buckets)).astype(np.int64)
+            widths = np.array([len(x) for x in parities])
+            for width in np.unique(widths):
+                rows = np.flatnonzero(widths == width)
+                kind = 2 + int(width // PARITY_WORDS).bit_length()
+                yield from pack(np.repeat(kind * buckets + spread % buckets, len(rows)),
+                                [ids[rows], sizes[rows], *marks[:, rows], *np.stack([parities[i] for i in rows], axis=1)])
             if not keys:
                 continue
             key, owner = np.concatenate(keys) & ~np.uint64(1), np.repeat(ids, counts)
@@ -122,15 +142,18 @@ def _shared_prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
             group = np.cumsum(first) - 1
             repeated = np.bincount(group)[group] > 1
             if repeated.any():
-                yield from pack(np.repeat(2 * buckets + spread, repeated.sum()), [key[repeated], owner[repeated], place[repeated]])
+                yield from pack(np.repeat(buckets + spread, repeated.sum()), [key[repeated], owner[repeated], place[repeated]])
             bucket = (mix(key[first]) % np.uint64(buckets)).astype(np.int64)
             yield from pack(bucket, [key[first] | repeated[first].astype(np.uint64), owner[first], place[first]])
 
     def match(rows: pa.Table) -> pa.Table:
-        bucket = rows["bucket"][0].as_py()
-        if buckets <= bucket < 2 * buckets:
-            kind, columns = 0, unpack(rows["records"], 4)
-        elif bucket >= 2 * buckets:
+        bucket, parity = rows["bucket"][0].as_py(), None
+        if bucket >= 3 * buckets:
+            words = PARITY_WORDS << (bucket // buckets - 3)
+            columns = unpack(rows["records"], 4 + words)
+            parity = pa.FixedSizeListArray.from_arrays(signed(columns[4:].T.ravel()), words)
+            kind, columns, parity = 0, columns[:4], parity.cast(pa.list_(pa.int64()))
+        elif bucket >= buckets:
             kind, columns = 1, unpack(rows["records"], 3)
         else:
             kind, columns = 1, unpack(rows["records"], 3)
@@ -140,11 +163,13 @@ def _shared_prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
             columns = np.stack([key[keep], columns[1][keep], columns[2][keep]])
         none = pa.nulls(columns.shape[1], pa.int64())
         rest = [signed(c) for c in columns] + [none] * (4 - len(columns))
-        return pa.table([pa.array(np.full(columns.shape[1], kind, dtype=np.int32)), *rest],
-                        names=["kind", "a", "b", "c", "d"])
+        if parity is None:
+            parity = pa.nulls(columns.shape[1], pa.list_(pa.int64()))
+        return pa.table([pa.array(np.full(columns.shape[1], kind, dtype=np.int32)), *rest, parity],
+                        names=["kind", "a", "b", "c", "d", "parity"])
 
     return (texts.select("id", "text").mapInArrow(prefixes, PACKED_SCHEMA)
-            .groupBy("bucket").applyInArrow(match, "kind int, a long, b long, c long, d long"))
+            .groupBy("bucket").applyInArrow(match, "kind int, a long, b long, c long, d long, parity array<long>"))
 
 
 def ngram_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -183,7 +208,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     entries = materialize(
         spark, found.where("kind = 1").selectExpr("a AS gram", "b AS id", "c AS place").dropDuplicates(["gram", "id"])
         .join(copies.where("id = first").select("id", "n").distinct(), "id"), "entries")
-    links = _links(known, entries, size, percent)
+    parities = found.where("kind = 0 AND b > 0").selectExpr("a AS id", "b AS n", "parity")
+    links = _links(known, entries, parities, size, percent)
     groups = connected_components(copies.where("id <> first").selectExpr("id AS a", "first AS b").union(links))
     component = (sizes.select("id", F.col("n").alias("n_shingles"))
                  .join(groups, "id", "left")
@@ -210,22 +236,24 @@ def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
             .where("getbit(_mask, CAST(_bit % 64 AS INT)) = 1").select("id", "text").join(ids, "id", "left_semi"))
 
 
-def _links(texts: DataFrame, entries: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, entries: DataFrame, parities: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all documents which similar pairs connect.
 
-    ``entries``: shared prefix n-grams ``(id, n, gram, place)`` of distinct sets.
+    ``entries``: shared prefix n-grams ``(id, n, gram, place)`` of distinct sets;
+    ``parities``: ``(id, n, parity)`` of all sets.
     """
     spark = texts.sparkSession
-    prefixes = materialize(spark, entries.groupBy("id", "n").agg(F.collect_set("gram").alias("prefix")), "prefixes")
     # If this is the first n-gram in common, the rest of the shorter side bounds the overlap.
     alike = f"least(n - place, m - other_place) * {100 + percent} >= {percent} * (n + m)"
 
     def similar(pairs: DataFrame) -> DataFrame:
-        one, two = (prefixes.toDF(*names) for names in (("a", "n", "p"), ("b", "m", "q")))
-        # The rest of either set after its prefix bounds what the first block misses.
+        one, two = (parities.toDF(*names) for names in (("a", "n", "p"), ("b", "m", "q")))
+        # Groups of the finer side are merged until both sides have the same.
+        merged = "aggregate(sequence(i, size({0}) - 1, least(size(p), size(q))), 0L, (x, j) -> x ^ {0}[j])"
+        apart = (f"aggregate(sequence(0, least(size(p), size(q)) - 1), 0, (total, i) -> "
+                 f"total + bit_count({merged.format('p')} ^ {merged.format('q')}))")
         bounded = materialize(spark, pairs.join(one, "a").join(two, "b").where(
-            f"(size(array_intersect(p, q)) + ceil({percent} * greatest(n, m) / 100) - 1) * {100 + percent}"
-            f" >= {percent} * (n + m)").select("a", "b"), "pairs")
+            f"(n + m - ({apart})) * {100 + percent} >= {2 * percent} * (n + m)").select("a", "b").distinct(), "pairs")
         ids = bounded.selectExpr("a AS id").union(bounded.select("b")).distinct()
         sets = materialize(spark, ngram_sets(_only(texts, ids), size).dropDuplicates(["id"]), "sets")
         left, right = sets.toDF("a", "s"), sets.toDF("b", "t")
