@@ -1,7 +1,8 @@
 """Toxicity scores from a factorisation machine over hashed terms.
 
-A term is the hash of a word's letters, or of its first letters, so that
-inflected forms of an unseen word still count.  The model adds a weight per
+A term is the hash of a word, or of its first letters, so that inflected forms
+of an unseen word still count.  A word is a run of letters anywhere in a text;
+scripts without spaces give short runs of characters instead.  The model adds a weight per
 term present and one per pair of terms, the dot product of their factors.  So
 it can learn that two words are toxic together though neither is alone, which
 additive weights can't.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from chatpulse.config import materialize
-from chatpulse.llm.words import Words, mix, split_words
+from chatpulse.llm.words import Words, mix, span_hashes, split_words
 
-TERM_LETTERS = (5, 16)  # a word's stem, and the word itself up to a length that tells words apart
+TERM_LETTERS = (5, 1 << 40)  # a word's stem, and the whole word
+TERM_CHARACTERS = (2, 4)  # the same for scripts without spaces, from every character on
 TABLE_BITS = 20
 LEAST_GAIN = 1.5  # how far, in standard deviations, a term's toxic texts must be from their expected number
-_LETTER_VALUES = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, 256, dtype=np.uint64)
-_LETTER_VALUES[65:91] = _LETTER_VALUES[97:123]
-_LETTERS = np.zeros(256, dtype=bool)
-_LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
+_CHARACTERS = 0x33480  # no letter has a higher code
+_WITHOUT_SPACES = np.zeros(_CHARACTERS, dtype=bool)
+for _first, _end in ((0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3040, 0x3100),
+                     (0x31F0, 0x3200), (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, _CHARACTERS)):
+    _WITHOUT_SPACES[_first:_end] = True  # Thai, Lao, Burmese, Khmer, Japanese and Chinese
+
+
+def _letter_values() -> np.ndarray:
+    """A hash for every letter or accent, the same for both cases; 0 for other characters."""
+    values = np.zeros(_CHARACTERS, dtype=np.uint64)
+    for code, character in enumerate(map(chr, range(_CHARACTERS - 1))):
+        if category(character)[0] in "LM":
+            lower = character.lower()
+            values[code] = ord(lower) if len(lower) == 1 else code
+    return mix(values)
+
+
+_LETTER_VALUES = _letter_values()
 
 
 @dataclass
@@ -46,25 +63,44 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.bias + present @ self.weights + pairs / 2, -30, 30)))
 
 
-def _terms(words: Words) -> Iterator[np.ndarray]:
-    """For each kind of term, its hash for every word (0: the word doesn't start with a letter)."""
-    data = np.append(words.data, np.zeros(max(TERM_LETTERS), dtype=np.uint8))
-    starts, value = words.starts, np.zeros(len(words.starts), dtype=np.uint64)
-    alive = np.arange(len(starts))
-    for k in range(max(TERM_LETTERS)):
-        letter = data[starts[alive] + k]
-        on = _LETTERS[letter]
-        alive, letter = alive[on], letter[on]
-        value[alive] = value[alive] * np.uint64(0x9E3779B97F4A7C15) + _LETTER_VALUES[letter]
-        if k + 1 in TERM_LETTERS:
-            yield np.where(value == 0, value, mix(value + np.uint64(TERM_LETTERS.index(k + 1))))
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every character of UTF-8 bytes, and the offset of its first byte."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    code = data[at].astype(np.int64)
+    wide = np.flatnonzero(code >= 0xC0)
+    if len(wide):
+        size = 2 + (code[wide] >= 0xE0) + (code[wide] >= 0xF0)
+        value, rest = code[wide] & (0x7F >> size), np.append(data, np.zeros(3, dtype=np.uint8))
+        for k in range(1, 4):
+            value = np.where(size > k, value << 6 | rest[at[wide] + k] & 0x3F, value)
+        code[wide] = value
+    return np.minimum(code, _CHARACTERS - 1), at
+
+
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of term, the text and the hash of every one."""
+    code, at = _characters(words.data)
+    value = _LETTER_VALUES[code]
+    script = np.where(value == 0, 0, 1 + _WITHOUT_SPACES[code])
+    texts = np.searchsorted(at, words.ends)
+    edge = np.ones(len(code) + 1, dtype=bool)
+    edge[1:-1] = script[1:] != script[:-1]
+    edge[texts] = True
+    edges = np.flatnonzero(edge)
+    first, end = edges[:-1], edges[1:]
+    spaced, dense = script[first] == 1, script[first] == 2
+    starts = np.append(first[spaced], np.flatnonzero(script == 2))
+    ends = np.append(end[spaced], np.repeat(end[dense], (end - first)[dense]))
+    text = np.searchsorted(texts, starts, side="right") - 1
+    for kind, most in enumerate(zip(TERM_LETTERS, TERM_CHARACTERS)):
+        longest = np.repeat(most, [spaced.sum(), len(starts) - spaced.sum()])
+        yield text, mix(span_hashes(value, starts, np.minimum(ends, starts + longest)) + np.uint64(kind))
 
 
 def _present(words: Words, terms: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text and term number of every chosen term that a text holds."""
     texts, found = [], []
-    text_of = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    for value in _terms(words):
+    for text_of, value in _terms(words):
         maybe = np.flatnonzero(table[(value >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
         at = np.minimum(np.searchsorted(terms, value[maybe]), len(terms) - 1)
         hit = terms[at] == value[maybe]
@@ -96,8 +132,7 @@ def train_toxicity_model(labelled: DataFrame, text_column: str = "text", label_c
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
             for words in split_words(batch.column(2)):
-                text_of = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-                parts = [np.unique(np.stack([text_of.astype(np.uint64), value]), axis=1) for value in _terms(words)]
+                parts = [np.unique(np.stack([text.astype(np.uint64), value]), axis=1) for text, value in _terms(words)]
                 text, value = np.concatenate(parts, axis=1)
                 terms, at = np.unique(value, return_inverse=True)
                 toxic = np.bincount(at, labels[words.first + text.astype(np.int64)], len(terms))
@@ -110,7 +145,7 @@ def train_toxicity_model(labelled: DataFrame, text_column: str = "text", label_c
     share = (toxic + 0.5) / (total + 1)
     bias = float(np.log(share / (1 - share)))
     counts = rows.mapInArrow(count, "term long, toxic double, all double").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).where("all >= 3 AND term <> 0")
+        F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).where("all >= 3")
     expected = F.col("all") * toxic / max(total, 1)
     gain = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)
     best = counts.withColumn("gain", gain).where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), "term").limit(most_terms).collect()

@@ -13,6 +13,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from chatpulse.llm.partition_search import nearest_neighbours
 from chatpulse.llm.repeated_passages import remove_repeated_passages
 from chatpulse.llm.sharding import shard_documents
 from chatpulse.llm.source_mixing import mix_sources
-from chatpulse.llm.toxicity import toxicity, train_toxicity_model
+from chatpulse.llm.toxicity import _terms, toxicity, train_toxicity_model
+from chatpulse.llm.words import split_words
 
 COLUMNS = "doc_id long, text string, source string, id long, key long, size string"
 
@@ -232,6 +234,25 @@ def test_toxicity_learns_a_pair_of_words(spark):
     assert len(train_toxicity_model(table.limit(0)).terms) == 0
 
 
+def test_toxicity_terms_are_the_letters_of_each_text():
+    def terms(*texts):
+        found = [set() for _ in texts]
+        for words in split_words(pa.array(texts)):
+            for text, value in _terms(words):
+                for i, v in zip(text.tolist(), value.tolist()):
+                    found[words.first + i].add(v)
+        return found
+
+    word, = terms("scum")
+    # Made-up lines: the word at a text's end, in marks, after a digit, a hyphen or a slash.
+    for texts in (["you scum", "yes"], ["“Scum”"], ["*scum*"], ["(scum)"], ["4scum"], ["pond-scum/x"], ["", None, "ÉSCUM SCUM"]):
+        assert word <= set().union(*terms(*texts)), texts
+    assert terms("", None, "12 .") == [set()] * 3
+    assert not terms("Абвгдежзик")[0] & terms("Хбвгдежзик")[0]
+    assert len(terms("abcdefghijklmnopqr")[0] & terms("abcdefghijklmnopqz")[0]) == 1
+    assert terms("坏蛋")[0] & terms("你这个坏蛋真是太过分了")[0]
+
+
 def test_language_of_held_out_texts(spark):
     r = random.Random(3)
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "жзикл"}
