@@ -77,7 +77,7 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
     language, and texts without letters, are left out.  Without any row the
     model rejects every text.
     """
-    rows = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(
+    rows = labelled.where(F.col(text_column).rlike(r"\p{L}") & F.col(language_column).isNotNull()).select(
         F.col(language_column).alias("language"), F.col(text_column).alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +88,9 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
                      pa.array([x.tobytes() for x in np.minimum(counts, 65535).astype(np.uint16)], pa.binary())],
                     names=["language", "counts"])
 
-    sizes = {x.language: x.n for x in rows.groupBy("language").agg(F.count("*").alias("n")).collect()}
+    # Copies are learned from once, so they don't count here either.
+    different = rows.select("language", F.xxhash64("text").alias("text")).distinct()
+    sizes = {x.language: x.n for x in different.groupBy("language").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS))
     share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, rows_per_language / n))])

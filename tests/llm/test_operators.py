@@ -268,6 +268,14 @@ def test_language_of_held_out_texts(spark):
     assert train_language_model(table.limit(0)).languages == []
 
 
+def test_language_is_learned_beside_many_copies(spark):
+    # Made-up texts: copies and lines of numbers outnumber the texts to learn from.
+    rows = [("aaa bbb", "x")] * 3000 + [(f"{i}", "x") for i in range(3000)] + [(f"lorem ipsum {'dolor ' * i}", "x") for i in range(1, 9)]
+    model = train_language_model(spark.createDataFrame(rows + [("кот и пёс", "y")], "text string, lang string"), rows_per_language=20)
+    found = spark.createDataFrame([("lorem ipsum dolor",)], "text string").select(language("text", model).alias("l")).first().l
+    assert found.language == "x" and found.score > 0.8
+
+
 def test_main_text_of_unseen_layouts(spark):
     model: PageModel = train_page_model()
     right = 0
