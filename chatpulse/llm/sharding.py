@@ -3,8 +3,9 @@
 Balanced label propagation: linked documents (those with equal texts) start
 spread evenly, and in every round each wants to join the shard that holds most
 of its neighbours.  Moves between two shards are allowed in pairs, plus what
-fits the free room of the target, so no shard ever exceeds its quota.
-Documents without links fill the rest.
+fits the free room of the target, so no shard ever exceeds its quota.  Groups
+that are still split after the last round are packed into the room left, the
+largest first.  Documents without links fill the rest.
 
 Rounds work on how many documents of a group a shard holds, at most one row
 per group and shard, so the size of a group doesn't matter.
@@ -44,16 +45,19 @@ def propagate(groups: DataFrame, quotas: DataFrame, shards: int) -> DataFrame:
     rows = groups.count()
     cells = materialize(spark, _spread(groups, rows, shards), "cells")
     slices = max(1, rows // ROWS_PER_SLICE)
-    for _ in range(MOST_ROUNDS):
+    largest = quotas.agg(F.max("quota")).first()[0]
+    for number in range(MOST_ROUNDS):
         room = (quotas.join(cells.groupBy("shard").agg(F.sum("n").alias("held")), "shard", "left")
                 .select("shard", (F.col("quota") - F.coalesce("held", F.lit(0))).alias("room")))
-        # A group prefers a shard that can take all of it.  Too large for any, it fills one and then the next.
+        # A group prefers a shard that can take all of it; among full ones, it swaps with groups that prefer the other
+        # shard, and ties fall anew each round so that these exist.  Too large for any, it fills one and then the next.
         best = (cells.join(room, "shard").join(groups.withColumnRenamed("n", "all"), "group").groupBy("group")
                 .agg(F.reverse(F.array_sort(F.collect_list(F.struct(
                     (F.col("room") >= F.col("all") - F.col("n")).alias("fits"), "n",
-                    F.xxhash64("group", "shard").alias("tie"), "shard", "room")))).alias("best"))
+                    F.xxhash64("group", "shard", F.lit(number)).alias("tie"), "shard", "room")))).alias("best"),
+                     F.first("all").alias("all"))
                 .select("group", F.col("best")[0]["shard"].alias("first"), F.expr(
-                    "IF(best[0].room <= 0 AND size(best) > 1, best[1], best[0])").alias("top")))
+                    f"IF(all > {largest} AND best[0].room <= 0 AND size(best) > 1, best[1], best[0])").alias("top")))
         wishes = (cells.join(best, "group").where("shard <> top.shard AND shard <> first")
                   .select("group", "shard", "n", F.col("top.shard").alias("target"), F.col("top.n").alias("pull")))
         flows = wishes.groupBy("shard", "target").agg(F.sum("n").alias("out"))
@@ -78,7 +82,69 @@ def propagate(groups: DataFrame, quotas: DataFrame, shards: int) -> DataFrame:
         cells = materialize(spark, cells.union(moves.selectExpr("group", "shard", "-moved"))
                             .union(moves.selectExpr("group", "target", "moved"))
                             .groupBy("group", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "cells")
-    return cells
+    return _unite(groups, cells, quotas, rows, largest)
+
+
+def _pack(sizes: dict[int, int], room: dict[int, int], largest: int) -> tuple[list[tuple[int, int, int, int, int]], int]:
+    """Deal groups to shards, the largest first, and count those split though no larger than a shard.
+
+    ``sizes``: how many groups there are of each size.  Returns rows ``(n, first,
+    end, shard, part)``: the groups of size ``n`` numbered from ``first`` to before
+    ``end`` have ``part`` documents in the shard.
+    """
+    plan, room = [], dict(room)
+
+    def split(n: int, place: int) -> None:
+        left = n
+        for shard in sorted(room, key=room.get, reverse=True):
+            part = min(left, room[shard])
+            if part:
+                plan.append((n, place, place + 1, shard, part))
+                room[shard], left = room[shard] - part, left - part
+
+    late = []
+    for n, count in sorted(sizes.items(), reverse=True):
+        place = 0
+        for shard in sorted(room, key=room.get, reverse=True):
+            whole = min(count - place, room[shard] // n)
+            if whole:
+                plan.append((n, place, place + whole, shard, n))
+                room[shard], place = room[shard] - whole * n, place + whole
+        # Smaller groups go first, unless no shard could ever hold this one.
+        for place in range(place, count):
+            split(n, place) if n > largest else late.append((n, place))
+    for n, place in late:
+        split(n, place)
+    return plan, len(late)
+
+
+def _unite(groups: DataFrame, cells: DataFrame, quotas: DataFrame, rows: int, largest: int) -> DataFrame:
+    """``cells`` with the split groups packed anew; all groups, if that leaves fewer of them split.
+
+    Only the number of groups of each size comes to the driver.  There are few
+    sizes: k different ones take k * k / 2 documents.
+    """
+    spark = cells.sparkSession
+    split = materialize(spark, cells.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("shards"))
+                        .where(f"shards > 1 AND n <= {largest}").select("group", "n"), "split")
+    if split.isEmpty():
+        return cells
+
+    def packed(some: DataFrame, others: DataFrame) -> tuple[list[tuple[int, int, int, int, int]], int]:
+        held = {x.shard: x.n for x in others.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        room = {x.shard: x.quota - held.get(x.shard, 0) for x in quotas.collect()}
+        return _pack({x.n: x.k for x in some.groupBy("n").agg(F.count("*").alias("k")).collect()}, room, largest)
+
+    others = cells.join(split, "group", "left_anti")
+    plan, cut = packed(split, others)
+    if cut:
+        whole_plan, fewer = packed(groups, cells.limit(0))
+        if fewer < cut:
+            plan, split, others = whole_plan, groups, cells.limit(0)
+    plan = F.broadcast(spark.createDataFrame(plan, "n long, first long, end long, shard int, part long"))
+    dealt = rank_within(split, rows, ["n"], ["group"], "place").join(plan, "n").where("place >= first AND place < end")
+    return materialize(spark, others.select("group", "shard", "n").union(
+        dealt.select("group", "shard", F.col("part").alias("n"))), "cells")
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, id_column: str = "doc_id",

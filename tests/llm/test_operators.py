@@ -121,6 +121,14 @@ def test_one_group_larger_than_a_shard_is_split_as_little_as_possible(spark):
     assert sorted(r["count"] for r in found) == [15, 25]
 
 
+@pytest.mark.parametrize("sizes", [[2] * 120, [9, 7, 5, 3] * 6 + [2] * 48, [20] * 12])
+def test_full_shards_split_no_group(spark, sizes):
+    rows = [(i, f"text {i}") for i, n in enumerate(sizes) for _ in range(n)]
+    found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect()
+    assert set(Counter(x.shard for x in found).values()) == {len(rows) // 12}
+    assert len({(x.doc_id, x.shard) for x in found}) == len(sizes)
+
+
 def test_mix_meets_its_targets(docs, nothing):
     rows = mix_sources(docs).collect()
     sizes, taken, targets = Counter(), Counter(), {}
