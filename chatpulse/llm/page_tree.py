@@ -15,19 +15,52 @@ import numpy as np
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary
 table tbody td tfoot th thead tr ul""".split())
-# Their content is never text of the page's body.
-SKIPPED = frozenset("""audio button canvas head iframe math noscript object option script select style svg template
-textarea title video""".split())
+# Their content is never text of the page's body; that of RAW holds no tags.
+SKIPPED = frozenset("""annotation annotation-xml audio button canvas datalist iframe noscript object script select style
+svg template textarea title video""".split())
+RAW = frozenset("iframe script style textarea title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An opening tag of the key ends an open element of these names, up to the nearest of the others.
 ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
         "tr": (("tr", "td", "th"), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)"""
-                  r"""|[!?/][^>]*(?:>|\Z))""", re.S)
+# A quote delimits a value only right after "=", and only if it is closed.
+_ATTRIBUTES = r"""(?:[\s/]|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+"""
+_TAG = re.compile(rf"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[!?/][^>]*(?:>|\Z))", re.S)
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*\Z""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _tags(html: str) -> list[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it is an end tag, and attributes of every tag outside skipped content.
+
+    A skipped element counts as one tag.  Without an end tag only its opening
+    tag is left out, so that the rest of the page stays.
+    """
+    found: list[tuple[int, int, str, bool, str]] = []
+    begun: dict[str, list[tuple[int, int]]] = {}
+    at = 0
+    while tag := _TAG.search(html, at):
+        at, name, closing = tag.end(), (tag[2] or "").lower(), bool(tag[1])
+        if name in SKIPPED and closing:
+            places = begun.get(name, [])
+            # Those inside an element that has ended since are gone.
+            while places and [x[0] for x in found[places[-1][0]:places[-1][0] + 1]] != [places[-1][1]]:
+                places.pop()
+            if places:
+                first, start = places.pop()
+                found[first:] = [(start, at, name, False, "")]
+                continue
+        elif name in SKIPPED and not _SELF_CLOSED.search(tag[3]):
+            if name in RAW:
+                end = re.compile(f"</{name}(?![^\\s/>])[^>]*(?:>|\\Z)", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            else:
+                begun.setdefault(name, []).append((len(found), tag.start()))
+        found.append((tag.start(), at, name, closing, tag[3] or ""))
+    return found
+
+
 class Page:
     """Nodes in page order: ``parents``, ``tokens`` (tag and attribute words), ``texts``, ``links`` (linked characters)."""
 
@@ -45,26 +78,19 @@ class Page:
 
     def _read(self, html: str) -> None:
         at, in_link = 0, False
-        while at < len(html):
-            tag = _TAG.search(html, at)
-            text = html[at:tag.start() if tag else len(html)]
+        for start, end, name, closing, attributes in [*_tags(html), (len(html), len(html), "", False, "")]:
+            text = html[at:start]
             if text:
                 self._run.append(text)
                 self._linked += len(text) * in_link
-            if not tag:
-                break
-            at, name = tag.end(), (tag[2] or "").lower()
-            if name in SKIPPED and not tag[1]:
-                end = re.compile(f"</{name}\\b[^>]*(?:>|\\Z)" + "|<body\\b" * (name == "head"), re.I).search(html, at)
-                at = len(html) if not end else end.start() if end[0][1] != "/" else end.end()
+            at = end
+            if name in SKIPPED or name == "br":
                 self._run.append(" ")
             elif name in BLOCKS:
                 self._close_run()
-                self._end(name) if tag[1] else self._begin(name, tag[3])
+                self._end(name) if closing else self._begin(name, attributes)
             elif name == "a":
-                in_link = not tag[1]
-            elif name == "br":
-                self._run.append(" ")
+                in_link = not closing
 
     def _add(self, parent: int, tokens: list[str], text: str = "", links: int = 0) -> None:
         self.parents.append(parent)

@@ -284,6 +284,23 @@ def test_language_is_learned_beside_many_copies(spark):
     assert found.language == "x" and found.score > 0.8
 
 
+@pytest.mark.parametrize("html, text", [
+    ('a <img alt="5" tall"> b <i title="x">c</i>', "a b c"),
+    ("a <a title=it's>b</a> c", "a b c"),
+    ('a <i title="b>c</i> d', "a c d"),
+    ('<i title="1 > 0" class=x>a</i>', "a"),
+    ("<html><head><title>no</title><meta charset=utf-8><p>a", "a"),
+    ("a <datalist><option>no<option>no</datalist> b", "a b"),
+    ("a <svg/> b <svg><svg>no</svg>no</svg> c", "a b c"),
+    ("a <button> b <button>no</button> c", "a b c"),
+    ("<svg><i></i><i></i><button></svg> a <i>b</i> <i>c</i> <i>d</i></button> e", "a b c d e"),
+    ("a <math><mi>x</mi><annotation>no</annotation></math> b", "a x b"),
+    ("a <!--> b <script>'<button>'</script> c", "a b c"),
+])
+def test_faulty_markup_loses_no_text(html, text):
+    assert " ".join(" ".join(Page(html).texts).split()) == text
+
+
 def test_main_text_of_unseen_layouts(spark):
     model: PageModel = train_page_model()
     right = 0
