@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.ball_tree_search import largest_inner_products
+from chatpulse.llm.decontamination import find_benchmark_text
 from chatpulse.llm.html_text import main_text
 from chatpulse.llm.language_id import language, train_language_model
 from chatpulse.llm.near_duplicates import near_duplicate_groups
@@ -112,3 +113,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     docs = _read(spark, folder, "documents").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in windows of benchmark items, and in which items'."""
+    found = find_benchmark_text(_read(spark, folder, "documents").select("doc_id", "text"),
+                                _read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+                        F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.size("hit_words") > 0).alias("contaminated"))
