@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.ball_tree_search import largest_inner_products
+from chatpulse.llm.columns import lower_ascii
 from chatpulse.llm.decontamination import find_benchmark_text
 from chatpulse.llm.html_text import main_text
 from chatpulse.llm.language_id import language, train_language_model
+from chatpulse.llm.manifest import field_digest, merkle_proofs
 from chatpulse.llm.near_duplicates import near_duplicate_groups
 from chatpulse.llm.packing import pack_documents
 from chatpulse.llm.partition_search import nearest_neighbours
@@ -117,9 +119,26 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in windows of benchmark items, and in which items'."""
-    found = find_benchmark_text(_read(spark, folder, "documents").select("doc_id", "text"),
-                                _read(spark, folder, "benchmark"))
+    found = find_benchmark_text(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
                         F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it uncovers texts changed to lower case.
+
+    A third of the documents, by a checksum of the id, are checked with such a text.
+    """
+    def digest(text: Column) -> Column:
+        return field_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = _read(spark, folder, "documents").select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("id"), digest(F.col("text")).alias("node"),
+        F.when(changed, digest(lower_ascii(F.col("text")))).alias("claimed"))
+    return merkle_proofs(leaves).select(
+        F.col("id").alias("doc_id"), F.col("node").alias("leaf"), "subroot", "root",
+        F.sha2("proof", 256).alias("proof_sha256"), F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"))
