@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatpulse.llm.ball_tree_search import largest_inner_products
 from chatpulse.llm.columns import lower_ascii
 from chatpulse.llm.decontamination import find_benchmark_text
+from chatpulse.llm.filter_audit import audit_filters
 from chatpulse.llm.html_text import main_text
 from chatpulse.llm.language_id import language, train_language_model
 from chatpulse.llm.manifest import field_digest, merkle_proofs
@@ -142,3 +143,8 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.col("node").alias("leaf"), "subroot", "root",
         F.sha2("proof", 256).alias("proof_sha256"), F.col("folded").alias("folded_root"),
         (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
