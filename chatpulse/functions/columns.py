@@ -45,18 +45,35 @@ def iso_timestamp(col: Column | str) -> Column:
     return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(whole))
 
 
+def _text_fields(schema: T.StructType) -> set[str]:
+    """Names of all string fields, nested ones included."""
+    names = set()
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            names |= _text_fields(field.dataType)
+        elif isinstance(field.dataType, T.StringType):
+            names.add(field.name)
+    return names
+
+
 def json_object(text: Column, schema: T.StructType) -> Column:
     """The fields of a JSON object, NULL for anything else, malformed text included.
 
+    A number in a string field gives its literal text.
+
     Spark's reader stops after the first value and so accepts what follows it.
-    Wrapped in an object whose last key must be reached, the text has to be one
-    complete value.
+    Here it has to reach the last key of an object that holds the text twice: in an
+    array and as a value, so the text can only be one complete value.  Numbers are
+    quoted in the second copy, as the reader would print them its own way; the
+    first shows whether they were valid.
     """
-    wrapped = F.concat(F.lit('{"value":['), text, F.lit('],"whole":true}'))
-    form = T.StructType([T.StructField("value", T.ArrayType(schema)), T.StructField("whole", T.BooleanType())])
-    read = F.from_json(wrapped, form, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.transform(F.array(read), lambda r: F.when(
-        r["whole"] & (F.size(r["value"]) == 1), r["value"][0]))[0]
+    keys = "|".join(sorted(_text_fields(schema)))
+    # A quoted name before a colon is a key: quotes inside a string are escaped.
+    quoted = F.regexp_replace(text, rf'"({keys})"(\s*:\s*)(-?\d[\d.eE+-]*)', '"$1"$2"$3"')
+    both = F.concat(F.lit('{"given":['), text, F.lit('],"value":'), quoted, F.lit(',"whole":true}'))
+    form = T.StructType([T.StructField("value", schema), T.StructField("whole", T.BooleanType())])
+    read = F.from_json(both, form, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.transform(F.array(read), lambda r: F.when(r["whole"], r["value"]))[0]
 
 
 def evaluate_once(expr: Column) -> Column:

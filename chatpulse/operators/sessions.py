@@ -118,11 +118,11 @@ def intervals_from_transitions(transitions: DataFrame) -> DataFrame:
     ``session_intervals`` over the same polls, at the cost of the (small)
     log instead of the whole poll history.
     """
-    w = Window.partitionBy("channel_id").orderBy("polled_at")
-    return (transitions.select("channel_id", "stream_id",
+    w = Window.partitionBy("channel_id").orderBy(*_ORDER)
+    return (transitions.select("channel_id", "stream_id", *_ORDER,
                                F.col("polled_at").alias("valid_from"),
                                F.lead("polled_at").over(w).alias("valid_to"))
-            .where(F.col("stream_id").isNotNull()))
+            .where(F.col("stream_id").isNotNull()).drop(*_ORDER))
 
 
 def tag_with_intervals(events: DataFrame, intervals: DataFrame,

@@ -208,18 +208,41 @@ def stored_message_rows(events: DataFrame, ingested_at: Column | None = None,
                          ingested_at.alias("ingested_at"))
 
 
-def latest_totals(batches: DataFrame, order: str = "batch_id") -> DataFrame:
+def latest_totals(batches: DataFrame, order: str = "batch_id", run: str = "query") -> DataFrame:
     """Resolve a count table written as batches of running totals.
 
-    Per four-part key (NULLs equal, as ``groupBy`` groups them), the row of
-    the latest batch wins: a new total replaces the stored one.  Partial
-    aggregation keeps one row per key and map task before the shuffle.
+    Per four-part key (NULLs equal, as ``groupBy`` groups them) and ``run``, the
+    row of the latest batch wins: a new total replaces the stored one.  A run
+    that starts without a checkpoint counts from zero again, so between runs the
+    highest total wins and a count never drops while the new run catches up.
+    Partial aggregation keeps one row per key and map task before the shuffle.
     """
-    latest = F.max_by(F.struct("end_window", "message_count", "updated_at"), F.col(order))
-    return (batches.groupBy(*schemas.COUNT_KEYS).agg(latest.alias("_t"))
+    latest = F.max_by(F.struct("message_count", "end_window", "updated_at"), F.col(order))
+    return (batches.groupBy(*schemas.COUNT_KEYS, run).agg(latest.alias("_t"))
+            .groupBy(*schemas.COUNT_KEYS).agg(F.max("_t").alias("_t"))
             .select(*schemas.COUNT_KEYS, "_t.end_window", "_t.message_count", "_t.updated_at"))
 
 
+def added_counts(batches: DataFrame) -> DataFrame:
+    """Resolve a count table written as the counts that each batch adds."""
+    return (batches.groupBy(*schemas.COUNT_KEYS)
+            .agg(F.max("end_window").alias("end_window"), F.sum("message_count").alias("message_count"),
+                 F.max("updated_at").alias("updated_at")))
+
+
+def first_stored(batches: DataFrame, compacted: DataFrame | None) -> DataFrame:
+    """One message row per event id: compacted rows first, then those of the earliest batch.
+
+    ``batches`` are the batches after the compacted ones.  Their ids, few against
+    the compacted table's, are what that table is searched for.
+    """
+    columns = [f.name for f in schemas.MESSAGE_STORE.fields]
+    recent = first_by(batches, ["event_id"], ["batch_id", "record_offset"], columns)
+    if compacted is None:
+        return recent
+    return compacted.select(*columns).unionByName(new_keys_against_store(recent, compacted, "event_id"))
+
+
 def compact_messages(batches: DataFrame, known: DataFrame,
                      ingested_at: Column | None = None) -> DataFrame:
     """One stored row per event id from message rows written batch by batch.

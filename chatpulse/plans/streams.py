@@ -10,7 +10,10 @@ in ``plans.batch``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatpulse import config, schemas
 from chatpulse.operators import rollups, sessions
@@ -90,6 +93,70 @@ def frame_collector_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_tagged_events(spark, f"{run_dir}/tables").drop(layout.BATCH_COLUMN)
 
 
+def first_topic_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed records of a partitioned chat topic; keep each event's first delivery."""
+    config.use_utc(spark)
+    run_dir = config.new_run_dir(spark, "topic")
+    topic = stream_table(spark, layout.table_glob(folder, "chat_topic"), "chat_topic")
+    return run_topic_deliveries(spark, topic.withColumnRenamed("partition_offset", "record_offset"), run_dir)
+
+
+def run_topic_deliveries(spark: SparkSession, topic_stream: DataFrame, run_dir: str) -> DataFrame:
+    """Run the delivery job over ``topic_stream`` until it has read everything."""
+    _await(jobs.start_topic_deliveries(topic_stream, f"{run_dir}/tables", f"{run_dir}/checkpoint"))
+    return (jobs.read_topic_deliveries(spark, f"{run_dir}/tables")
+            .withColumnRenamed("record_offset", "partition_offset")
+            .select("event_id", "topic_partition", "partition_offset", "published_at",
+                    *[c for c in schemas.CHAT_EVENT_FIELDS if c != "event_id"], "event_time"))
+
+
+def run_frames_service(spark: SparkSession, folder: str, run_dir: str) -> None:
+    """Run the whole service on raw frames and polls until both are read.
+
+    Frames are tagged and published under ``<run_dir>/collector``; the published
+    records are read back into the chat tables under ``<run_dir>/tables``, and
+    sessions are tracked under ``<run_dir>/sessions``.
+    """
+    t = ChatInputs(spark, folder)
+    frames_stream = stream_table(spark, layout.table_glob(folder, "chat_frames"), "chat_frames")
+    polls = stream_table(spark, layout.table_glob(folder, "status_polls"), "status_polls")
+    _await(jobs.start_session_tracker(polls, f"{run_dir}/sessions", f"{run_dir}/checkpoints/sessions"))
+    _await(jobs.start_frame_collector(frames_stream, f"{run_dir}/collector", f"{run_dir}/checkpoints/collector",
+                                      lambda: jobs.read_logged_intervals(spark, f"{run_dir}/sessions")))
+    _await(jobs.start_published_chat_tables(spark, f"{run_dir}/collector", f"{run_dir}/tables",
+                                            f"{run_dir}/checkpoints/tables", lambda: t.known_sessions))
+
+
+def frames_to_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole service on raw frames and polls; return the stored messages."""
+    config.use_utc(spark)
+    run_dir = config.new_run_dir(spark, "service")
+    run_frames_service(spark, folder, run_dir)
+    return jobs.read_chat_tables(spark, f"{run_dir}/tables")[jobs.MESSAGES].select(*schemas.CHAT_MESSAGES_COLUMNS)
+
+
+def run_chat_tables(spark: SparkSession, folder: str, log_stream: DataFrame, run_dir: str, before_commit=None) -> None:
+    """Fill all four chat tables under ``<run_dir>/tables`` from ``log_stream``."""
+    t = ChatInputs(spark, folder)
+    _await(jobs.start_chat_tables(log_stream, f"{run_dir}/tables", f"{run_dir}/checkpoint",
+                                  lambda: t.known_sessions, before_commit=before_commit))
+
+
+def compare_chat_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per channel and minute: what both count tables count and how many messages are stored."""
+    def counted(name: str, column: str, time: str, value) -> DataFrame:
+        return (tables[name].groupBy("channel_id", F.date_trunc("minute", time).alias("start_window"))
+                .agg(value.alias(column)))
+
+    found = [counted(jobs.MINUTE_COUNTS, "minute_count", "start_window", F.sum("message_count")),
+             counted(jobs.FIVE_SECOND_COUNTS, "five_second_count", "start_window", F.sum("message_count")),
+             counted(jobs.MESSAGES, "stored_messages", "event_time", F.count("*"))]
+    columns = ["minute_count", "five_second_count", "stored_messages"]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    return (every.groupBy("channel_id", "start_window")
+            .agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in columns]))
+
+
 def land_chat_log(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw chat log stream, exactly once, by UTC publish date."""
     config.use_utc(spark)

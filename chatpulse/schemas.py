@@ -110,6 +110,19 @@ REJECTS = T.StructType([
     T.StructField("raw", _S),
 ])
 
+# Records as the frame collector publishes them.
+PUBLISHED = T.StructType([T.StructField("frame_id", T.LongType()), T.StructField("value", T.BinaryType())])
+
+# Deliveries of a partitioned topic; offsets count within a partition.
+DELIVERIES = T.StructType(
+    [T.StructField("event_id", _S), T.StructField("topic_partition", T.IntegerType()),
+     T.StructField("record_offset", T.LongType()), T.StructField("published_at", _TS)]
+    + [T.StructField(c, _S) for c in CHAT_EVENT_FIELDS if c != "event_id"] + [T.StructField("event_time", _TS)])
+
+CHAT_TOPIC = T.StructType([
+    T.StructField("partition_offset", T.LongType()), T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("published_at", _TS), T.StructField("value", T.BinaryType())])
+
 KNOWN_IDS = T.StructType([T.StructField("known_id", _S)])
 
 # What a successful poll showed for one channel; no session id means offline.

@@ -13,6 +13,7 @@ from chatpulse import schemas
 
 TABLE_SCHEMAS = {
     "chat_log": schemas.CHAT_LOG,
+    "chat_topic": schemas.CHAT_TOPIC,
     "chat_frames": schemas.CHAT_FRAMES,
     "status_polls": schemas.STATUS_POLLS,
     "session_store": schemas.SESSION_STORE,

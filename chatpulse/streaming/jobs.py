@@ -13,6 +13,10 @@ nothing and progress is recovered from the checkpoint.
   session under a watermark, in update mode.
 * ``start_console_counts`` - the same totals printed to the console.
 * ``start_session_tracker`` - opens and closes from live-status polls.
+* ``start_chat_tables`` - messages, rejects and both count tables from one
+  reading of the log, changed together.
+* ``start_topic_deliveries`` - each event's first delivery from a partitioned
+  topic.
 * ``start_frame_collector`` - notification frames to tagged chat events,
   published as chat-log records.
 * ``start_landing`` - the raw chat log, exactly once, by publish date.
@@ -60,9 +64,10 @@ class MessageSink:
     """``foreachBatch`` sink of the chat_messages table.
 
     Per micro-batch: quarantine records that cannot be stored, keep each
-    event id's lowest-offset record, drop ids stored by earlier batches
-    (insert-if-absent), null session ids that name no known session, and
-    write the rows to the batch's folder.  The known ids are re-read every
+    event id's lowest-offset record, null session ids that name no known
+    session, and write the rows to the batch's folder.  Stored messages are
+    never read: a repeat of an id stored before is written too, and
+    ``read_chat_messages`` passes over it.  The known ids are re-read every
     batch, so sessions that appear later are honoured from then on.
 
     ``after_write`` is called with the batch id once both folders are
@@ -85,7 +90,6 @@ class MessageSink:
         return f"{self.root}/{REJECTS}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # Parsed once for both outputs; raw bytes are kept only for rejects.
         parsed = (ingest.parse_records(batch)
                   .withColumn("value", F.when(~ingest.is_valid(), F.col("value")))
@@ -93,10 +97,8 @@ class MessageSink:
         try:
             layout.write_batch(ingest.rejected_events(parsed), self.rejects_path, batch_id)
             firsts = store.first_write_per_event(parsed.where(ingest.is_valid()))
-            stored = layout.read_batches(spark, self.messages_path, schemas.MESSAGE_STORE)
-            fresh = store.new_keys_against_store(firsts, stored, "event_id")
             rows = store.stored_message_rows(
-                store.guard_session_ids(fresh, self.known_sessions()))
+                store.guard_session_ids(firsts, self.known_sessions()))
             layout.write_batch(rows, self.messages_path, batch_id)
         finally:
             parsed.unpersist()
@@ -114,8 +116,33 @@ def start_chat_messages(log_stream: DataFrame, root: str, checkpoint: str,
 
 
 def read_chat_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The message table: batch folders hold disjoint event ids."""
-    return layout.read_batches(spark, f"{root.rstrip('/')}/{MESSAGES}", schemas.MESSAGE_STORE)
+    """The message table: the compacted rows and the first later write of each other event id."""
+    path = f"{root.rstrip('/')}/{MESSAGES}"
+    version = layout.current_version(spark, path)
+    compacted, upto = (None, None) if version is None else (
+        spark.read.schema(schemas.MESSAGE_STORE).parquet(version[0]), version[1])
+    return store.first_stored(layout.read_batches(spark, path, schemas.MESSAGE_STORE, after=upto), compacted)
+
+
+def compact_chat_messages(spark: SparkSession, root: str, before_switch: Callable[[], None] | None = None) -> None:
+    """Fold the messages stored so far into one folder and switch all readers to it.
+
+    Safe while the message job runs: batches committed meanwhile stay batches.
+    Stopped at any point, it leaves readers as they were and can be run again.
+    """
+    path = f"{root.rstrip('/')}/{MESSAGES}"
+    # The last batch is read before the rows, so that no later one counts as compacted.
+    commits = layout.committed_attempts(spark, layout.commit_log_path(path))
+    upto = None if commits is None else commits.agg(F.max(layout.BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return
+    version = layout.current_version(spark, path)
+    compacted = None if version is None else spark.read.schema(schemas.MESSAGE_STORE).parquet(version[0])
+    batches = layout.read_batches(spark, path, schemas.MESSAGE_STORE, commits, after=version and version[1])
+    rows = store.first_stored(batches.where(F.col(layout.BATCH_COLUMN) <= upto), compacted)
+    layout.write_version(spark, path, upto, lambda folder: (
+        rows.withColumn("event_date", utc_date("event_time")).write
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("event_date").parquet(folder)), before_switch)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +175,7 @@ def start_window_counts(log_stream: DataFrame, table_path: str, checkpoint: str,
 
 def read_window_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The count table: the latest total of every four-part key."""
-    return store.latest_totals(layout.read_batches(spark, table_path, schemas.COUNT_TABLE))
+    return store.latest_totals(layout.read_batches(spark, table_path, schemas.COUNT_TABLE, with_query=True))
 
 
 def start_console_counts(log_stream: DataFrame, size: str = rollups.MINUTE,
@@ -160,6 +187,118 @@ def start_console_counts(log_stream: DataFrame, size: str = rollups.MINUTE,
             .trigger(processingTime=every).start())
 
 
+# --- all chat tables from one reading -------------------------------------------
+
+MINUTE_COUNTS = "messages_per_minute"
+FIVE_SECOND_COUNTS = "messages_every_five_seconds"
+CHAT_TABLES = {MESSAGES: schemas.MESSAGE_STORE, REJECTS: schemas.REJECTS,
+               MINUTE_COUNTS: schemas.COUNT_TABLE, FIVE_SECOND_COUNTS: schemas.COUNT_TABLE}
+
+
+class ChatTablesSink:
+    """``foreachBatch`` sink that fills the message, reject and both count tables.
+
+    Each record is parsed once for all tables, and one commit makes a batch of
+    all four visible.  Count tables hold what each batch adds, so a record counts
+    however late it comes.  ``before_commit`` runs when all folders are written.
+    """
+
+    def __init__(self, root: str, known_sessions: Callable[[], DataFrame],
+                 before_commit: Callable[[int], None] | None = None):
+        self.root = root.rstrip("/")
+        self.known_sessions = known_sessions
+        self.before_commit = before_commit
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = (ingest.parse_records(batch)
+                  .withColumn("value", F.when(~ingest.is_valid(), F.col("value")))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        valid = parsed.where(ingest.is_valid())
+        messages = store.guard_session_ids(store.first_write_per_event(valid), self.known_sessions())
+        rows = {MESSAGES: store.stored_message_rows(messages), REJECTS: ingest.rejected_events(parsed)}
+        for name, size in ((MINUTE_COUNTS, rollups.MINUTE), (FIVE_SECOND_COUNTS, rollups.FIVE_SECONDS)):
+            rows[name] = rollups.count_rows(rollups.window_counts(valid, size))
+        try:
+            layout.write_tables({f"{self.root}/{name}": table for name, table in rows.items()},
+                                f"{self.root}/commits", batch_id, self.before_commit)
+        finally:
+            parsed.unpersist()
+
+
+def start_chat_tables(log_stream: DataFrame, root: str, checkpoint: str, known_sessions: Callable[[], DataFrame],
+                      trigger: Trigger | None = None,
+                      before_commit: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Stream chat-log records into all four chat tables."""
+    sink = ChatTablesSink(root, known_sessions, before_commit)
+    return _start(log_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def start_published_chat_tables(spark: SparkSession, collector_root: str, root: str, checkpoint: str,
+                                known_sessions: Callable[[], DataFrame],
+                                trigger: Trigger | None = None) -> StreamingQuery:
+    """Stream the records that a frame collector published into all four chat tables.
+
+    The stream follows the collector's commits, so that records of an attempt cut
+    short are never read.  A record's frame number is its offset.
+    """
+    path = f"{collector_root.rstrip('/')}/{PUBLISHED}"
+    sink = ChatTablesSink(root, known_sessions)
+
+    def read_back(commits: DataFrame, batch_id: int) -> None:
+        records = layout.read_commits(spark, path, schemas.PUBLISHED, commits)
+        sink(records.select(F.col("frame_id").alias("record_offset"), F.lit(None).cast("int").alias("topic_partition"),
+                            F.lit(None).cast("timestamp").alias("published_at"), "value"), batch_id)
+
+    return _start(layout.stream_commits(spark, path).writeStream.foreachBatch(read_back), checkpoint, trigger)
+
+
+def read_chat_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four chat tables by name, all as of the same batch."""
+    root = root.rstrip("/")
+    commits = layout.committed_attempts(spark, f"{root}/commits")
+    if commits is None:
+        commits = spark.createDataFrame([], layout.COMMITS).drop("query_batch")
+    rows = {name: layout.read_batches(spark, f"{root}/{name}", schema, commits) for name, schema in CHAT_TABLES.items()}
+    return {MESSAGES: store.first_stored(rows[MESSAGES], None), REJECTS: rows[REJECTS].drop(layout.BATCH_COLUMN),
+            MINUTE_COUNTS: store.added_counts(rows[MINUTE_COUNTS]),
+            FIVE_SECOND_COUNTS: store.added_counts(rows[FIVE_SECOND_COUNTS])}
+
+
+# --- first deliveries of a partitioned topic ------------------------------------
+
+DELIVERY_ORDER = ["published_at", "topic_partition", "record_offset"]
+
+
+def start_topic_deliveries(log_stream: DataFrame, root: str, checkpoint: str,
+                           trigger: Trigger | None = None) -> StreamingQuery:
+    """Stream a partitioned chat topic into a table of each event's deliveries.
+
+    Offsets order records within a partition only, so the first delivery is that
+    of the earliest broker time.  A later trigger may bring an earlier delivery;
+    each batch stores its own first ones and ``read_topic_deliveries`` decides.
+    """
+    root = root.rstrip("/")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = ingest.parse_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        firsts = store.first_by(parsed.where(ingest.is_valid()), ["event_id"], DELIVERY_ORDER,
+                                [f.name for f in schemas.DELIVERIES.fields])
+        try:
+            layout.write_tables({f"{root}/{MESSAGES}": firsts, f"{root}/{REJECTS}": ingest.rejected_events(parsed)},
+                                f"{root}/commits", batch_id)
+        finally:
+            parsed.unpersist()
+
+    return _start(log_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def read_topic_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's first delivery among all batches."""
+    commits = layout.committed_attempts(spark, f"{root.rstrip('/')}/commits")
+    rows = layout.read_batches(spark, f"{root.rstrip('/')}/{MESSAGES}", schemas.DELIVERIES, commits)
+    return store.first_by(rows, ["event_id"], DELIVERY_ORDER, [f.name for f in schemas.DELIVERIES.fields])
+
+
 # --- sessions -------------------------------------------------------------------
 
 def start_session_tracker(poll_stream: DataFrame, root: str, checkpoint: str,

@@ -13,15 +13,23 @@ streaming query and that query's own batch number.  A query started with a new
 checkpoint is another query, so its batches are written though they count from
 0 again, and the table's key rule settles what they repeat.
 
+Tables may share a commit log.  One row then commits a batch of all of them, so
+readers that read the log once see all tables as of the same batch.
+
 The table is the union of its committed batches, resolved on read by its
-key rule (first write, last total, session log).  Compaction folds the
-batches into a new single table.  Per-batch folders written by other tools
-(``<table>/batch_id=<n>`` with no commit log) are read as they are.
+key rule (first write, last total, session log).  Compaction writes the
+resolved rows to a new folder, ``<table>.compacted/<id>``, and then names it in
+the table's version log, ``<table>.versions``, with the last batch it holds.
+That one row switches readers to the new folder and the batches after it.  A
+compaction cut short leaves a folder that no version names.  Per-batch folders
+written by other tools (``<table>/batch_id=<n>`` with no commit log) are read as
+they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +46,11 @@ COMMITS = T.StructType([
     T.StructField("query_batch", T.LongType()),
 ])
 
+VERSIONS = T.StructType([
+    T.StructField("folder", T.StringType()),
+    T.StructField("upto", T.LongType()),
+])
+
 # Spark names the running query here while it calls a foreachBatch function.
 QUERY_PROPERTY = "sql.streaming.queryId"
 
@@ -61,26 +74,33 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return None
 
 
-def committed_attempts(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """One committed attempt per batch, or None for a table without a log."""
-    log = _read_or_none(spark, commit_log_path(table_path), COMMITS)
+def committed_attempts(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """One committed attempt per batch and the query that wrote it; None without a log."""
+    log = _read_or_none(spark, log_path, COMMITS)
     if log is None:
         return None
-    return log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return (log.groupBy(BATCH_COLUMN).agg(F.min(F.struct(ATTEMPT_COLUMN, "query")).alias("first"))
+            .select(BATCH_COLUMN, f"first.{ATTEMPT_COLUMN}", "first.query"))
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch once: a new attempt folder, then its commit.
+    """Write one micro-batch of a table once: a new attempt folder, then its commit."""
+    write_tables({table_path: df}, commit_log_path(table_path), batch_id)
 
-    ``batch_id`` is the running query's own number.  A batch that this query has
-    committed (a replay after a restart) writes nothing.  Spark's commit
-    protocol makes the attempt folder complete before the commit row is
-    appended.
+
+def write_tables(tables: Mapping[str, DataFrame], log_path: str, batch_id: int,
+                 before_commit: Callable[[int], None] | None = None) -> None:
+    """Write one micro-batch of several tables, then one commit for all.
+
+    ``tables`` maps table paths to rows.  ``batch_id`` is the running query's own
+    number.  A batch that this query has committed (a replay after a restart)
+    writes nothing.  Spark's commit protocol makes the attempt folders complete
+    before the commit row is appended; ``before_commit`` runs between the two.
     """
-    spark = df.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     query = spark.sparkContext.getLocalProperty(QUERY_PROPERTY) or ""
     number = 0
-    log = _read_or_none(spark, commit_log_path(table_path), COMMITS)
+    log = _read_or_none(spark, log_path, COMMITS)
     if log is not None:
         mine = (F.col("query") == query) & (F.col("query_batch") == int(batch_id))
         last, done = log.agg(F.max(BATCH_COLUMN), F.coalesce(F.bool_or(mine), F.lit(False))).first()
@@ -88,30 +108,71 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
             return
         number = 0 if last is None else last + 1
     attempt = uuid.uuid4().hex
-    table_path = table_path.rstrip("/")
-    df.write.parquet(f"{table_path}/{BATCH_COLUMN}={number}/{ATTEMPT_COLUMN}={attempt}")
+    for table_path, rows in tables.items():
+        rows.write.parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={number}/{ATTEMPT_COLUMN}={attempt}")
+    if before_commit is not None:
+        before_commit(batch_id)
     (spark.createDataFrame([(number, attempt, query, int(batch_id))], COMMITS)
-     .write.mode("append").parquet(commit_log_path(table_path)))
+     .write.mode("append").parquet(log_path))
 
 
-def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+def read_batches(spark: SparkSession, table_path: str, schema: T.StructType,
+                 commits: DataFrame | None = None, after: int | None = None, with_query: bool = False) -> DataFrame:
     """Every committed batch of a table, with its ``batch_id`` column.
 
     ``schema`` lists the data columns; a table with no batch yet reads as an
-    empty DataFrame of that schema.  The commit log is one row per batch, so
-    the join that keeps committed attempts is normally a broadcast.
+    empty DataFrame of that schema.  ``commits`` are the committed attempts, by
+    default those of the table's own log; with ``after`` only later batches are
+    read, and ``with_query`` adds the id of the query that wrote each.  The commit
+    log is one row per batch, so the join that keeps committed attempts is normally
+    a broadcast.
     """
+    names = [f.name for f in schema.fields] + [BATCH_COLUMN] + ["query"] * with_query
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    commits = committed_attempts(spark, table_path)
     if commits is None:
-        plain = _read_or_none(spark, table_path, full)
-        return plain if plain is not None else spark.createDataFrame([], full)
-    with_attempt = T.StructType(full.fields + [T.StructField(ATTEMPT_COLUMN, T.StringType())])
-    data = _read_or_none(spark, table_path, with_attempt)
-    if data is None:
-        return spark.createDataFrame([], full)
-    return data.join(commits, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(
-        *[f.name for f in full.fields])
+        commits = committed_attempts(spark, commit_log_path(table_path))
+    if commits is None:
+        rows = _read_or_none(spark, table_path, full)
+        rows = (rows if rows is not None else spark.createDataFrame([], full)).withColumn("query", F.lit(""))
+    else:
+        with_attempt = T.StructType(full.fields + [T.StructField(ATTEMPT_COLUMN, T.StringType())])
+        rows = _read_or_none(spark, table_path, with_attempt)
+        rows = rows if rows is not None else spark.createDataFrame([], with_attempt)
+        rows = rows.join(commits, [BATCH_COLUMN, ATTEMPT_COLUMN])
+    if after is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) > after)
+    return rows.select(*names)
+
+
+def stream_commits(spark: SparkSession, table_path: str) -> DataFrame:
+    """A table's commits as a stream: one row for each batch written, in any number of triggers."""
+    # The pattern matches the log alone, which need not exist yet.
+    return spark.readStream.schema(COMMITS).parquet(f"{commit_log_path(table_path)[:-1]}[s]")
+
+
+def read_commits(spark: SparkSession, table_path: str, schema: T.StructType, commits: DataFrame) -> DataFrame:
+    """The rows of the given commits only, one folder for each."""
+    folders = [f"{table_path.rstrip('/')}/{BATCH_COLUMN}={r[BATCH_COLUMN]}/{ATTEMPT_COLUMN}={r[ATTEMPT_COLUMN]}"
+               for r in commits.select(BATCH_COLUMN, ATTEMPT_COLUMN).distinct().collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def current_version(spark: SparkSession, table_path: str) -> tuple[str, int] | None:
+    """The compacted folder that readers use and the last batch it holds."""
+    log = _read_or_none(spark, f"{table_path.rstrip('/')}.versions", VERSIONS)
+    row = None if log is None else log.orderBy(F.desc("upto"), "folder").first()
+    return None if row is None else (f"{table_path.rstrip('/')}.compacted/{row.folder}", row.upto)
+
+
+def write_version(spark: SparkSession, table_path: str, upto: int, write: Callable[[str], None],
+                  before_switch: Callable[[], None] | None = None) -> None:
+    """Have ``write`` fill a new folder with all rows up to batch ``upto``, then switch readers to it."""
+    folder = uuid.uuid4().hex
+    write(f"{table_path.rstrip('/')}.compacted/{folder}")
+    if before_switch is not None:
+        before_switch()
+    (spark.createDataFrame([(folder, upto)], VERSIONS).coalesce(1)
+     .write.mode("append").parquet(f"{table_path.rstrip('/')}.versions"))
 
 
 def table_glob(folder: str, name: str) -> str:

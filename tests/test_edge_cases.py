@@ -35,7 +35,7 @@ def chat_log(spark, values, published=None):
     return spark.createDataFrame(rows, schemas.CHAT_LOG)
 
 
-def event(eid, minute=0.0, second=0.0, channel="42", stream=None, text="hi"):
+def event(eid, minute=0.0, second=0.0, channel="7301", stream=None, text="hi"):
     ts = at(minute, second).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     return {"event_id": eid, "channel_id": channel, "channel_name": "Chan", "stream_id": stream,
             "user_id": "7", "username": "viewer", "text": text, "timestamp": ts}
@@ -43,42 +43,53 @@ def event(eid, minute=0.0, second=0.0, channel="42", stream=None, text="hi"):
 
 # --- one poll history ---------------------------------------------------------
 
-HISTORY = [  # minute, ok, live session of channel 42
-    (1, True, "100"), (2, True, "100"), (3, False, None), (4, True, "101"),
-    (5, True, None), (6, True, "101"), (7, True, None), (8, True, "102"),
+# Poll id, minute, and the live session of each channel; None for a failed poll.
+# Two polls share a minute, a session comes back after its end, and one is never closed.
+POLLS = [
+    (11, 2, {"north": "morning"}),
+    (12, 7, {"south": "warm-up", "north": "morning"}),
+    (13, 7, {"south": "concert"}),
+    (14, 12, None),
+    (15, 17, {"north": "morning", "south": "concert"}),
+    (16, 22, {}),
+    (17, 27, {"north": "evening"}),
 ]
 
 
 @pytest.fixture(scope="module")
 def history(spark):
-    rows = [(k, at(m), ok, ["42"],
-             ([{"id": s, "user_id": "42", "user_name": "Chan",
-                "started_at": "2026-09-06T00:00:00Z"}] if s else []) if ok else None)
-            for k, (m, ok, s) in enumerate(HISTORY)]
+    def entries(live):
+        return [{"id": session, "user_id": channel, "user_name": channel.title(),
+                 "started_at": "2026-09-05T21:14:00Z"} for channel, session in live.items()]
+
+    rows = [(poll, at(minute), live is not None, ["north", "south"], None if live is None else entries(live))
+            for poll, minute, live in POLLS]
     return spark.createDataFrame(rows, schemas.STATUS_POLLS)
 
 
 def test_history_sessions(spark, history):
     empty = spark.createDataFrame([], schemas.SESSION_STORE)
     got = {r["stream_id"]: r["ended_at"] for r in S.session_table(history, empty).collect()}
-    assert got == {"100": at(4), "101": at(5), "102": None}
+    assert got == {"morning": at(7), "warm-up": at(7), "concert": at(22), "evening": None}
 
 
 def test_history_tags(spark, history):
-    minutes = [0, 1, 2, 3, 4, 5, 6, 7, 8]
-    log = chat_log(spark, [event(f"m{m}", m, 30) for m in minutes])
-    valid = ingest.valid_events(log)
+    want = {("north", 1): None, ("north", 3): "morning", ("north", 8): None, ("north", 18): "morning",
+            ("north", 24): None, ("north", 28): "evening", ("south", 3): None, ("south", 7): "concert",
+            ("south", 13): "concert", ("south", 23): None}
+    valid = ingest.valid_events(chat_log(spark, [event(f"{c} {m}", m, 30, channel=c) for c, m in want]))
     got = {r["event_id"]: r["stream_id"] for r in S.tag_messages(valid, history).collect()}
-    assert got == {"m0": None, "m1": "100", "m2": "100", "m3": "100", "m4": "101",
-                   "m5": None, "m6": "101", "m7": None, "m8": "102"}
+    assert got == {f"{c} {m}": session for (c, m), session in want.items()}
+    logged = S.tag_with_intervals(valid, S.intervals_from_transitions(S.session_transitions(history)))
+    assert {r["event_id"]: r["derived_stream_id"] for r in logged.collect()} == got
 
 
 # --- parsing --------------------------------------------------------------------
 
 def test_parse_edge_cases(spark):
     values = [
-        {**event("e1", text="first"), "channel_id": 42, "extra": [1, 2]},
-        {**event("e1", text="second"), "channel_id": 42},
+        {**event("e1", text="first"), "channel_id": 7301, "extra": [1, 2]},
+        {**event("e1", text="second"), "channel_id": 7301},
         "{oops",
         "",
         {**event("e3", channel="1"), "timestamp": "nope"},
@@ -90,7 +101,7 @@ def test_parse_edge_cases(spark):
     ]
     log = chat_log(spark, values)
     parsed = {r["record_offset"]: r for r in ingest.parse_chat_events(log).collect()}
-    assert parsed[0]["channel_id"] == "42"
+    assert parsed[0]["channel_id"] == "7301"
     assert parsed[5]["event_time"] == at(0, 1)
     assert parsed[6]["event_time"] == at(0, 1.123456)
     rejects = {r["record_offset"]: (r["reason"], r["raw"])
@@ -102,17 +113,26 @@ def test_parse_edge_cases(spark):
     valid = ingest.valid_events(log)
     firsts = {r["event_id"]: r["text"] for r in store.first_write_per_event(valid).collect()}
     assert firsts["e1"] == "first"
-    counts = rollups.messages_per_minute(valid).where(F.col("channel_id") == "42").collect()
+    counts = rollups.messages_per_minute(valid).where(F.col("channel_id") == "7301").collect()
     assert sum(r["message_count"] for r in counts) == 2
 
 
 @pytest.mark.parametrize("value", ["{} xyz", "{}{}", "{}}", "{'event_id': 'a'}", '{"event_id": NaN}', "[{}]", "1", '"a"',
-                                   "{},{}", "{"])
+                                   "{},{}", "{", '{"event_id":"1"}],"x":[1', '{"event_id":"1"},"value":{"event_id":"2"}',
+                                   '{"event_id": 01}'])
 def test_malformed_json_is_no_event(spark, value):
     rows = spark.createDataFrame([(value,)], "json string")
     assert rows.select(json_object(F.col("json"), schemas.CHAT_EVENT).isNull()).first()[0]
 
 
+@pytest.mark.parametrize("number", ["1.50", "1e5", "-0.10", "42", "12345678901234567890123"])
+def test_numbers_keep_their_text(spark, number):
+    value = f'{{"event_id" : {number},"text":"\\"event_id\\": 1.50","user_id":"1.50"}}'
+    rows = spark.createDataFrame([(value,)], "json string")
+    event_ = rows.select(json_object(F.col("json"), schemas.CHAT_EVENT).alias("e")).first().e
+    assert (event_.event_id, event_.text, event_.user_id) == (number, '"event_id": 1.50', "1.50")
+
+
 @pytest.mark.parametrize("text,want", [
     ("2026-09-05T00:00Z", "2026-09-05 00:00:00"), ("2026-09-05T08:00+08:00", "2026-09-05 00:00:00"),
     ("2026-09-05T01:02:03.1234567Z", "2026-09-05 01:02:03.123456"), ("12:30:00", None), ("T12:30", None), ("2026", None),
@@ -132,7 +152,7 @@ def test_window_edge(spark):
 # --- session minutes and names -----------------------------------------------------
 
 def test_stream_minute_floors_fractions_and_negatives(spark):
-    sessions = spark.createDataFrame([("100", "42", "o'brien", at(0, 0.5), None)],
+    sessions = spark.createDataFrame([("100", "7301", "o'brien", at(0, 0.5), None)],
                                      schemas.SESSION_STORE)
     messages = spark.createDataFrame(
         [("before", "100", at(0, 0.0)), ("within", "100", at(1, 0.1))],
@@ -150,7 +170,7 @@ def test_control_frames_give_no_rows(spark):
         if sub:
             meta["subscription_type"] = sub
         return json.dumps({"metadata": meta, "payload": {
-            "event": {"message_id": "x", "broadcaster_user_id": "42",
+            "event": {"message_id": "x", "broadcaster_user_id": "7301",
                       "message": {"text": "hi"}}}})
     rows = [frame("session_welcome"), frame("session_keepalive"), frame("session_reconnect"),
             frame("notification", "channel.follow"), frame("revocation", "channel.chat.message"),
@@ -159,7 +179,7 @@ def test_control_frames_give_no_rows(spark):
     assert [r["frame_id"] for r in frames.route_frames(df).collect()] == [5]
     flat = frames.flatten_chat_frames(df).collect()
     assert [(r["event_id"], r["channel_id"], r["text"], r["stream_id"]) for r in flat] == \
-        [("x", "42", "hi", None)]
+        [("x", "7301", "hi", None)]
 
 
 # --- empty input ------------------------------------------------------------------------
