@@ -13,7 +13,6 @@ import bisect
 import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,13 +67,12 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[int,
     return runs
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Callable[[str], list[int]]:
     """Text to token ids by a tokenizer file, without added special tokens.
 
     Byte-level BPE files whose ids follow their merges are run by tiktoken,
-    several times faster than and equal to the general library, which runs all
-    other files.
+    several times faster than and equal to the general library.  That runs all other
+    files, and texts with so much white space in a row that tiktoken gives up.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -83,10 +81,16 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     merges = [x if isinstance(x, str) else " ".join(x) for x in model.get("merges", [])]
     plain = (model.get("type", "BPE") == "BPE" and before.get("type") == "ByteLevel" and not before["add_prefix_space"]
              and not spec.get("normalizer") and all(vocab.get(m.replace(" ", "")) == 256 + i for i, m in enumerate(merges)))
+    general = []  # loaded on first use
+
+    def encode(text: str) -> list[int]:
+        if not general:
+            from tokenizers import Tokenizer
+            general.append(Tokenizer.from_file(path))
+        return general[0].encode(text, add_special_tokens=False).ids
+
     if not plain:
-        from tokenizers import Tokenizer
-        general = Tokenizer.from_file(path)
-        return lambda text: general.encode(text, add_special_tokens=False).ids
+        return encode
     import tiktoken
     special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
     # Printable Latin-1 characters stand for their own byte, and those from 256 on for the other bytes in order.
@@ -94,7 +98,14 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(own)))}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if token not in special}
     fast = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: fast.encode(text, allowed_special="all")
+
+    def encode_fast(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return encode(text)
+
+    return encode_fast
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_column: str, text_column: str,
