@@ -7,10 +7,11 @@ itself, taken in column blocks.
    share one of their first ``|A| - ceil(t |A|) + 1`` n-grams in that order, so
    the first block holds these prefixes only.  Shuffled packed by hash range,
    it shrinks at once to the n-grams that several documents hold.
-2. Two bounds on the overlap drop most pairs below the size-derived minimum:
-   what may follow the first n-gram in common, and the parities of
-   column groups, as each group of unequal parity holds an n-gram that only one
-   side has.
+   Of n-grams that the same documents hold, one is enough.
+2. Two bounds on the overlap drop most pairs below the size-derived minimum
+   within the join that finds them: what may follow the first n-gram in common,
+   and the parities of column groups, as each group of unequal parity holds an
+   n-gram that only one side has.
 3. All columns are multiplied for the pairs left, which gives the exact overlap.
 
 Groups of thousands of copies would give millions of pairs.  Equal sets become
@@ -205,10 +206,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sizes = found.where("kind = 0").selectExpr("a AS id", "b AS n", "c", "d")
     same = sizes.where("n > 0").groupBy("n", "c", "d").agg(F.min("id").alias("first"))
     copies = materialize(spark, sizes.join(same, ["n", "c", "d"]).select("id", "first", "n"), "copies")
+    parities = found.where("kind = 0 AND b > 0").selectExpr("a AS id", "b AS n", "parity")
     entries = materialize(
         spark, found.where("kind = 1").selectExpr("a AS gram", "b AS id", "c AS place").dropDuplicates(["gram", "id"])
         .join(copies.where("id = first").select("id", "n").distinct(), "id"), "entries")
-    parities = found.where("kind = 0 AND b > 0").selectExpr("a AS id", "b AS n", "parity")
+    entries = materialize(spark, _one_gram_per_list(entries).join(parities.selectExpr("id", f"""
+        transform(sequence(0, {PARITY_WORDS - 1}), i -> aggregate(
+            sequence(i, size(parity) - 1, {PARITY_WORDS}), 0L, (x, j) -> x ^ parity[j])) AS odd""")
+        .dropDuplicates(["id"]), "id"), "entries")
     links = _links(known, entries, parities, size, percent)
     groups = connected_components(copies.where("id <> first").selectExpr("id AS a", "first AS b").union(links))
     component = (sizes.select("id", F.col("n").alias("n_shingles"))
@@ -221,6 +226,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     return component.union(unknown)
 
 
+def _one_gram_per_list(entries: DataFrame) -> DataFrame:
+    """Of n-grams with the same documents, the entries of the first in column order.
+
+    Pairs that have another of them in common have this one too, and earlier.  Lists
+    are told apart by length and a 128-bit signature.
+    """
+    first = (entries.groupBy("gram").agg(F.count("*").alias("k"), F.bit_xor(F.xxhash64("id")).alias("x"),
+                                         F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+             .where("k > 1").groupBy("k", "x", "y").agg(F.min("gram").alias("gram")))
+    return entries.join(first, "gram", "left_semi")
+
+
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``texts`` with one of the ids; most others are left out before texts are shuffled.
 
@@ -239,12 +256,15 @@ def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, entries: DataFrame, parities: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all documents which similar pairs connect.
 
-    ``entries``: shared prefix n-grams ``(id, n, gram, place)`` of distinct sets;
-    ``parities``: ``(id, n, parity)`` of all sets.
+    ``entries``: shared prefix n-grams ``(id, n, gram, place, odd)`` of distinct sets,
+    where ``odd`` are the parities of PARITY_WORDS * 64 groups; ``parities``:
+    ``(id, n, parity)`` of all sets, in more groups for large ones.
     """
     spark = texts.sparkSession
     # If this is the first n-gram in common, the rest of the shorter side bounds the overlap.
-    alike = f"least(n - place, m - other_place) * {100 + percent} >= {percent} * (n + m)"
+    apart = " + ".join(f"bit_count(odd[{i}] ^ other_odd[{i}])" for i in range(PARITY_WORDS))
+    alike = (f"least(n - place, m - other_place) * {100 + percent} >= {percent} * (n + m) "
+             f"AND (n + m - ({apart})) * {100 + percent} >= {2 * percent} * (n + m)")
 
     def similar(pairs: DataFrame) -> DataFrame:
         one, two = (parities.toDF(*names) for names in (("a", "n", "p"), ("b", "m", "q")))
@@ -272,14 +292,17 @@ def _links(texts: DataFrame, entries: DataFrame, parities: DataFrame, size: int,
         if not left:
             break
         if left <= PAIRS_PER_ENTRY * rows or before is not None and left > before / 2:
-            one = members.selectExpr("gram", "id AS a", "n", "place", "component AS x")
-            two = members.selectExpr("gram", "id AS b", "n AS m", "place AS other_place", "component AS y")
+            one = members.selectExpr("gram", "id AS a", "n", "place", "odd", "component AS x")
+            two = members.selectExpr("gram", "id AS b", "n AS m", "place AS other_place", "odd AS other_odd",
+                                     "component AS y")
             pairs = one.join(two, "gram").where(f"a < b AND x <> y AND {alike}").select("a", "b").distinct()
             links.append(materialize(spark, similar(pairs), "links"))
             break
         order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        pivots = (members.groupBy("gram").agg(F.min(F.struct(order.alias("o"), "id", "n", "place", "component")).alias("p"))
-                  .selectExpr("gram", "p.id AS b", "p.n AS m", "p.place AS other_place", "p.component AS y"))
+        pivots = (members.groupBy("gram").agg(F.min(F.struct(
+                      order.alias("o"), "id", "n", "place", "odd", "component")).alias("p"))
+                  .selectExpr("gram", "p.id AS b", "p.n AS m", "p.place AS other_place", "p.odd AS other_odd",
+                              "p.component AS y"))
         pairs = (members.join(pivots, "gram").where(f"component <> y AND {alike}")
                  .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
         links.append(materialize(spark, similar(pairs), "links"))
