@@ -73,3 +73,56 @@ def top_words_per_hour(events: DataFrame, limit: int = 10) -> DataFrame:
     order = Window.partitionBy("channel_id", "hour").orderBy(F.col("chatters").desc(), "word")
     return (used.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
             .select("channel_id", "hour", "rank", "word", "chatters"))
+
+
+def audience_moves(messages: DataFrame, sessions: DataFrame, minutes: int = 30) -> DataFrame:
+    """Where the chatters of each ended session write next, within ``minutes`` of its end.
+
+    Only a chatter's first message in another channel counts.  Chatters meet their
+    messages by user and stretch of time, so neither a busy session nor a busy
+    chatter gathers a whole history in one task.
+    """
+    span = minutes * 60 * MICROS_PER_SECOND
+    chatters = (messages.where(F.col("user_id").isNotNull()).select("stream_id", "user_id").distinct()
+                .join(sessions.where(F.col("ended_at").isNotNull()).select(
+                    "stream_id", F.col("channel_id").alias("_home"), "ended_at"), "stream_id"))
+    end = floor_div_micros(F.unix_micros("ended_at"), span)
+    written = messages.select("user_id", floor_div_micros(F.unix_micros("event_time"), span).alias("_stretch"),
+                              "event_time", "event_id", "channel_id")
+    after = F.unix_micros("event_time") - F.unix_micros("ended_at")
+    moves = (chatters.withColumn("_stretch", F.explode(F.array(end, end + 1)))
+             .join(written, ["user_id", "_stretch"])
+             .where((after >= 0) & (after < span) & (F.col("channel_id") != F.col("_home")))
+             .groupBy("stream_id", "_home", "user_id")
+             .agg(F.min(F.struct("event_time", "event_id", "channel_id")).alias("_next"))
+             .groupBy("stream_id", "_home", F.col("_next.channel_id").alias("next_channel_id"))
+             .agg(F.count(F.lit(1)).alias("moved_chatters")))
+    totals = chatters.groupBy("stream_id").agg(F.count(F.lit(1)).alias("chatters"))
+    return (moves.join(totals, "stream_id")
+            .select("stream_id", F.col("_home").alias("channel_id"), "next_channel_id", "moved_chatters", "chatters"))
+
+
+def copied_message_waves(events: DataFrame, gap_seconds: int = 300, min_chatters: int = 3) -> DataFrame:
+    """Texts that several chatters post in one channel, each at most ``gap_seconds`` after the one before.
+
+    Texts are compared exactly; those of white space alone are left out.  Messages
+    of one stretch of ``gap_seconds`` always belong together, so waves are built
+    from one row per stretch, however often a text is repeated.
+    """
+    gap = gap_seconds * MICROS_PER_SECOND
+    at = F.unix_micros("event_time")
+    keys = ["channel_id", "text", "_stretch"]
+    posted = (events.where(F.col("user_id").isNotNull() & F.col("text").rlike("[^ \t\n\r]"))
+              .groupBy("channel_id", "text", floor_div_micros(at, gap).alias("_stretch"), "user_id")
+              .agg(F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_n")))
+    by_time = Window.partitionBy("channel_id", "text").orderBy("_stretch")
+    starts = F.col("_first") - F.lag("_last").over(by_time) > gap
+    waves = (posted.groupBy(*keys).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+             .withColumn("_new", F.coalesce(starts, F.lit(True)).cast("int"))
+             .withColumn("_wave", F.sum("_new").over(by_time)).select(*keys, "_wave"))
+    return (posted.join(waves, keys).groupBy("channel_id", "text", "_wave", "user_id")
+            .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
+            .groupBy("channel_id", "text", "_wave")
+            .agg(F.timestamp_micros(F.min("_first")).alias("started_at"), F.timestamp_micros(F.max("_last")).alias("ended_at"),
+                 F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("chatters"))
+            .where(F.col("chatters") >= min_chatters).drop("_wave"))

@@ -451,3 +451,14 @@ def chat_spikes(spark: SparkSession, folder: str, min_count: int = 3, factor: fl
 def top_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The ten words or emotes that most chatters used in each channel and hour."""
     return audience.top_words_per_hour(ChatInputs(spark, folder).first_writes)
+
+
+def audience_moves(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """In which other channels the chatters of a broadcast write next once it has ended."""
+    t = ChatInputs(spark, folder)
+    return audience.audience_moves(t.session_messages, t.stream_sessions, minutes)
+
+
+def copied_message_waves(spark: SparkSession, folder: str, gap_seconds: int = 300, min_chatters: int = 3) -> DataFrame:
+    """Texts that several chatters post in one channel within minutes."""
+    return audience.copied_message_waves(ChatInputs(spark, folder).first_writes, gap_seconds, min_chatters)
