@@ -15,6 +15,7 @@ from chatpulse.functions import MICROS_PER_MINUTE, floor_div_micros, micros_betw
 
 LATEST_LIMIT = 25
 CHANNEL_LIST_LIMIT = 50
+SESSION_PARTS = 16
 
 
 def latest_messages(messages: DataFrame, limit: int = LATEST_LIMIT) -> DataFrame:
@@ -45,10 +46,16 @@ def total_messages(messages: DataFrame) -> DataFrame:
 
 
 def messages_with_sessions(messages: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Messages joined to their session; untagged messages drop out."""
-    s = sessions.select("stream_id", "channel_name", "started_at")
-    return (messages.select("event_id", "stream_id", "event_time")
-            .join(s, "stream_id", "inner")
+    """Messages joined to their session; untagged messages drop out.
+
+    One broadcast may hold a large share of all messages.  Where the sessions are
+    too many to broadcast, its messages are dealt over ``SESSION_PARTS`` tasks.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SESSION_PARTS - 1))).alias("_part")
+    s = sessions.select("stream_id", "channel_name", "started_at", parts)
+    part = F.pmod(F.xxhash64("event_id"), F.lit(SESSION_PARTS)).cast("int").alias("_part")
+    return (messages.where(F.col("stream_id").isNotNull()).select("event_id", "stream_id", "event_time", part)
+            .join(s, ["stream_id", "_part"], "inner")
             .select("event_id", "stream_id", "channel_name", "started_at", "event_time"))
 
 

@@ -81,6 +81,37 @@ def live_states(polls: DataFrame) -> DataFrame:
                     "channel_name", "started_at"))
 
 
+def paged_states(pages: DataFrame) -> DataFrame:
+    """``live_states`` of polls that were answered page by page, in any order.
+
+    A poll's time is the lowest of its pages.  A channel listed on an answered page
+    is live with its last entry.  A requested channel that no page lists is offline
+    only if the poll is complete, that is if pages 1, 2, ... are answered up to one
+    without a further cursor; otherwise the poll says nothing of it.
+    """
+    pages = pages.distinct()
+    answered = F.coalesce(F.col("ok") & F.col("data").isNotNull(), F.lit(False))
+    polls = (pages.groupBy("poll_id")
+             .agg(F.min("polled_at").alias("polled_at"),
+                  F.collect_set(F.when(answered, F.col("page_number"))).alias("_numbers"),
+                  F.min(F.when(answered & F.col("next_cursor").isNull() & (F.col("page_number") > 0),
+                               F.col("page_number"))).alias("_last"))
+             .select("poll_id", "polled_at", F.coalesce(
+                 F.size(F.filter("_numbers", lambda n: (n > 0) & (n <= F.col("_last")))) == F.col("_last"),
+                 F.lit(False)).alias("_complete")))
+    entry = ["id", "user_name", "started_at"]
+    listed = (pages.where(answered).select("poll_id", "page_number", "page_id", F.posexplode("data").alias("_at", "_e"))
+              .select("poll_id", F.col("_e.user_id").alias("channel_id"),
+                      F.struct("page_number", "page_id", "_at", *[f"_e.{c}" for c in entry]).alias("_entry")))
+    asked = pages.select("poll_id", F.explode("requested").alias("channel_id")).distinct()
+    shown = (listed.unionByName(asked, allowMissingColumns=True).where(F.col("channel_id").isNotNull())
+             .groupBy("poll_id", "channel_id").agg(F.max("_entry").alias("_entry")))
+    return (shown.join(polls, "poll_id").where(F.col("_entry").isNotNull() | F.col("_complete"))
+            .select("poll_id", "polled_at", "channel_id", F.col("_entry.id").alias("stream_id"),
+                    F.col("_entry.user_name").alias("channel_name"),
+                    iso_timestamp(F.col("_entry.started_at")).alias("started_at")))
+
+
 def normalise_snapshots(polls: DataFrame) -> DataFrame:
     """Per successful poll, one entry per live channel; the last entry wins."""
     live_ids = F.array_distinct(F.filter(F.transform(_entries(), lambda e: e["user_id"]),

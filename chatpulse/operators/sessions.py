@@ -160,6 +160,25 @@ def tag_with_intervals(events: DataFrame, intervals: DataFrame,
             .drop("_iv_channel", "_bucket", "_ev_bucket", "valid_from", "valid_to"))
 
 
+def corrected_tags(tags: DataFrame, states: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored tags that newly landed polls make wrong, with the right session.
+
+    A poll decides the tags from its own time to the channel's next poll, so only
+    those spans are compared.  ``states`` holds what all polls showed, ``new``
+    included; only channels that ``new`` covers are put in order.
+    """
+    w = Window.partitionBy("channel_id").orderBy(*_ORDER)
+    # A shown session is wrapped, to tell an offline channel from a time no new poll decides.
+    spans = (states.join(new.select("channel_id").distinct(), "channel_id", "left_semi")
+             .select("channel_id", "poll_id", F.struct("stream_id").alias("stream_id"),
+                     F.col("polled_at").alias("valid_from"), F.lead("polled_at").over(w).alias("valid_to"))
+             .join(new.select("channel_id", "poll_id").distinct(), ["channel_id", "poll_id"], "left_semi"))
+    right = F.col("derived_stream_id.stream_id")
+    return (tag_with_intervals(tags, spans)
+            .where(F.col("derived_stream_id").isNotNull() & ~right.eqNullSafe(F.col("stream_id")))
+            .withColumn("stream_id", right).drop("derived_stream_id"))
+
+
 def tag_messages(valid: DataFrame, polls: DataFrame) -> DataFrame:
     """Each valid record with the session of its channel in the latest
     successful poll at or before the record's time."""

@@ -230,6 +230,12 @@ def added_counts(batches: DataFrame) -> DataFrame:
                  F.max("updated_at").alias("updated_at")))
 
 
+def latest_tags(batches: DataFrame) -> DataFrame:
+    """The current tag of every stored record: that of the latest batch."""
+    return (batches.groupBy("record_offset", "event_id", "channel_id", "event_time")
+            .agg(F.max_by("stream_id", "batch_id").alias("stream_id")))
+
+
 def first_stored(batches: DataFrame, compacted: DataFrame | None) -> DataFrame:
     """One message row per event id: compacted rows first, then those of the earliest batch.
 

@@ -19,7 +19,7 @@ from chatpulse import config, schemas
 from chatpulse.operators import rollups, sessions
 from chatpulse.plans.inputs import ChatInputs
 from chatpulse.sources import stream_table
-from chatpulse.streaming import jobs, layout
+from chatpulse.streaming import jobs, late, layout
 
 
 def chat_log_stream(spark: SparkSession, folder: str,
@@ -82,6 +82,30 @@ def session_tracking_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_session_table(spark, f"{run_dir}/tables", t.session_store)
 
 
+def paged_session_tracking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the pages of live-status polls into the session table, from the stored one."""
+    t = ChatInputs(spark, folder)
+    run_dir = config.new_run_dir(spark, "paged-sessions")
+    pages = stream_table(spark, layout.table_glob(folder, "status_pages"), "status_pages")
+    _await(jobs.start_paged_session_tracker(pages, f"{run_dir}/tables", f"{run_dir}/checkpoint"))
+    return jobs.read_paged_session_table(spark, f"{run_dir}/tables", t.session_store)
+
+
+def run_message_tags(log_stream: DataFrame, poll_stream: DataFrame, run_dir: str, before_commit=None) -> DataFrame:
+    """Tag messages from both streams until all is read; return the tags."""
+    _await(late.start_message_tags(log_stream, poll_stream, f"{run_dir}/tables", f"{run_dir}/checkpoint",
+                                   before_commit=before_commit))
+    return late.read_message_tags(log_stream.sparkSession, f"{run_dir}/tables")
+
+
+def run_repaired_counts(spark: SparkSession, folder: str, log_stream: DataFrame, run_dir: str) -> DataFrame:
+    """Count ``log_stream`` per minute, then add what its watermark dropped."""
+    table = f"{run_dir}/tables/counts"
+    _await(jobs.start_window_counts(log_stream, table, f"{run_dir}/checkpoint", rollups.MINUTE, rollups.MINUTE_WATERMARK))
+    late.repair_window_counts(spark, table, ChatInputs(spark, folder).valid, rollups.MINUTE)
+    return late.read_repaired_counts(spark, table)
+
+
 def frame_collector_job(spark: SparkSession, folder: str) -> DataFrame:
     """Turn chat frames into tagged chat events and publish them."""
     t = ChatInputs(spark, folder)

@@ -125,6 +125,21 @@ CHAT_TOPIC = T.StructType([
 
 KNOWN_IDS = T.StructType([T.StructField("known_id", _S)])
 
+# The session that a message was tagged with; a later batch may correct it.
+MESSAGE_TAGS = T.StructType([
+    T.StructField("record_offset", T.LongType()),
+    T.StructField("event_id", _S),
+    T.StructField("channel_id", _S),
+    T.StructField("event_time", _TS),
+    T.StructField("stream_id", _S),
+])
+
+# A status poll answered page by page; the pages of a poll share its id.
+STATUS_PAGES = T.StructType(
+    [T.StructField("page_id", T.LongType()), T.StructField("poll_id", T.LongType()),
+     T.StructField("page_number", T.IntegerType())]
+    + [STATUS_POLLS[c] for c in ("polled_at", "ok", "requested", "data")] + [T.StructField("next_cursor", _S)])
+
 # What a successful poll showed for one channel; no session id means offline.
 SESSION_STATES = T.StructType([
     T.StructField("poll_id", T.LongType()),

@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "chat_topic": schemas.CHAT_TOPIC,
     "chat_frames": schemas.CHAT_FRAMES,
     "status_polls": schemas.STATUS_POLLS,
+    "status_pages": schemas.STATUS_PAGES,
     "session_store": schemas.SESSION_STORE,
 }
 

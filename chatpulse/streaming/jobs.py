@@ -318,6 +318,31 @@ def start_session_tracker(poll_stream: DataFrame, root: str, checkpoint: str,
     return _start(poll_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
+SESSION_PAGES = "status_pages"
+
+
+def start_paged_session_tracker(page_stream: DataFrame, root: str, checkpoint: str,
+                                trigger: Trigger | None = None) -> StreamingQuery:
+    """Stream the pages of live-status polls into a log.
+
+    Pages of a poll may land in different triggers and in any order;
+    ``read_paged_session_table`` puts them together.
+    """
+    path = f"{root.rstrip('/')}/{SESSION_PAGES}"
+
+    def sink(pages: DataFrame, batch_id: int) -> None:
+        layout.write_batch(pages, path, batch_id)
+
+    return _start(page_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def read_paged_session_table(spark: SparkSession, root: str, session_store: DataFrame) -> DataFrame:
+    """The session table: the stored one with the logged pages applied."""
+    pages = layout.read_batches(spark, f"{root.rstrip('/')}/{SESSION_PAGES}", schemas.STATUS_PAGES)
+    states = polls.paged_states(pages.drop(layout.BATCH_COLUMN))
+    return sessions.table_from_transitions(session_store, sessions.transitions_of_states(states, session_store))
+
+
 KNOWN_IDS = "known_session_ids"
 
 

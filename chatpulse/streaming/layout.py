@@ -107,12 +107,26 @@ def write_tables(tables: Mapping[str, DataFrame], log_path: str, batch_id: int,
         if done:
             return
         number = 0 if last is None else last + 1
+    _write_and_commit(tables, log_path, number, query, int(batch_id), before_commit)
+
+
+def append_tables(tables: Mapping[str, DataFrame], log_path: str, query: str) -> None:
+    """Write rows of several tables outside a stream, as a further batch of the run named ``query``."""
+    log = _read_or_none(next(iter(tables.values())).sparkSession, log_path, COMMITS)
+    last = None if log is None else log.agg(F.max(BATCH_COLUMN)).first()[0]
+    number = 0 if last is None else last + 1
+    _write_and_commit(tables, log_path, number, query, number)
+
+
+def _write_and_commit(tables: Mapping[str, DataFrame], log_path: str, number: int, query: str, query_batch: int,
+                      before_commit: Callable[[int], None] | None = None) -> None:
+    spark = next(iter(tables.values())).sparkSession
     attempt = uuid.uuid4().hex
     for table_path, rows in tables.items():
         rows.write.parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={number}/{ATTEMPT_COLUMN}={attempt}")
     if before_commit is not None:
-        before_commit(batch_id)
-    (spark.createDataFrame([(number, attempt, query, int(batch_id))], COMMITS)
+        before_commit(query_batch)
+    (spark.createDataFrame([(number, attempt, query, query_batch)], COMMITS)
      .write.mode("append").parquet(log_path))
 
 
