@@ -67,3 +67,19 @@ def test_filters_reach_the_poll_scan(spark, small_dir):
     plan = _plan(batch.successful_polls(spark, small_dir))
     assert "PushedFilters: [IsNotNull(ok), EqualTo(ok,true)]" in plan
     assert "requested" not in re.search(r"ReadSchema: (.*)", plan).group(1)
+
+
+def test_a_hot_session_is_dealt_over_tasks(spark, small_dir):
+    sizes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in sizes}
+    expected = sorted(map(str, batch.peak_session_minute(spark, small_dir).collect()))
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        found = batch.peak_session_minute(spark, small_dir)
+        dealt = re.findall(r"hashpartitioning\((stream_id#\d+, _part#\d+), ", _plan(found))
+        assert len(dealt) == 2
+        assert sorted(map(str, found.collect())) == expected
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
