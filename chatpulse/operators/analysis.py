@@ -67,15 +67,13 @@ def sessions_left_open(open_rows: DataFrame, snapshots: DataFrame) -> DataFrame:
             .select("stream_id", "channel_id", "started_at", "last_seen"))
 
 
-def stale_tagged_messages(joined: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Joined messages timed before their session's start or at/after its end."""
-    ends = sessions.select("stream_id", "ended_at")
+def stale_tagged_messages(joined: DataFrame) -> DataFrame:
+    """Messages, joined to their session's start and end, that lie outside the two."""
     side = (F.when(F.col("event_time") < F.col("started_at"), F.lit("before_start"))
             .when(F.col("ended_at").isNotNull() & (F.col("event_time") >= F.col("ended_at")),
                   F.lit("after_end")))
-    return (joined.join(ends, "stream_id", "left")
-            .select("event_id", "stream_id", "event_time", "started_at", "ended_at",
-                    side.alias("side"))
+    return (joined.select("event_id", "stream_id", "event_time", "started_at", "ended_at",
+                          side.alias("side"))
             .where(F.col("side").isNotNull()))
 
 

@@ -45,18 +45,20 @@ def total_messages(messages: DataFrame) -> DataFrame:
     return messages.agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
-def messages_with_sessions(messages: DataFrame, sessions: DataFrame) -> DataFrame:
+def messages_with_sessions(messages: DataFrame, sessions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages joined to their session; untagged messages drop out.
 
+    ``extra`` names further columns of the session table to add.
+
     One broadcast may hold a large share of all messages.  Where the sessions are
     too many to broadcast, its messages are dealt over ``SESSION_PARTS`` tasks.
     """
     parts = F.explode(F.sequence(F.lit(0), F.lit(SESSION_PARTS - 1))).alias("_part")
-    s = sessions.select("stream_id", "channel_name", "started_at", parts)
+    s = sessions.select("stream_id", "channel_name", "started_at", *extra, parts)
     part = F.pmod(F.xxhash64("event_id"), F.lit(SESSION_PARTS)).cast("int").alias("_part")
     return (messages.where(F.col("stream_id").isNotNull()).select("event_id", "stream_id", "event_time", part)
             .join(s, ["stream_id", "_part"], "inner")
-            .select("event_id", "stream_id", "channel_name", "started_at", "event_time"))
+            .select("event_id", "stream_id", "channel_name", "started_at", "event_time", *extra))
 
 
 def stream_minute() -> F.Column:

@@ -398,8 +398,8 @@ def session_message_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stale_tagged_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages tagged with a session they fall before or after."""
     t = ChatInputs(spark, folder)
-    joined = dashboard.messages_with_sessions(t.session_messages, t.stream_sessions)
-    return analysis.stale_tagged_messages(joined, t.stream_sessions)
+    joined = dashboard.messages_with_sessions(t.session_messages, t.stream_sessions, ("ended_at",))
+    return analysis.stale_tagged_messages(joined)
 
 
 def channel_list(spark: SparkSession, folder: str) -> DataFrame:
