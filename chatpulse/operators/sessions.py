@@ -14,7 +14,7 @@ partitioned; the intervals are small and normally broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions import MICROS_PER_DAY, floor_div_micros
@@ -125,6 +125,37 @@ def intervals_from_transitions(transitions: DataFrame) -> DataFrame:
             .where(F.col("stream_id").isNotNull()).drop(*_ORDER))
 
 
+_CHANGE = ["channel_id", *_ORDER, "stream_id"]
+
+
+def current_changes(log: DataFrame) -> DataFrame:
+    """The session changes that hold after all batches of a change log."""
+    return (log.groupBy(*_CHANGE).agg(F.max_by("removed", "batch_id").alias("removed"))
+            .where(~F.col("removed")).drop("removed"))
+
+
+def changes_since(since: Column, known: DataFrame, states: DataFrame) -> DataFrame:
+    """Where channels change session from ``since`` on.
+
+    ``states`` holds what polls from then on showed.  Before that each channel
+    shows what its last ``known`` change says, so older polls aren't needed.
+    """
+    last = (known.where(F.col("polled_at") < since).groupBy("channel_id")
+            .agg(F.max_by(F.struct(*_CHANGE), F.struct(*_ORDER)).alias("last")).select("last.*"))
+    w = Window.partitionBy("channel_id").orderBy(*_ORDER)
+    return (states.select(*_CHANGE).distinct().unionByName(last)
+            .withColumn("_previous", F.lag("stream_id").over(w))
+            .where((F.col("polled_at") >= since) & ~F.col("stream_id").eqNullSafe(F.col("_previous")))
+            .select(*_CHANGE))
+
+
+def change_log_rows(known: DataFrame, right: DataFrame) -> DataFrame:
+    """What a change log lacks to say ``right`` where it says ``known``: new changes and those taken back."""
+    return (right.withColumn("_n", F.lit(1)).unionByName(known.withColumn("_n", F.lit(-1)))
+            .groupBy(*_CHANGE).agg(F.sum("_n").alias("_n"))
+            .where("_n <> 0").select(*_CHANGE, (F.col("_n") < 0).alias("removed")))
+
+
 def tag_with_intervals(events: DataFrame, intervals: DataFrame,
                        bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Add ``derived_stream_id``: the interval covering each event's time.
@@ -164,8 +195,8 @@ def corrected_tags(tags: DataFrame, states: DataFrame, new: DataFrame) -> DataFr
     """Stored tags that newly landed polls make wrong, with the right session.
 
     A poll decides the tags from its own time to the channel's next poll, so only
-    those spans are compared.  ``states`` holds what all polls showed, ``new``
-    included; only channels that ``new`` covers are put in order.
+    those spans are compared.  ``states`` holds what polls showed from the first
+    of ``new`` on; only channels that ``new`` covers are put in order.
     """
     w = Window.partitionBy("channel_id").orderBy(*_ORDER)
     # A shown session is wrapped, to tell an offline channel from a time no new poll decides.

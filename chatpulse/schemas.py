@@ -149,3 +149,12 @@ SESSION_STATES = T.StructType([
     T.StructField("channel_name", _S),
     T.StructField("started_at", T.TimestampType()),
 ])
+
+# A log of where channels change session; a later batch may take a change back.
+SESSION_CHANGES = T.StructType([
+    T.StructField("channel_id", _S),
+    T.StructField("polled_at", T.TimestampType()),
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("stream_id", _S),
+    T.StructField("removed", T.BooleanType()),
+])

@@ -301,19 +301,64 @@ def read_topic_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 # --- sessions -------------------------------------------------------------------
 
+SESSION_CHANGES = "session_changes"
+
+
+class PollUpdate:
+    """What a batch of polls adds to the logs of poll states and session changes under ``root``.
+
+    Polls normally arrive in order, and then only each channel's last known
+    change is compared with them.  A late poll brings back the stored polls
+    since its time, which may split, merge or end sessions there.  So the cost
+    follows the new polls and their delay, not the history.
+
+    ``tables`` maps paths to the rows to write, ``changes`` are the session
+    changes that hold afterwards, and ``states`` what polls from ``since`` on
+    showed.  ``since``, the time of the earliest new poll, and ``states`` are
+    None without new polls.
+    """
+
+    def __init__(self, root: str, new: DataFrame, commits: DataFrame | None):
+        spark = new.sparkSession
+        states_path, changes_path = f"{root}/{SESSION_STATES}", f"{root}/{SESSION_CHANGES}"
+        if commits is None:
+            commits = spark.createDataFrame([], layout.COMMITS).drop("query_batch")
+        known = sessions.current_changes(layout.read_batches(spark, changes_path, schemas.SESSION_CHANGES, commits))
+        earliest = new.agg(F.min(F.unix_micros("polled_at"))).first()[0]
+        self.since = self.states = None
+        self.changes, rows = known, spark.createDataFrame([], schemas.SESSION_CHANGES)
+        if earliest is not None:
+            self.since = F.timestamp_micros(F.lit(earliest))
+            # A poll may have been delivered before.
+            stored = layout.read_batches(spark, states_path, schemas.SESSION_STATES, commits).drop(layout.BATCH_COLUMN)
+            self.states = stored.where(F.col("polled_at") >= self.since).unionByName(new).distinct()
+            right = sessions.changes_since(self.since, known, self.states)
+            rows = sessions.change_log_rows(known.where(F.col("polled_at") >= self.since), right)
+            self.changes = known.where(F.col("polled_at") < self.since).unionByName(right)
+        self.tables = {states_path: new, changes_path: rows}
+
+
 def start_session_tracker(poll_stream: DataFrame, root: str, checkpoint: str,
                           trigger: Trigger | None = None) -> StreamingQuery:
-    """Stream live-status polls into a log of what each channel showed.
-
-    Failed polls say nothing and are dropped.  Opens and closes are derived from
-    the log in ``polled_at`` order when it is read (``read_transitions``), so a
-    poll counts however late it lands.  The log has a row per poll and channel;
-    its size follows the polling rate, not the chat.
+    """Stream live-status polls into a log of what each channel showed and one of session changes.
+
+    Failed polls say nothing and are dropped.  The session table is derived from
+    the first log in ``polled_at`` order when it is read (``read_transitions``),
+    so a poll counts however late it lands.  That log has a row per poll and
+    channel; its size follows the polling rate, not the chat.  The second log is
+    small and kept right by each batch; messages are tagged from it
+    (``read_logged_intervals``).
     """
-    path = f"{root.rstrip('/')}/{SESSION_STATES}"
+    root = root.rstrip("/")
+    log_path = layout.commit_log_path(f"{root}/{SESSION_STATES}")
 
     def sink(polls_batch: DataFrame, batch_id: int) -> None:
-        layout.write_batch(polls.live_states(polls_batch), path, batch_id)
+        new = polls.live_states(polls_batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            commits = layout.committed_attempts(polls_batch.sparkSession, log_path)
+            layout.write_tables(PollUpdate(root, new, commits).tables, log_path, batch_id)
+        finally:
+            new.unpersist()
 
     return _start(poll_stream.writeStream.foreachBatch(sink), checkpoint, trigger)
 
@@ -429,8 +474,11 @@ def start_frame_collector(frame_stream: DataFrame, root: str, checkpoint: str,
 
 
 def read_logged_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals from a tracker's log under ``root``; tagging uses polls alone."""
-    return sessions.intervals_from_transitions(read_transitions(spark, root))
+    """Validity intervals from a tracker's change log under ``root``; tagging uses polls alone."""
+    root = root.rstrip("/")
+    commits = layout.committed_attempts(spark, layout.commit_log_path(f"{root}/{SESSION_STATES}"))
+    log = layout.read_batches(spark, f"{root}/{SESSION_CHANGES}", schemas.SESSION_CHANGES, commits)
+    return sessions.intervals_from_transitions(sessions.current_changes(log))
 
 
 def start_collector_service(frame_stream: DataFrame, poll_stream: DataFrame, root: str,
@@ -439,7 +487,7 @@ def start_collector_service(frame_stream: DataFrame, poll_stream: DataFrame, roo
                             ) -> list[StreamingQuery]:
     """Start the frame collector with an interval log of its own.
 
-    A session tracker logs what channels showed under ``<root>/intervals``; each
+    A session tracker logs session changes under ``<root>/intervals``; each
     collector batch tags frames with intervals derived from that log.  Frames
     are tagged with the polls logged when their batch runs.
     """

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatpulse import config, schemas
-from chatpulse.operators import polls, rollups
+from chatpulse.operators import polls, rollups, sessions
 from chatpulse.plans import streams
 from chatpulse.plans.inputs import ChatInputs
 from chatpulse.sources import stream_table
@@ -59,6 +59,38 @@ def test_late_polls_correct_stored_tags(spark, order):
         "a": "s4", "b": None, "c": "s4", "d": None, "e": "s2", "other": None}
 
 
+def _tracked(spark, run_dir, poll_stream):
+    jobs.start_session_tracker(poll_stream, f"{run_dir}/tables", f"{run_dir}/checkpoint").awaitTermination()
+    return sorted(map(str, jobs.read_logged_intervals(spark, f"{run_dir}/tables").collect()))
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_late_polls_split_and_end_logged_sessions(spark, order):
+    run_dir = config.new_run_dir(spark, "intervals-test")
+    files = [POLLS[k] for k in order]
+    got = _tracked(spark, run_dir, _stream(spark, run_dir, "status_polls", files)())
+    all_polls = spark.createDataFrame([r for f in files for r in f], schemas.STATUS_POLLS).distinct()
+    assert got == sorted(map(str, sessions.session_intervals(all_polls).collect()))
+    assert len(got) == 4  # that of s3 is empty, as a poll of the same time showed s4
+
+
+def test_change_log_of_shuffled_polls_equals_their_intervals(spark, odd_dir):
+    run_dir = config.new_run_dir(spark, "intervals-test")
+    polls = ChatInputs(spark, odd_dir).status_polls
+    polls.repartition(4, "poll_id").write.parquet(f"{run_dir}/polls")
+    got = _tracked(spark, run_dir, stream_table(spark, f"{run_dir}/polls", "status_polls", max_files_per_trigger=1))
+    assert got == sorted(map(str, sessions.session_intervals(polls).collect()))
+
+
+def test_change_log_grows_with_changes_only(spark):
+    run_dir = config.new_run_dir(spark, "intervals-test")
+    files = [[_poll(m, m, "s1" if m < 6 else "s2")] for m in range(1, 9)]
+    assert len(_tracked(spark, run_dir, _stream(spark, run_dir, "status_polls", files)())) == 2
+    log = spark.read.schema(schemas.SESSION_CHANGES).parquet(f"{run_dir}/tables/{jobs.SESSION_CHANGES}")
+    assert sorted((r.polled_at.minute, r.stream_id, r.removed) for r in log.collect()) == [
+        (1, "s1", False), (6, "s2", False)]
+
+
 def test_repair_adds_what_came_too_late(spark, tmp_path):
     folder = str(tmp_path)
     files = [[_message(1, "a", 1), _message(2, "b", 30)], [_message(3, "c", 31)],
