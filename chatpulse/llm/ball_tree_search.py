@@ -97,10 +97,9 @@ def largest_inner_products(table: DataFrame, is_query: Column, k: int = 5, id_co
     components or have an unusual length take no part.  Scores must fit 64 bits.
     """
     spark = table.sparkSession
-    queries_too = table.select("*", is_query.alias("_query"))
-    vectors, length = usable(queries_too, id_column, vector_column)
+    vectors, length = usable(table, id_column, vector_column)
     vectors = vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
-    query_ids = queries_too.where("_query").select(F.col(id_column).cast("long").alias("id")).distinct()
+    query_ids = table.where(is_query).select(F.col(id_column).cast("long").alias("id")).distinct()
 
     def one_part(ids: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)

@@ -101,10 +101,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_column
     take no part.  Fewer than ``k`` other rows give fewer results.
     """
     spark = table.sparkSession
-    queries_too = table.select("*", is_query.alias("_query"))
-    vectors, length = usable(queries_too, id_column, vector_column)
+    vectors, length = usable(table, id_column, vector_column)
     vectors = vectors.where("exists(vector, x -> x <> 0)")
-    query_ids = queries_too.where("_query").select(F.col(id_column).cast("long").alias("id")).distinct()
+    query_ids = table.where(is_query).select(F.col(id_column).cast("long").alias("id")).distinct()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()
     known = _unit(np.array([x.vector for x in sample], dtype=np.float64).reshape(len(sample), length))
     while parts > 1 and len(known) < parts * 4 * NEIGHBOURS:

@@ -29,6 +29,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StringType, StructType
 
 from chatpulse.config import materialize
+from chatpulse.llm.columns import unused_names
 from chatpulse.llm.packed import PACKED_SCHEMA, bucket_count, pack, signed, text_bytes, unpack
 from chatpulse.llm.words import Words, in_small_batches, mix, plain_text, sequence_hashes, span_hashes, split_words
 
@@ -186,7 +187,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     recurring = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     ranges = (found.where(F.col("state") == REPEATED).select("key", "first", (F.col("last") + length).alias("end"))
               .union(windows.join(recurring, "window").select("key", "first", (F.col("first") + length).alias("end"))))
-    ranges = ranges.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("first", "end")).alias("_repeats"))
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
-    joined = docs.select(*names, key.alias("_key")).join(ranges, "_key", "left")
-    return joined.withColumn("_kept", _keep(text_column, "_repeats")).select(*names, "_kept.*")
+    row, repeats, kept = unused_names(docs, "_key", "_repeats", "_kept")
+    ranges = ranges.groupBy(F.col("key").alias(row)).agg(F.collect_set(F.struct("first", "end")).alias(repeats))
+    names = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept_text")]
+    joined = docs.select(*names, key.alias(row)).join(ranges, row, "left")
+    return joined.withColumn(kept, _keep(text_column, repeats)).select(*names, f"{kept}.*")

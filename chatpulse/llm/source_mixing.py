@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.config import materialize
+from chatpulse.llm.columns import unused_names
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_BITS = 12
@@ -118,12 +119,13 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     taken together.  The same rows always give the same mix.
     """
     spark = docs.sparkSession
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "taken")]
+    row, of, whole, cuts_of, chosen = unused_names(docs, "_hash", "_source", "_whole", "_cuts", "_chosen")
+    own = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "copies", "taken")]
     sized = docs.select(*own, word_count(text_column).alias("size"),
-                        F.xxhash64(id_column, text_column).alias("_hash"))
+                        F.xxhash64(id_column, text_column).alias(row))
     size_class = F.length(F.bin("size"))
     sizes = materialize(spark, sized.select(
-        F.col(source_column).alias("source"), size_class.alias("class"), F.col("_hash").alias("hash"),
+        F.col(source_column).alias("source"), size_class.alias("class"), F.col(row).alias("hash"),
         F.col("size").alias("words")), "sizes")
     classes = materialize(spark, sizes.groupBy("source", "class").agg(
         F.sum("words").alias("class_size"), F.count("*").alias("rows")), "classes")
@@ -136,16 +138,16 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         .alias("budget"))
     edges = _thresholds(sizes, budgets.where("budget > 0"))
     cuts = (edges.groupBy("source").agg(F.map_from_entries(F.collect_list(
-                F.struct("class", F.struct("bucket", "bits")))).alias("_cuts"))
+                F.struct("class", F.struct("bucket", "bits")))).alias(cuts_of))
             .join(_last_bucket_choice(sizes, edges).withColumnRenamed("source", "_with"),
                   F.col("source").eqNullSafe(F.col("_with"))).withColumnRenamed("source", "_of"))
     plan = materialize(spark, targets.join(cuts, F.col("source").eqNullSafe(F.col("_of")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"),
-        "_cuts", F.col("chosen").alias("_chosen")), "plan")
-    cut = F.try_element_at("_cuts", size_class)
-    extra = F.coalesce((F.call_function("shiftright", F.col("_hash"), 64 - cut["bits"]) < cut["bucket"])
-                       | F.array_contains("_chosen", F.col("_hash")), F.lit(False))
-    return (sized.join(plan, F.col(source_column).eqNullSafe(F.col("_source")))
-            .withColumn("copies", (F.col("_whole") + extra.cast("long")).cast("int"))
+        F.col("source").alias(of), "source_size", "target", F.col("whole").alias(whole),
+        cuts_of, F.col("chosen").alias(chosen)), "plan")
+    cut = F.try_element_at(cuts_of, size_class)
+    extra = F.coalesce((F.call_function("shiftright", F.col(row), 64 - cut["bits"]) < cut["bucket"])
+                       | F.array_contains(chosen, F.col(row)), F.lit(False))
+    return (sized.join(plan, F.col(source_column).eqNullSafe(F.col(of)))
+            .withColumn("copies", (F.col(whole) + extra.cast("long")).cast("int"))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .select(*own, "size", "source_size", "target", "copies", "taken"))

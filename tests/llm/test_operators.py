@@ -208,6 +208,20 @@ def test_largest_inner_products_are_exact(spark):
     assert largest_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_input_columns_named_like_helper_columns(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    taken = ["_key", "_repeats", "_kept", "_hash", "_source", "_whole", "_cuts", "_chosen", "_query", "SIZE", "N_words"]
+    docs = spark.createDataFrame([(1, f"a {passage}", "s"), (2, f"{passage} b", "s"), (None, None, None)],
+                                 "doc_id long, text string, source string").select("*", *[F.lit(7).alias(c) for c in taken])
+    cut = remove_repeated_passages(docs)
+    assert {(r.doc_id, r.kept_text, r._key, r._kept) for r in cut.collect()} == {(1, "a", 7, 7), (2, "b", 7, 7), (None, "", 7, 7)}
+    assert {(r.doc_id, r.size, r._hash, r._source) for r in mix_sources(docs).collect()} == {
+        (1, 41, 7, 7), (2, 41, 7, 7), (None, 0, 7, 7)}
+    vectors = spark.createDataFrame([(0, [1.0, 0.0], "x"), (1, [1.0, 2.0], "y")], "vec_id long, embedding array<double>, _query string")
+    for find in (nearest_neighbours, largest_inner_products):
+        assert [(r.query_id, r.vec_id) for r in find(vectors, F.col("vec_id") == 0).collect()] == [(0, 1)]
+
+
 def test_neighbour_recall(spark):
     table, vectors = _vectors(spark, 3000)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
