@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.config import materialize
 from chatpulse.llm import queries
+from chatpulse.llm.columns import unused_names
 from chatpulse.llm.near_duplicates import near_duplicate_groups
 from chatpulse.llm.packing import pack_documents
 from chatpulse.llm.repeated_passages import remove_repeated_passages
@@ -24,7 +25,8 @@ from chatpulse.llm.toxicity import toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the toxicity model rejects; the model is fitted to the folder's labels."""
     score = toxicity("text", queries.toxicity_model(spark, sf_dir))
-    return docs.withColumn("_score", score).where(F.col("_score") < queries.TOXIC_FROM).select(*docs.columns)
+    [name] = unused_names(docs, "_score")
+    return docs.withColumn(name, score).where(F.col(name) < queries.TOXIC_FROM).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +35,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Ids may be null, repeat or name several texts, so rows are numbered.  The
     numbers are written, as a second reading could deal them differently.
     """
-    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicate_groups(rows.select("_row", "text"), "_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    [row] = unused_names(docs, "_row")
+    rows = materialize(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(rows.select(row, "text"), row).select(row, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +56,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks, 0 to 3 times."""
+    [copy] = unused_names(docs, "_copy")
     return (mix_sources(docs).where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
