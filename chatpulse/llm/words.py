@@ -109,6 +109,8 @@ def split_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
             last = min(max(last, row + 1), len(texts))
             yield _piece(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], base + row, lower)
             row = last
+    # Python workers outlive their tasks and would keep what the largest batch took.
+    pa.default_memory_pool().release_unused()
 
 
 def _piece(data: np.ndarray, ends: np.ndarray, first: int, lower: bool) -> Words:
