@@ -78,23 +78,34 @@ def top_words_per_hour(events: DataFrame, limit: int = 10) -> DataFrame:
 def audience_moves(messages: DataFrame, sessions: DataFrame, minutes: int = 30) -> DataFrame:
     """Where the chatters of each ended session write next, within ``minutes`` of its end.
 
-    Only a chatter's first message in another channel counts.  Chatters meet their
-    messages by user and stretch of time, so neither a busy session nor a busy
-    chatter gathers a whole history in one task.
+    Only a chatter's first message in another channel counts.  Ends of sessions are
+    sorted among the messages of each chatter and stretch of time, so neither a busy
+    session nor a busy chatter gathers a whole history in one task, and no row is
+    made for each pair of a session and a message.
     """
     span = minutes * 60 * MICROS_PER_SECOND
     chatters = (messages.where(F.col("user_id").isNotNull()).select("stream_id", "user_id").distinct()
                 .join(sessions.where(F.col("ended_at").isNotNull()).select(
                     "stream_id", F.col("channel_id").alias("_home"), "ended_at"), "stream_id"))
     end = floor_div_micros(F.unix_micros("ended_at"), span)
-    written = messages.select("user_id", floor_div_micros(F.unix_micros("event_time"), span).alias("_stretch"),
-                              "event_time", "event_id", "channel_id")
-    after = F.unix_micros("event_time") - F.unix_micros("ended_at")
-    moves = (chatters.withColumn("_stretch", F.explode(F.array(end, end + 1)))
-             .join(written, ["user_id", "_stretch"])
-             .where((after >= 0) & (after < span) & (F.col("channel_id") != F.col("_home")))
-             .groupBy("stream_id", "_home", "user_id")
-             .agg(F.min(F.struct("event_time", "event_id", "channel_id")).alias("_next"))
+    written = (messages.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & F.col("channel_id").isNotNull())
+               .select("user_id", floor_div_micros(F.unix_micros("event_time"), span).alias("_stretch"),
+                       F.col("event_time").alias("_at"), F.struct("event_time", "event_id", "channel_id").alias("_message")))
+    ends = chatters.withColumn("_stretch", F.explode(F.array(end, end + 1))).withColumn("_at", F.col("ended_at"))
+    # Latest first: what is written after a row stands before it.
+    latest = Window.partitionBy("user_id", "_stretch").orderBy(F.col("_at").desc(), F.col("_message").desc())
+    following = F.last("_message", ignorenulls=True).over(latest.rowsBetween(Window.unboundedPreceding, -1))
+    # The next message in another channel than the next one: where the run of its channel ends.
+    switch = F.when(F.col("_following.channel_id") != F.col("_message.channel_id"), F.col("_following"))
+    switched = F.last(switch, ignorenulls=True).over(latest.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.unix_micros("_next.event_time") - F.unix_micros("ended_at")
+    moves = (ends.unionByName(written, allowMissingColumns=True)
+             .withColumn("_following", following).withColumn("_switched", switched)
+             .where(F.col("ended_at").isNotNull())
+             .withColumn("_next", F.when(F.col("_following.channel_id") != F.col("_home"), F.col("_following"))
+                         .otherwise(F.col("_switched")))
+             .where((after < span) & (F.col("_next.channel_id") != F.col("_home")))
+             .groupBy("stream_id", "_home", "user_id").agg(F.min("_next").alias("_next"))
              .groupBy("stream_id", "_home", F.col("_next.channel_id").alias("next_channel_id"))
              .agg(F.count(F.lit(1)).alias("moved_chatters")))
     totals = chatters.groupBy("stream_id").agg(F.count(F.lit(1)).alias("chatters"))

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from chatpulse.operators import audience
 from chatpulse.plans import batch
 from chatpulse.plans.inputs import ChatInputs
 
@@ -53,3 +54,19 @@ def test_copied_message_waves(spark, folder, gap, least):
             wave.append(row)
     got = batch.copied_message_waves(spark, folder, gap, least).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_a_move_passes_over_messages_at_home(spark):
+    def at(minute):
+        return dt.datetime(2026, 9, 4, 9, minute)
+
+    # Made-up messages: (session, user, minute, event, channel).
+    rows = [("s", "u", 1, "a", "home"), ("s", "v", 2, "b", "home"), ("s", "w", 3, "c", "home"),
+            (None, "u", 20, "e", "home"), (None, "u", 20, "f", "y"), (None, "u", 21, "g", "x"),  # at the very end
+            (None, "v", 25, "h", "home"), (None, "v", 31, "i", "home"), (None, "v", 49, "j", "x"),
+            (None, "w", 50, "k", "x")]                                                           # too late
+    messages = spark.createDataFrame([(s, u, at(m), e, c) for s, u, m, e, c in rows],
+                                     "stream_id string, user_id string, event_time timestamp, event_id string, channel_id string")
+    ended = spark.createDataFrame([("s", "home", at(20))], "stream_id string, channel_id string, ended_at timestamp")
+    got = audience.audience_moves(messages, ended).collect()
+    assert sorted(map(tuple, got)) == [("s", "home", "x", 1, 3), ("s", "home", "y", 1, 3)]

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from chatpulse.operators import audience
 from chatpulse.plans import batch
 
 QUERIES = [
@@ -83,3 +84,10 @@ def test_a_hot_session_is_dealt_over_tasks(spark, small_dir):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_moves_join_no_session_with_each_message(spark):
+    messages = spark.createDataFrame([], "stream_id string, user_id string, event_time timestamp, event_id string, "
+                                         "channel_id string")
+    ended = spark.createDataFrame([], "stream_id string, channel_id string, ended_at timestamp")
+    assert not re.search(r"Join \[user_id#", _plan(audience.audience_moves(messages, ended)))
