@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from chatpulse.operators import audience
+from chatpulse.operators import audience, sessions
 from chatpulse.plans import batch
 
 QUERIES = [
@@ -91,3 +91,11 @@ def test_moves_join_no_session_with_each_message(spark):
                                          "channel_id string")
     ended = spark.createDataFrame([], "stream_id string, channel_id string, ended_at timestamp")
     assert not re.search(r"Join \[user_id#", _plan(audience.audience_moves(messages, ended)))
+
+
+def test_tags_meet_polls_by_the_hour(spark):
+    tags = spark.createDataFrame([], "channel_id string, event_time timestamp, stream_id string")
+    spans = spark.createDataFrame([], "channel_id string, stream_id struct<stream_id: string>, valid_from timestamp, "
+                                      "valid_to timestamp")
+    plan = _plan(sessions.corrected_tags(tags, spans))
+    assert "3.6E9" in plan and "8.64E10" not in plan
