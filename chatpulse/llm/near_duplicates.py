@@ -15,9 +15,10 @@ itself, taken in column blocks.
 3. All columns are multiplied for the pairs left, which gives the exact overlap.
 
 Groups of thousands of copies would give millions of pairs.  Equal sets become
-one representative, and each n-gram's documents are first compared with one
-pivot.  Only documents not yet in one component are compared pair by pair, so
-no link between components is lost.
+one representative, and each n-gram's documents are first compared with a few
+pivots, with new ones as long as that joins many documents to large groups.
+Only documents not yet in one component are compared pair by pair, so no link
+between components is lost.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ SKETCH_SLICES = 64
 FILTER_BITS = 1 << 21
 PARITY_WORDS = 8  # 64 n-gram groups each; doubled until a set has at most one n-gram a group
 PAIRS_PER_ENTRY = 2  # pair-by-pair comparison starts once it is about as small as its input
+PIVOTS = 8  # documents of each n-gram that its others are compared with at once
 
 
 def _ngrams(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -282,7 +284,7 @@ def _links(texts: DataFrame, entries: DataFrame, parities: DataFrame, size: int,
         return overlap.where(f"100 * both >= {percent} * (total - both)").select("a", "b")
 
     members = entries.withColumn("component", F.col("id"))
-    links, before, turn = [], None, 0
+    links, expected, turn = [], None, 0
     while True:
         held = members.groupBy("gram", "component").agg(F.count("*").alias("k"))
         open_pairs = (held.groupBy("gram").agg(((F.sum("k") * F.sum("k") - F.sum(F.col("k") * F.col("k"))) / 2)
@@ -291,15 +293,16 @@ def _links(texts: DataFrame, entries: DataFrame, parities: DataFrame, size: int,
         left, rows = open_pairs.agg(F.sum("pairs"), F.sum("k")).first()
         if not left:
             break
-        if left <= PAIRS_PER_ENTRY * rows or before is not None and left > before / 2:
+        if left <= PAIRS_PER_ENTRY * rows or expected is not None and expected <= PAIRS_PER_ENTRY * rows:
             one = members.selectExpr("gram", "id AS a", "n", "place", "odd", "component AS x")
             two = members.selectExpr("gram", "id AS b", "n AS m", "place AS other_place", "odd AS other_odd",
                                      "component AS y")
             pairs = one.join(two, "gram").where(f"a < b AND x <> y AND {alike}").select("a", "b").distinct()
             links.append(materialize(spark, similar(pairs), "links"))
             break
-        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        pivots = (members.groupBy("gram").agg(F.min(F.struct(
+        order = F.xxhash64("id", F.lit(turn))  # by id, the first documents could be a group's least typical
+        slot = F.pmod(order, F.lit(PIVOTS))
+        pivots = (members.groupBy("gram", slot.alias("slot")).agg(F.min(F.struct(
                       order.alias("o"), "id", "n", "place", "odd", "component")).alias("p"))
                   .selectExpr("gram", "p.id AS b", "p.n AS m", "p.place AS other_place", "p.odd AS other_odd",
                               "p.component AS y"))
@@ -307,9 +310,12 @@ def _links(texts: DataFrame, entries: DataFrame, parities: DataFrame, size: int,
                  .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
         links.append(materialize(spark, similar(pairs), "links"))
         groups = connected_components(_union(spark, links))
+        # The fewer documents still joined a group, the fewer are left to be compared with all of it.
+        largest = groups.groupBy("component").count().agg(F.max("count")).first()[0] or 0
+        expected = links[-1].count() * largest
         members = materialize(spark, entries.join(groups, "id", "left").withColumn(
             "component", F.coalesce("component", "id")), "members")
-        before, turn = left, turn + 1
+        turn += 1
     return _union(spark, links)
 
 

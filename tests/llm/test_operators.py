@@ -17,6 +17,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chatpulse.config import materialize
+from chatpulse.llm import near_duplicates
 from chatpulse.llm.ball_tree_search import largest_inner_products
 from chatpulse.llm.html_text import PageModel, _extract, main_text, train_page_model
 from chatpulse.llm.language_id import language, train_language_model
@@ -86,6 +88,30 @@ def test_near_duplicates(spark, docs, nothing):
         (0, 2, 0), (3, 2, 3), (3, 2, 3)]
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Copies of one made-up text: the first ones have two words changed and are like few others, the rest have one."""
+    r = random.Random(7)
+    base, copies = _words(r, 100), 300
+    rows = []
+    for i in range(copies):
+        text = list(base)
+        for place in r.sample(range(5, 95), 2 if i < 20 else 1):
+            text[place] = f"changed{i}"
+        rows.append((i, " ".join(text)))
+    compared = []
+
+    def counted(session, df, purpose):
+        out = materialize(session, df, purpose)
+        if purpose == "pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {g.component_id for g in groups if g.doc_id >= 20} == {min(g.component_id for g in groups if g.doc_id >= 20)}
+    assert sum(compared) < 30 * copies
+
+
 def test_repeated_passages(docs, nothing):
     words = [(t or "").split() for t in _texts()]
     seen = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
